@@ -1,0 +1,20 @@
+"""Adding a batch's figures to the running ones in a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.plans.scratch import materialize
+
+
+def add_up(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows of the keys that ``increments`` touches; all other columns are summed.
+
+    ``stored`` has one row per key. The increments are reduced and measured first, so a small batch
+    filters the stored rows as they are scanned instead of shuffling them.
+    """
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
+    increments = materialize(increments.groupBy(*key).agg(*sums))
+    touched = stored.join(increments, list(key), "left_semi")
+    return touched.unionByName(increments).groupBy(*key).agg(*sums)
