@@ -1,13 +1,15 @@
 """Running a caller's Python rule on every group of a table, whatever the group's size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.plans.ordering import SLICE, Order, running_sums
+from earshot.plans.ordering import Order, running_sums
 
 
 def group_flat_map(
@@ -17,20 +19,36 @@ def group_flat_map(
     schema: StructType | str,
     order: Order,
     sums: Sequence[str] = (),
+    stretch_rows: int = 10_000,
 ) -> DataFrame:
     """Call ``rule`` on each group's rows, sorted by ``order``; it may return any number of rows.
 
-    A group that straddles tasks reaches the rule as several consecutive stretches. So that the rule
-    can treat a stretch exactly as it would the whole, every row carries its place in the group:
+    A group of up to ``stretch_rows`` rows arrives whole. A larger one arrives as stretches of that
+    size, in different tasks. So that the rule can treat a stretch exactly as it would the whole,
+    every row carries its place in the group:
 
     * ``position``, from 1, and ``group_size``;
     * for each column ``c`` in ``sums``, ``c_so_far`` (this row included) and ``c_total``.
     """
     running = {"position": F.lit(1)} | {f"{name}_so_far": F.zeroifnull(name) for name in sums}
     totals = {"group_size": F.lit(1)} | {f"{name}_total": F.zeroifnull(name) for name in sums}
-    placed = running_sums(rows, keys, order, running, totals, keep_slice=True)
 
-    def on_stretch(stretch: pa.Table) -> pa.Table:
-        return rule(stretch.drop_columns(SLICE).sort_by("position"))
-
-    return placed.groupBy(SLICE, *keys).applyInArrow(on_stretch, schema)
+    # One call per Arrow batch, cut into groups here, costs far less than one transfer per group.
+    def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            starts = np.flatnonzero((table["position"].to_numpy() - 1) % stretch_rows == 0)
+            results = [rule(table[start:end]) for start, end in pairwise(starts)]
+            if results:
+                yield from pa.concat_tables(results).combine_chunks().to_batches()
+            unfinished = table[starts[-1] :].to_batches()
+        if unfinished:
+            yield from rule(pa.Table.from_batches(unfinished)).to_batches()
+
+    return (
+        running_sums(rows, keys, order, running, totals)
+        .repartition(*keys, F.expr(f"(position - 1) DIV {stretch_rows}"))
+        .sortWithinPartitions(*keys, "position")
+        .mapInArrow(apply_rule, schema)
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import spelling
+from earshot.plans.blocks import spread
 from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize
 from earshot.schema import require
@@ -28,14 +29,12 @@ def suggest_aliases(totals: DataFrame, artists: DataFrame, min_length: int = 5)
         .withColumn("digest", F.unhex(F.sha1("spelling")))
     )
     leaders = spelt.groupBy("digest", "spelling").agg(F.min("standing").alias("leader"))
-    patterns = materialize(_wildcard_patterns(leaders))
-    pattern_leaders = (
-        patterns.groupBy("pattern_a", "pattern_b")
-        .agg(F.min("leader").alias("near_leader"), F.count("*").alias("n_spellings"))
-        .where(F.col("n_spellings") > 1)
-    )
+    # A pattern is shared by at most one spelling per letter of the alphabet, plus one.
+    near_leader = F.min("leader").over(Window.partitionBy("pattern_a", "pattern_b"))
     near = (
-        patterns.join(pattern_leaders, ["pattern_a", "pattern_b"])
+        _wildcard_patterns(leaders)
+        .withColumn("near_leader", near_leader)
+        .where(F.col("near_leader") < F.col("leader"))
         .groupBy("digest")
         .agg(F.min("near_leader").alias("near_leader"))
     )
@@ -63,7 +62,7 @@ def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
     the wildcard are hashed with their distance from the start and the others with their distance
     from the end, so running XORs give all patterns in time linear in the spelling's length.
     """
-    letters = spellings.repartition("digest").select(
+    letters = spread(spellings, "digest").select(
         "digest",
         "leader",
         F.length("spelling").alias("length"),

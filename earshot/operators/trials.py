@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import uniform
 from earshot.operators.auc import drop_missing, mean_auc, user_auc
 from earshot.operators.sampling import DEFAULT_SEED
+from earshot.plans.blocks import spread
 from earshot.plans.scratch import materialize
 
 
@@ -77,7 +78,7 @@ def bootstrap_interval(
     users = materialize(users.select("scorer", "user_id", "auc"))
     weight = _poisson(F.col("draw"))
     resamples = (
-        users.repartition(_n_partitions(users), "scorer", "user_id")
+        spread(users, "scorer", "user_id")
         .withColumn("stream", F.xxhash64(F.lit(f"bootstrap:{seed}"), "scorer", "user_id"))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_resamples))))
         .withColumn("draw", uniform("stream", "resample"))
@@ -105,11 +106,6 @@ def bootstrap_interval(
     )
 
 
-def _n_partitions(rows: DataFrame) -> int:
-    """An explicit count, which adaptive execution won't lower for rows that are about to grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _poisson(draw: Column) -> Column:
     """A Poisson(1) count from a uniform draw. Counts above 16 are below double precision."""
     first, *limits = accumulate(math.exp(-1) / math.factorial(k) for k in range(16))

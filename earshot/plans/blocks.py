@@ -11,6 +11,11 @@ def block_count(spark: SparkSession, work: int, most: int, least: int) -> int:
     return max(1, needed, useful)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, without letting Spark merge the small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Put each ``block``, from 0, in the partition of that number.
 

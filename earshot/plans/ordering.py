@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.plans.scratch import materialize
+from earshot.plans.scratch import measure
 
 Order = Sequence[Column | str]
 
-SLICE = "_slice"
+_SLICE = "_slice"
 _REPEAT_CHUNK = 10_000
 
 
@@ -41,32 +41,35 @@ def running_sums(
     order: Order,
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
-    keep_slice: bool = False,
 ) -> DataFrame:
     """Add sums over each group's rows up to this one (``running``) and over all (``totals``).
 
     The table is cut into equal ranges of (keys, order), so a hot group spans many slices. Sums are
     taken inside each slice and then corrected by what the group's other slices hold. The summed
     values must not be null, and ``order`` should identify a row within its group: aggregate ties
-    first. With ``keep_slice`` the result names each row's slice in the column ``SLICE``.
+    first.
     """
     totals = totals or {}
-    piece = Window.partitionBy(SLICE, *keys).orderBy(*order)
+    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Range bounds are sampled, so they are fixed by writing before the slices are read twice.
-    sliced = materialize(
+    sliced, last_slice = measure(
         rows.repartitionByRange(*keys, *order)
-        .withColumn(SLICE, F.spark_partition_id())
+        .withColumn(_SLICE, F.spark_partition_id())
         .select(
             "*",
             *[F.sum(value).over(so_far).alias(name) for name, value in running.items()],
             *[F.sum(value).over(whole).alias(name) for name, value in totals.items()],
-            F.lead(SLICE).over(piece).isNull().alias("_ends_piece"),
-        )
+            F.lead(_SLICE).over(piece).isNull().alias("_ends_piece"),
+        ),
+        F.zeroifnull(F.max(_SLICE)),
     )
+    columns = [*rows.columns, *running, *totals]
+    if last_slice == 0:
+        return sliced.select(*columns)
 
-    group = Window.partitionBy(*keys).orderBy(SLICE)
+    group = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     elsewhere = {name: F.sum(name).over(earlier) for name in running}
@@ -74,7 +77,7 @@ def running_sums(
     corrections = (
         sliced.where("_ends_piece")
         .select(
-            *[F.col(key).alias(f"_of_{key}") for key in (SLICE, *keys)],
+            *[F.col(key).alias(f"_of_{key}") for key in (_SLICE, *keys)],
             *[value.alias(f"_add_{name}") for name, value in elsewhere.items()],
             F.count("*").over(everywhere).alias("_n_pieces"),
         )
@@ -82,11 +85,11 @@ def running_sums(
     )
 
     # Only a slice's first and last group can continue elsewhere: two rows per slice at most.
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (SLICE, *keys)]
+    same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *keys)]
     corrected = sliced.join(F.broadcast(corrections), same_piece, "left").withColumns(
         {name: F.col(name) + F.coalesce(f"_add_{name}", F.lit(0)) for name in elsewhere}
     )
-    return corrected.select(*rows.columns, *elsewhere, *([SLICE] if keep_slice else []))
+    return corrected.select(*columns)
 
 
 def repeat_rows(rows: DataFrame, count: Column, index: str) -> DataFrame:

@@ -1,8 +1,28 @@
 """Ready-made queries over a folder of the service's tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that publish
-tables do so in a new shared working folder; call the job behind them to choose the place.
+tables or keep state also take a ``folder``. Running them again with the same folder updates or
+resumes what is there; without one they work in a folder that goes when the application ends.
 
 A ``*_SQL`` constant states the same result as plainly as possible, in DuckDB's dialect and with no
 regard for cost. The tests hold each query to it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_TOPICS = "dumps aliases listening holdout trials stored_model training streams".split()
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

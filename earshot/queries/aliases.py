@@ -18,10 +18,11 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_ALIASES_SQL = f"WITH {ALIAS_MAP} SELECT * FROM alias_map"
 
 
-def canonical_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_plays(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish all complete plays with their artists mapped once, and return that table."""
     plays, statements = (read_table(spark, data_dir, name) for name in ("plays", "artist_aliases"))
-    return publish_canonical_plays(plays, statements, inputs.new_table(spark)).select(*PLAY)
+    table = inputs.output_table(spark, folder, "canonical_plays")
+    return publish_canonical_plays(plays, statements, table).select(*PLAY)
 
 
 CANONICAL_PLAYS_SQL = f"WITH {CANONICAL} SELECT user_id, artist_id, play_count FROM canonical"

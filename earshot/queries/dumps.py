@@ -6,7 +6,7 @@ from earshot.jobs import ingest, maintenance
 from earshot.operators.aliases import complete_plays
 from earshot.operators.catalog import single_names
 from earshot.operators.listening import pair_totals
-from earshot.queries.inputs import ALIAS_MAP, COMPLETE, LOADED, alias_map_clause, new_table
+from earshot.queries.inputs import ALIAS_MAP, COMPLETE, LOADED, alias_map_clause, output_table
 from earshot.sources.stored import read_table
 
 LINE_TABLES = {"plays": "play_lines", "artists": "artist_lines", "aliases": "alias_lines"}
@@ -49,11 +49,12 @@ FROM judged WHERE reason IS NOT NULL
 """
 
 
-def upsert_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_play_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the dump's running totals into the stored counts; every pair with its outcome."""
-    counts = new_table(spark, pair_totals(complete_plays(read_table(spark, data_dir, "plays"))))
+    counts, quarantine = (output_table(spark, folder, t) for t in ("counts", "quarantine/plays"))
+    counts.create(pair_totals(complete_plays(read_table(spark, data_dir, "plays"))))
     lines = read_table(spark, data_dir, "play_lines")
-    return maintenance.upsert_play_counts(lines, counts, quarantine=new_table(spark))
+    return maintenance.upsert_play_counts(lines, counts, quarantine)
 
 
 UPSERT_PLAY_COUNTS_SQL = f"""
@@ -67,9 +68,10 @@ FROM old FULL JOIN new USING (user_id, artist_id)
 """
 
 
-def upsert_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_artist_names(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the dump's names into the stored ones; every artist with its outcome."""
-    names = new_table(spark, single_names(read_table(spark, data_dir, "artists")))
+    names = output_table(spark, folder, "names")
+    names.create(single_names(read_table(spark, data_dir, "artists")))
     return maintenance.upsert_artist_names(read_table(spark, data_dir, "artist_lines"), names)
 
 
@@ -84,13 +86,18 @@ FROM old FULL JOIN new USING (artist_id)
 """
 
 
-def apply_alias_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_alias_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the dump's aliases to the stored ones, update the canonical plays and say what moved."""
-    statements = read_table(spark, data_dir, "artist_aliases")
-    aliases, canonical = new_table(spark, statements), new_table(spark)
-    maintenance.publish_canonical_plays(read_table(spark, data_dir, "plays"), statements, canonical)
+    aliases, canonical, quarantine = (
+        output_table(spark, folder, name)
+        for name in ("artist_aliases", "canonical_plays", "quarantine/aliases")
+    )
+    aliases.create(read_table(spark, data_dir, "artist_aliases"))
+    if canonical.version() is None:
+        plays = read_table(spark, data_dir, "plays")
+        maintenance.publish_canonical_plays(plays, aliases.read(), canonical)
     lines = read_table(spark, data_dir, "alias_lines")
-    return maintenance.apply_alias_update(lines, aliases, canonical, quarantine=new_table(spark))
+    return maintenance.apply_alias_update(lines, aliases, canonical, quarantine)
 
 
 APPLY_ALIAS_UPDATE_SQL = f"""

@@ -33,12 +33,13 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel(users, artists, STORED_RANK)
 
 
-def new_table(spark: SparkSession, rows: DataFrame | None = None) -> PublishedTable:
-    """A table in a new working folder, started with ``rows`` if they are given."""
-    table = PublishedTable(spark, new_folder(spark))
-    if rows is not None:
-        table.create(rows)
-    return table
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """``name`` inside ``folder``, or without one inside a new working folder."""
+    return f"{folder or new_folder(spark)}/{name}"
+
+
+def output_table(spark: SparkSession, folder: str | None, name: str) -> PublishedTable:
+    return PublishedTable(spark, output_path(spark, folder, name))
 
 
 def alias_map_clause(name: str, statements: str) -> str:

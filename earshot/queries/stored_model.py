@@ -54,10 +54,10 @@ WHERE position <= coalesce(how_many, 5) AND name IS NOT NULL
 """
 
 
-def recommend_unheard(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_unheard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish every user's five best artists that the user hasn't played, and return them."""
     model, plays = inputs.stored_model(spark, data_dir), inputs.canonical(spark, data_dir)
-    return publish_unheard(model, plays, inputs.new_table(spark))
+    return publish_unheard(model, plays, inputs.output_table(spark, folder, "unheard_lists"))
 
 
 RECOMMEND_UNHEARD_SQL = f"WITH {_UNHEARD} SELECT * FROM unheard"

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.aliases import canonicalize
-from earshot.plans.scratch import new_folder
 from earshot.queries import inputs
-from earshot.queries.inputs import ALIAS_MAP, CANONICAL, MAPPED_EVENTS, RANKED, dot_sql
+from earshot.queries.inputs import ALIAS_MAP, CANONICAL, MAPPED_EVENTS, RANKED, dot_sql, output_path
 from earshot.sources.stored import read_table, stream_table
 from earshot.streaming.aliases import AliasPopularity
 from earshot.streaming.model import ModelMonitor, OnlineTraining
@@ -13,12 +12,13 @@ from earshot.streaming.plays import DailyChart, PlayCounts
 from earshot.streaming.serving import RecommendationHits, RequestAnswers
 
 
-def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_play_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The user-by-artist counts after adding the play events to the stored totals."""
     events = stream_table(spark, data_dir, "play_events")
     alias_map = inputs.alias_map(spark, data_dir)
     plays = canonicalize(read_table(spark, data_dir, "plays"), alias_map)
-    return PlayCounts(events, plays, alias_map, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "play_counts")
+    return PlayCounts(events, plays, alias_map, path).catch_up()
 
 
 STREAM_PLAY_COUNTS_SQL = f"""
@@ -30,10 +30,11 @@ GROUP BY user_id, artist_id
 """
 
 
-def stream_daily_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_chart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each day's five most played artists in the event stream, late events set aside."""
     events = stream_table(spark, data_dir, "play_events")
-    return DailyChart(events, inputs.alias_map(spark, data_dir), new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "daily_chart")
+    return DailyChart(events, inputs.alias_map(spark, data_dir), path).catch_up()
 
 
 STREAM_DAILY_CHART_SQL = f"""
@@ -52,11 +53,14 @@ FROM totals QUALIFY position <= 5
 """
 
 
-def stream_alias_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alias_popularity(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The artist totals after all alias statements have streamed in."""
     statements = stream_table(spark, data_dir, "artist_aliases")
     plays = read_table(spark, data_dir, "plays")
-    return AliasPopularity(statements, plays, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "alias_popularity")
+    return AliasPopularity(statements, plays, path).catch_up()
 
 
 STREAM_ALIAS_POPULARITY_SQL = f"""
@@ -66,11 +70,14 @@ FROM canonical GROUP BY artist_id
 """
 
 
-def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Answers to the request stream, from the model or, for unknown users, by popularity."""
     requests = stream_table(spark, data_dir, "rec_requests")
     model, totals = inputs.stored_model(spark, data_dir), inputs.canonical_totals(spark, data_dir)
-    return RequestAnswers(requests, model, totals, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "request_answers")
+    return RequestAnswers(requests, model, totals, path).catch_up()
 
 
 STREAM_SERVE_REQUESTS_SQL = f"""
@@ -88,11 +95,14 @@ FROM requests ANTI JOIN user_factors USING (user_id) JOIN chart ON position <= n
 """
 
 
-def stream_recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_hits(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """For each request, how many of its five artists the user played within the next hour."""
     requests, events = (stream_table(spark, data_dir, t) for t in ("rec_requests", "play_events"))
     alias_map, model = inputs.alias_map(spark, data_dir), inputs.stored_model(spark, data_dir)
-    return RecommendationHits(requests, events, alias_map, model, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "recommendation_hits")
+    return RecommendationHits(requests, events, alias_map, model, path).catch_up()
 
 
 STREAM_RECOMMENDATION_HITS_SQL = f"""
@@ -108,11 +118,14 @@ GROUP BY request_id, o.user_id
 """
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Day by day, how much of the incoming listening the stored model can score, and how highly."""
     events = stream_table(spark, data_dir, "play_events")
     alias_map, model = inputs.alias_map(spark, data_dir), inputs.stored_model(spark, data_dir)
-    return ModelMonitor(events, alias_map, model, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "model_monitor")
+    return ModelMonitor(events, alias_map, model, path).catch_up()
 
 
 STREAM_MODEL_MONITOR_SQL = f"""
@@ -126,9 +139,12 @@ WHERE user_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY received_date
 """
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored model after re-solving the users and artists that the play events touch."""
     events = stream_table(spark, data_dir, "play_events")
     alias_map, model = inputs.alias_map(spark, data_dir), inputs.stored_model(spark, data_dir)
     plays = canonicalize(read_table(spark, data_dir, "plays"), alias_map)
-    return OnlineTraining(events, plays, alias_map, model, new_folder(spark)).catch_up()
+    path = output_path(spark, folder, "online_training")
+    return OnlineTraining(events, plays, alias_map, model, path).catch_up()
