@@ -11,9 +11,15 @@ def block_count(spark: SparkSession, work: int, most: int, least: int) -> int:
     return max(1, needed, useful)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, without letting Spark merge the small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -22,7 +22,7 @@ def lookup(
     """
     first, *others = keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
-    image = F.bitwise_not if isinstance(rows.schema[first].dataType, IntegralType) else F.array
+    image = F.bitwise_not if isinstance(rows.schema[first].dataType, IntegralType) else _boxed
     matches = [image(first) == image(theirs[first])]
     matches += [F.col(key) == F.col(theirs[key]) for key in others]
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
@@ -31,3 +31,7 @@ def lookup(
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """Mark a narrow ``table`` of at most ``most_rows`` rows for broadcast, if that many fit."""
     return F.broadcast(table) if most_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+
+
+def _boxed(key: str) -> Column:
+    return F.when(F.col(key).isNotNull(), F.array(key))

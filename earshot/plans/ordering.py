@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.plans.blocks import shuffle_width
 from earshot.plans.scratch import measure
 
 Order = Sequence[Column | str]
@@ -57,6 +58,7 @@ def running_sums(
     sliced, last_slice = measure(
         rows.repartitionByRange(*keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(shuffle_width(rows.sparkSession), _SLICE)
         .select(
             "*",
             *[F.sum(value).over(so_far).alias(name) for name, value in running.items()],

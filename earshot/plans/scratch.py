@@ -66,7 +66,7 @@ def _run_folder(spark: SparkSession) -> str:
     key = (context.applicationId, configured)
     with _run_folders_lock:
         if key not in _run_folders:
-            parent = configured or context.getCheckpointDir() or _local_parent(context.master)
+            parent = configured or context.getCheckpointDir() or fallback_folder(context.master)
             folder = f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}"
             Folder(spark, folder).create_until_exit()
             if context.getCheckpointDir() is None:
@@ -76,7 +76,7 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[key]
 
 
-def _local_parent(master: str) -> str:
+def fallback_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"

@@ -28,7 +28,7 @@ NAMES = [
     "arble Arch",
     "Marbel Arch",
     "Beyoncé",
-    "Beyoncé",
+    "Beyonce\u0301",
     "Beyonce",
     "Жуки \U0001f3b8",
     "жуки \U0001f3b9",
@@ -38,7 +38,7 @@ NAMES = [
     "la" * 350 + "x" + "la" * 350,
 ]
 NUMBERS = ["1", "2", "3", "+4", "005", "-9", "0", "7", "2147483647", "-2147483648"]
-BAD_NUMBERS = ["", " 1", "1.0", "x", "+", "2147483648", "9" * 30, "١", "1 ", "1\x00"]
+BAD_NUMBERS = ["", " 1", "1.0", "x", "+", "2147483648", "9" * 30, "\u0661", "1\u2028", "1\x00"]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
@@ -71,7 +71,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
             if rng.random() < 0.3:
                 fields[rng.randrange(n_fields)] = rng.choice(BAD_NUMBERS)
             fields = (fields * 2)[: rng.choice([n_fields] * 8 + [0, 1, n_fields + 1])]
-            return separator.join(fields) + rng.choice(["", "", "", "  ", "\t", " "])
+            return separator.join(fields) + rng.choice(["", "", "", "  ", "\t", "\u00a0"])
 
         return _table([(3 * i - 9, line()) for i in range(200)], rng, line_no=LONG, line=TEXT)
 
