@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from earshot.operators.aliases import canonicalize, resolve_for_lookup
 from earshot.plans.concurrency import map_concurrently
 from earshot.plans.ordering import number_rows
-from earshot.plans.scratch import materialize
 from earshot.sources.dump import ALIASES, ARTISTS, DUMP_FILES, PLAYS, DumpFile
 from earshot.sources.published import PublishedTable
 
@@ -37,8 +36,7 @@ class Dump:
 
     def alias_map(self) -> DataFrame:
         """The map of the dump's own aliases, in which a later line beats an earlier one."""
-        statements = self.load(ALIASES).withColumnRenamed("line_no", "seq")
-        return resolve_for_lookup(materialize(statements))
+        return resolve_for_lookup(self.load(ALIASES).withColumnRenamed("line_no", "seq"))
 
     def canonical_plays(self) -> DataFrame:
         return canonicalize(self.load(PLAYS), self.alias_map())

@@ -35,11 +35,11 @@ def resolve(statements: DataFrame) -> DataFrame:
 
 
 def resolve_for_lookup(statements: DataFrame) -> DataFrame:
-    """The alias map, marked for broadcast if there are few statements.
+    """The alias map, computed once and marked for broadcast if it turns out small.
 
     Spark can't estimate the size of a self-join and would shuffle all plays before finding out.
     """
-    return broadcast_if_small(resolve(statements), statements.count())
+    return broadcast_if_small(resolve(statements))
 
 
 def map_artists(rows: DataFrame, alias_map: DataFrame) -> DataFrame:

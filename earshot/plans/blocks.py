@@ -1,4 +1,4 @@
-"""Cutting numeric work into blocks of bounded size, one task each."""
+"""Cutting numeric work into blocks of bounded size, and placing them on tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
-    """Put each ``block``, from 0, in the partition of that number.
+    """Deal the blocks, numbered from 0 in the column ``block``, to the partitions in turn.
 
     Hashing would pile some blocks on one task, and adaptive execution would merge partitions that
     are small in bytes although they are large in arithmetic.
     """
-    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(n_blocks, "block")
+    spark = rows.sparkSession
+    width = min(n_blocks, max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(width, "block")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from earshot.plans.limits import BROADCAST_ROWS
+from earshot.plans.scratch import measure
 
 
 def lookup(
@@ -28,9 +29,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a narrow ``table`` of at most ``most_rows`` rows for broadcast, if that many fit."""
-    return F.broadcast(table) if most_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Materialize a narrow ``table`` and mark it for broadcast if its counted rows are few."""
+    table, n_rows = measure(table, F.count("*"))
+    return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
 
 
 def _boxed(key: str) -> Column:

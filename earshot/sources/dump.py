@@ -22,10 +22,14 @@ REASONS = ("empty", "field_count", "blank_id", "not_integer", "out_of_range")
 
 @dataclass(frozen=True)
 class DumpFile:
-    """How one file of a dump is cut into fields, and which of its faults are fatal."""
+    """How one file of a dump is cut into fields, and which of its faults are fatal.
+
+    ``plain_line`` matches the usual lines, which surely load, and spares them the full diagnosis.
+    """
 
     source: str
     file_name: str
+    plain_line: str
     fields: Columns
     integers: Mapping[str, str]
     shape_faults: Columns
@@ -55,7 +59,7 @@ class DumpFile:
     def _reason(self, line: Column) -> Column:
         fields = self.fields(line)
         numbers = [fields[name] for name in self.integers]
-        reason = F.when(line == "", "empty")
+        reason = F.when(line.rlike(self.plain_line), None).when(line == "", "empty")
         for name, applies in self.shape_faults(line).items():
             reason = reason.when(applies, name)
         all_integers = reduce(and_, [is_integer(number) for number in numbers])
@@ -112,6 +116,7 @@ def _tabbed_faults(line: Column) -> dict[str, Column]:
 PLAYS = DumpFile(
     source="plays",
     file_name="user_artist_data.txt",
+    plain_line=r"\A[0-9]{1,9}+ [0-9]{1,9}+ [0-9]{1,9}+\z",
     fields=_play_fields,
     integers={"user_id": "bigint", "artist_id": "bigint", "play_count": "int"},
     shape_faults=_spaced_faults,
@@ -120,6 +125,7 @@ PLAYS = DumpFile(
 ARTISTS = DumpFile(
     source="artists",
     file_name="artist_data.txt",
+    plain_line=r"\A[0-9]{1,9}+\t",
     fields=_artist_fields,
     integers={"artist_id": "bigint"},
     shape_faults=_tabbed_faults,
@@ -128,6 +134,7 @@ ARTISTS = DumpFile(
 ALIASES = DumpFile(
     source="aliases",
     file_name="artist_alias.txt",
+    plain_line=r"\A[0-9]{1,9}+\t[0-9]{1,9}+\z",
     fields=_alias_fields,
     integers={"bad_id": "bigint", "good_id": "bigint"},
     shape_faults=_tabbed_faults,

@@ -7,7 +7,7 @@ from earshot.operators.aliases import changed_targets, direct_targets, follow_on
 from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.sums import add_up
+from earshot.streaming.steps import add_up
 
 
 class AliasPopularity(StreamingJob):

@@ -12,7 +12,7 @@ from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize
 from earshot.schema import PAIR
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.sums import add_up
+from earshot.streaming.steps import add_up, without_copies
 
 
 class ModelMonitor(StreamingJob):
@@ -24,7 +24,7 @@ class ModelMonitor(StreamingJob):
     def __init__(
         self, events: DataFrame, alias_map: DataFrame, model: FactorModel, folder: str
     ) -> None:
-        super().__init__(events.dropna(subset=list(PAIR)).dropDuplicates(["event_id"]), folder)
+        super().__init__(without_copies(events.dropna(subset=list(PAIR)), "event_id"), folder)
         self._alias_map, self._model = alias_map, model
         self.daily = self.table("daily")
         self.daily.create(
@@ -68,7 +68,7 @@ class OnlineTraining(StreamingJob):
         folder: str,
         settings: Settings | None = None,
     ) -> None:
-        super().__init__(events.dropDuplicates(["event_id"]), folder)
+        super().__init__(without_copies(events, "event_id"), folder)
         self._alias_map, self._settings = alias_map, settings or Settings(rank=model.rank)
         self._cells = self.table("cells")
         self._vectors = {USER: self.table("users"), ARTIST: self.table("artists")}

@@ -14,7 +14,7 @@ from earshot.plans.ordering import top_per_group
 from earshot.schema import PAIR
 from earshot.sources.dump import PLAYS
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.sums import add_up
+from earshot.streaming.steps import add_up, without_copies
 
 
 class PlayFileIngest(StreamingJob):
@@ -43,7 +43,7 @@ class PlayCounts(StreamingJob):
     def __init__(
         self, events: DataFrame, plays: DataFrame, alias_map: DataFrame, folder: str
     ) -> None:
-        super().__init__(events.dropDuplicates(["event_id"]), folder)
+        super().__init__(without_copies(events, "event_id"), folder)
         self._alias_map = alias_map
         self.counts = self.table("counts")
         self.counts.create(pair_totals(plays).withColumn("n_events", F.lit(0).cast("long")))
@@ -72,7 +72,7 @@ class DailyChart(StreamingJob):
         lateness: timedelta = timedelta(hours=24),
     ) -> None:
         usable = events.dropna(subset=["artist_id", "play_count", "played_at"])
-        super().__init__(usable.dropDuplicates(["event_id"]), folder)
+        super().__init__(without_copies(usable, "event_id"), folder)
         self._alias_map, self._count, self._lateness = alias_map, count, lateness
         self.totals, self.chart, self.late = map(self.table, ("totals", "chart", "late"))
         self.totals.create("artist_id BIGINT, play_date DATE, total_plays BIGINT")

@@ -15,6 +15,7 @@ from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize, measure
 from earshot.schema import PAIR
 from earshot.streaming.job import StreamingJob
+from earshot.streaming.steps import without_copies
 
 _SPAN_KEY = [*PAIR, "hour"]
 
@@ -29,7 +30,7 @@ class RequestAnswers(StreamingJob):
     def __init__(
         self, requests: DataFrame, model: FactorModel, totals: DataFrame, folder: str
     ) -> None:
-        super().__init__(requests.dropDuplicates(["request_id"]), folder)
+        super().__init__(without_copies(requests, "request_id"), folder)
         self._model, self._index = model, model.index()
         self._chart, self._chart_size = measure(chart(totals), F.count("*"))
         self.answers = self.table("answers")

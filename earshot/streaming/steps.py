@@ -1,13 +1,29 @@
-"""Adding a batch's figures to the running ones in a table."""
+"""Steps that several streaming jobs take."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.plans.scratch import materialize
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each ``key`` once, however far apart its copies arrive.
+
+    Spark's deduplication shuffles every copy to its key's task. Copies within an input batch are
+    therefore dropped beforehand, so that a storm of redeliveries can't swamp one task.
+    """
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
+
+
 def add_up(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new rows of the keys that ``increments`` touches; all other columns are summed.
 
