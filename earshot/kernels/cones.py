@@ -15,7 +15,7 @@ NO_FLOOR = -1e300
 # Length decides most dot products, so cells are made much narrower in length than in direction.
 _LENGTH_WEIGHT = 8.0
 _LLOYD_STEPS = 5
-_CHUNK = 4096
+_CHUNK = 512
 _COSINE_SLACK = 1e-6
 
 
@@ -27,6 +27,18 @@ class Cones(NamedTuple):
     shortest: np.ndarray
     longest: np.ndarray
 
+    def ceiling(self, directions: np.ndarray, cells: int | slice = slice(None)) -> np.ndarray:
+        """The highest score that each unit vector could reach in the given cell or cells."""
+        along = np.clip(directions @ self.axis[cells].T, -1.0, 1.0)
+        edge = np.clip(self.cosine[cells], -1.0, 1.0)
+        at_edge = along * edge + np.sqrt((1.0 - along * along) * (1.0 - edge * edge))
+        best = np.where(along >= edge, 1.0, at_edge) + _COSINE_SLACK
+        return np.maximum(best * self.longest[cells], best * self.shortest[cells])
+
+    def most_promising(self, directions: np.ndarray) -> np.ndarray:
+        """For each unit vector, a cell that is likely to hold high scores."""
+        return (directions @ (self.axis.T * self.longest) + self.longest).argmax(axis=1)
+
 
 def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Directions and lengths. The direction of a zero vector is zero."""
@@ -58,17 +70,6 @@ def axes_of(centres: np.ndarray) -> np.ndarray:
     return polar(centres[:, :-1])[0]
 
 
-def ceilings(queries: np.ndarray, cones: Cones) -> tuple[np.ndarray, np.ndarray]:
-    """The highest score each query could reach in each cell, and its most promising cell."""
-    directions, lengths = polar(queries)
-    along = np.clip(directions @ cones.axis.T, -1.0, 1.0)
-    edge = np.clip(cones.cosine, -1.0, 1.0)
-    at_edge = along * edge + np.sqrt((1.0 - along * along) * (1.0 - edge * edge))
-    best = np.where(along >= edge, 1.0, at_edge) + _COSINE_SLACK
-    bounds = best * np.where(best > 0, cones.longest, cones.shortest) * lengths[:, None]
-    return bounds, ((best + along) * cones.longest).argmax(axis=1)
-
-
 def _layout(vectors: np.ndarray) -> np.ndarray:
     directions, lengths = polar(vectors)
     return np.column_stack([directions, _LENGTH_WEIGHT * np.log(np.maximum(lengths, 1e-30))])

@@ -6,6 +6,7 @@ spread over several blocks can simply be added.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from earshot.kernels.arrays import runs, to_lists, to_matrix
 
@@ -18,10 +19,8 @@ def solve_block(cells: pa.Table, vectors: pa.Table, gram: np.ndarray, reg_param:
     rows = [_rows(np.empty(0, np.int64), False, np.empty((0, rank)))]
     if not len(cells):
         return rows[0]
-    known = np.asarray(vectors["other_id"])
-    by_id = np.argsort(known)
-    matrix = to_matrix(vectors["features"], rank)[by_id]
-    others = np.searchsorted(known[by_id], np.asarray(cells["other_id"]))
+    matrix = to_matrix(vectors["features"], rank)
+    others = np.asarray(pc.index_in(cells["other_id"], vectors["other_id"].combine_chunks()))
     ids, weight, target, n_positive, is_split = (
         np.asarray(cells[name]) for name in ("id", "weight", "target", "n_positive", "is_split")
     )

@@ -1,7 +1,7 @@
 """Deciding, batch by batch, which cells of a clustered catalogue a vector belongs to or must visit.
 
-The last cell holds the artists with the smallest ids. It answers zero vectors, which tie on every
-artist and would otherwise have to visit all cells.
+The last cell is the *head*. It holds the longest vectors, which settle most lists on their own, and
+the smallest ids, which settle the lists of zero vectors, for which all artists tie.
 """
 
 from collections.abc import Iterator
@@ -10,26 +10,28 @@ import numpy as np
 import pyarrow as pa
 
 from earshot.kernels.arrays import to_matrix
-from earshot.kernels.cones import NO_FLOOR, Cones, axes_of, ceilings, nearest_cell, polar
+from earshot.kernels.cones import Cones, axes_of, nearest_cell, polar
 
 Batches = Iterator[pa.RecordBatch]
 
-_CHUNK = 1024
+_CHUNK = 256
 
 
 def cell_axes(centres: np.ndarray) -> np.ndarray:
     axes = axes_of(centres)
-    return np.vstack([axes, axes[:1]])
+    return np.vstack([axes, np.zeros(axes.shape[1])])
 
 
-def assign_artists(batches: Batches, centres: np.ndarray, last_low_id: int) -> Batches:
+def assign_artists(
+    batches: Batches, centres: np.ndarray, last_low_id: int, head_norm: float
+) -> Batches:
     """Add each artist's ``cell``, its ``cosine`` with that cell's axis and its ``norm``."""
     axes = cell_axes(centres)
     for batch in batches:
         vectors = to_matrix(batch["features"], axes.shape[1])
-        is_low = np.asarray(batch["artist_id"]) <= last_low_id
-        cells = np.where(is_low, len(centres), nearest_cell(vectors, centres))
         directions, norms = polar(vectors)
+        is_head = (np.asarray(batch["artist_id"]) <= last_low_id) | (norms > head_norm)
+        cells = np.where(is_head, len(centres), nearest_cell(vectors, centres))
         yield (
             _with_cells(batch, cells)
             .append_column("cosine", pa.array((directions * axes[cells]).sum(axis=1)))
@@ -39,29 +41,26 @@ def assign_artists(batches: Batches, centres: np.ndarray, last_low_id: int) -> B
 
 def to_home_cell(batches: Batches, cones: Cones) -> Batches:
     """Add each query's most promising ``cell``."""
-    for queries, _, home, _ in _with_bounds(batches, cones):
-        yield _with_cells(queries, home)
+    for queries, directions, norms in _chunks(batches, cones):
+        head = len(cones.axis) - 1
+        yield _with_cells(queries, np.where(norms > 0, cones.most_promising(directions), head))
 
 
 def to_further_cells(batches: Batches, cones: Cones) -> Batches:
     """Repeat each query for every cell, other than its present one, that can reach its floor."""
-    for queries, bounds, _, is_zero in _with_bounds(batches, cones):
+    for queries, directions, norms in _chunks(batches, cones):
         floors = np.asarray(queries["_floor"])
-        wanted = bounds >= floors[:, None]
-        wanted[is_zero & (floors > NO_FLOOR)] = False
+        wanted = norms[:, None] * cones.ceiling(directions) >= floors[:, None]
         wanted[np.arange(len(queries)), np.asarray(queries["cell"])] = False
         rows, cells = np.nonzero(wanted)
         yield _with_cells(queries.drop_columns("cell").take(rows), cells)
 
 
-def _with_bounds(batches: Batches, cones: Cones) -> Iterator[tuple]:
+def _chunks(batches: Batches, cones: Cones) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _CHUNK):
             queries = batch.slice(start, _CHUNK)
-            vectors = to_matrix(queries["features"], cones.axis.shape[1])
-            bounds, home = ceilings(vectors, cones)
-            is_zero = ~vectors.any(axis=1)
-            yield queries, bounds, np.where(is_zero, len(cones.axis) - 1, home), is_zero
+            yield queries, *polar(to_matrix(queries["features"], cones.axis.shape[1]))
 
 
 def _with_cells(batch: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:

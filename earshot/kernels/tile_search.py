@@ -6,20 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from earshot.kernels.arrays import flatten, place_in_run, ranges, to_matrix
-from earshot.kernels.cones import (
-    NO_FLOOR,
-    Cones,
-    axes_of,
-    ceilings,
-    find_centres,
-    nearest_cell,
-    polar,
-)
+from earshot.kernels.cones import NO_FLOOR, Cones, axes_of, find_centres, nearest_cell, polar
 
 _LEAF_SIZE = 256
 _QUERY_BATCH = 4096
 _TRIAL_QUERIES = 256
-_MAX_UNSORTED = 200_000
+_MAX_UNSORTED = 20_000
 
 
 class _Queries(NamedTuple):
@@ -90,41 +82,48 @@ class Tile:
         last = np.full(len(chosen), np.inf)
         np.minimum.at(last, rows, scores)
         leaves = np.searchsorted(self.starts, items, side="right") - 1
-        room = ceilings(trial.vectors, self.cones)[0][rows, leaves] - last[rows]
-        norms = polar(trial.vectors)[1][rows]
-        room = room[norms > 0] / norms[norms > 0]
-        return float(np.quantile(room, 1.0 - recall, method="lower")) if len(room) else 0.0
+        directions, norms = polar(trial.vectors)
+        rows, leaves = rows[norms[rows] > 0], leaves[norms[rows] > 0]
+        room = self.cones.ceiling(directions)[rows, leaves] - last[rows] / norms[rows]
+        # The added zero keeps the search exact when the trial has too few winners to judge by.
+        return float(np.quantile(np.r_[0.0, room], 1.0 - recall, method="lower"))
 
     def _search(self, queries: _Queries, slack: float) -> tuple[np.ndarray, ...]:
-        norms = polar(queries.vectors)[1]
-        bounds, home = ceilings(queries.vectors, self.cones)
-        # Matrix products only shortlist. Their last bits vary, so thresholds leave a margin.
+        """Visit each query's most promising leaf to get a floor, then all others that reach it."""
+        directions, norms = polar(queries.vectors)
+        # Matrix products only shortlist. Their last bits vary, so floors leave a margin.
         rounding = 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
         margin = 1e-12 * norms * self.cones.longest.max() + rounding
-        floors = queries.floors - margin
-        found, unsorted = [self._smallest_ids(queries, np.flatnonzero(norms == 0))], 0
-
-        for at_home in (True, False):
-            reach = bounds if at_home else bounds - slack * norms[:, None]
-            for leaf in np.argsort(-self.cones.longest):
-                wanted = (reach[:, leaf] >= floors) & ((home == leaf) == at_home) & (norms > 0)
-                rows = np.flatnonzero(wanted)
-                if not len(rows):
-                    continue
-                scores = self._score_leaf(queries, rows, leaf)
-                if at_home:
-                    cut = scores.shape[1] - queries.lengths[rows]
-                    last = np.sort(scores, axis=1)[np.arange(len(rows)), np.maximum(cut, 0)]
-                    last = np.where(cut >= 0, last - margin[rows], NO_FLOOR)
-                    floors[rows] = np.maximum(floors[rows], last)
-                hits, items = np.divmod(np.flatnonzero(scores >= floors[rows, None]), len(scores.T))
-                found.append((rows[hits], items + self.starts[leaf]))
-                unsorted += len(hits)
-                if unsorted > _MAX_UNSORTED:
-                    rows, items, scores = self._best_of(queries, found)
-                    full = place_in_run(rows) + 1 == queries.lengths[rows]
-                    np.maximum.at(floors, rows[full], scores[full] - margin[rows[full]])
-                    found, unsorted = [(rows, items)], 0
+        floors = np.where(norms > 0, queries.floors - margin, np.inf)
+        found = [self._smallest_ids(queries, np.flatnonzero(norms == 0))]
+
+        def shortlist(rows: np.ndarray, leaf: int, scores: np.ndarray) -> int:
+            hits, items = np.divmod(np.flatnonzero(scores >= floors[rows, None]), scores.shape[1])
+            found.append((rows[hits], items + self.starts[leaf]))
+            return len(hits)
+
+        home = self.cones.most_promising(directions)
+        for leaf in np.unique(home):
+            rows = np.flatnonzero(home == leaf)
+            scores = self._score_leaf(queries, rows, leaf)
+            cut = scores.shape[1] - queries.lengths[rows]
+            last = np.sort(scores, axis=1)[np.arange(len(rows)), np.maximum(cut, 0)] - margin[rows]
+            floors[rows] = np.maximum(floors[rows], np.where(cut >= 0, last, NO_FLOOR))
+            shortlist(rows, leaf, scores)
+
+        unsorted = 0
+        for leaf in np.argsort(-self.cones.longest):
+            if (norms * (self.cones.longest[leaf] - slack) < floors).all():
+                break
+            reach = norms * (self.cones.ceiling(directions, leaf) - slack)
+            rows = np.flatnonzero((reach >= floors) & (home != leaf))
+            if len(rows):
+                unsorted += shortlist(rows, leaf, self._score_leaf(queries, rows, leaf))
+            if unsorted > _MAX_UNSORTED + len(found[0][0]):
+                rows, items, scores = self._best_of(queries, found)
+                full = place_in_run(rows) + 1 == queries.lengths[rows]
+                np.maximum.at(floors, rows[full], scores[full] - margin[rows[full]])
+                found, unsorted = [(rows, items)], 0
         return self._best_of(queries, found)
 
     def _score_leaf(self, queries: _Queries, rows: np.ndarray, leaf: int) -> np.ndarray:

@@ -48,7 +48,8 @@ class SideSolver:
         spark = cells.sparkSession
         self._id, self._other_id = PAIR if side == USER else PAIR[::-1]
         self._settings = settings
-        block_rows = TRAINING_BLOCK_ROWS.of(spark)
+        # A block may need a vector for each of its cells, so longer vectors make smaller blocks.
+        block_rows = TRAINING_BLOCK_ROWS.of(spark) // (1 + settings.rank // 5) + 1
         self._n_blocks = block_count(spark, cells.count(), most=block_rows, least=50_000)
 
         n_pieces = F.ceil(F.count("*") / (block_rows / 8)).alias("n_pieces")
@@ -119,11 +120,15 @@ def alternate(plays: DataFrame, users: DataFrame, settings: Settings) -> Iterato
             yield FactorModel(users, artists, settings.rank)
 
 
-def fold_in_users(plays: DataFrame, model: FactorModel, settings: Settings) -> DataFrame:
-    """Vectors for users whom ``model`` lacks, from their plays of artists that it knows."""
-    rows = lookup(plays, model.users.select("user_id"), "user_id", "left_anti")
-    rows = lookup(rows, model.artists.select("artist_id"), "artist_id", "left_semi")
+def fold_in(plays: DataFrame, model: FactorModel, side: str, settings: Settings) -> DataFrame:
+    """Vectors for the ids of one ``side`` that ``model`` lacks, without retraining.
+
+    Only rows whose other id has a vector count, and an id needs one of them with a positive count.
+    """
+    key, other_key = PAIR if side == USER else PAIR[::-1]
+    known, others = (model.users, model.artists) if side == USER else (model.artists, model.users)
+    rows = lookup(plays, known.select(key), key, "left_anti")
+    rows = lookup(rows, others.select(other_key), other_key, "left_semi")
     cells = materialize(confidence_cells(rows))
-    solved = SideSolver(cells, USER, settings).solve(model.artists)
-    listeners = cells.where(F.col("n_positive") > 0).select("user_id").distinct()
-    return solved.join(listeners, "user_id", "left_semi")
+    played = cells.where(F.col("n_positive") > 0).select(key).distinct()
+    return SideSolver(cells, side, settings).solve(others).join(played, key, "left_semi")

@@ -107,6 +107,16 @@ class FactorModel:
         return terms.withColumn("loss", F.expr("all_pairs_term + plays_term + penalty_term"))
 
 
+def rows_per_id(plays: DataFrame) -> DataFrame:
+    """Each user and artist (``side``, ``id``), its ``n_rows`` and whether any count is positive."""
+    both_sides = F.expr(f"stack(2, '{USER}', bigint(user_id), '{ARTIST}', bigint(artist_id))")
+    return (
+        plays.select(both_sides.alias("side", "id"), "play_count")
+        .groupBy("side", "id")
+        .agg(F.count("*").alias("n_rows"), F.bool_or(F.col("play_count") > 0).alias("is_active"))
+    )
+
+
 def gram(vectors: DataFrame, rank: int) -> np.ndarray:
     """Σ y·yᵀ over all ``features``. Only its rank² entries leave the executors."""
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.functions.hashing import bucket_of
+from earshot.functions.vectors import norm
 from earshot.kernels.arrays import to_matrix
-from earshot.kernels.cones import NO_FLOOR, SAMPLE_PER_CELL, Cones, find_centres
+from earshot.kernels.cones import NO_FLOOR, SAMPLE_PER_CELL, Cones, find_centres, polar
 from earshot.kernels.routing import assign_artists, cell_axes, to_further_cells, to_home_cell
 from earshot.kernels.tile_search import search_tile
 from earshot.plans.blocks import by_block
@@ -27,7 +28,7 @@ from earshot.plans.scratch import materialize, measure
 from earshot.schema import require
 
 _MAX_CELLS = 4096
-_LOW_ID_CELL_SIZE = 1024
+_MAX_LOW_IDS = 1_000
 _MIN_TILE_QUERIES = 1_000
 
 
@@ -86,13 +87,16 @@ class ArtistIndex:
         sample_size = n_cells * SAMPLE_PER_CELL
         sample = artists.where(bucket_of(n_artists, "artist_id") < sample_size)
         sample = sample.limit(2 * sample_size).toArrow().sort_by("artist_id")
-        centres = find_centres(to_matrix(sample["features"], self._rank), n_cells)
-        low_ids = artists.orderBy("artist_id").limit(min(_LOW_ID_CELL_SIZE, self._tile_size))
-        last_low_id = low_ids.agg(F.max("artist_id")).first()[0]
+        sample = to_matrix(sample["features"], self._rank)
+        centres = find_centres(sample, n_cells)
+        # The head takes about half a tile of long vectors, and none if all are equally long.
+        head_norm = 1.001 * np.quantile(polar(sample)[1], 1 - self._tile_size / n_artists / 2)
+        low_ids = artists.orderBy("artist_id").limit(min(_MAX_LOW_IDS, self._tile_size))
+        self._last_low_id = last_low_id = low_ids.agg(F.max("artist_id")).first()[0]
 
         assigned = materialize(
             artists.mapInArrow(
-                lambda batches: assign_artists(batches, centres, last_low_id),
+                lambda batches: assign_artists(batches, centres, last_low_id, head_norm),
                 _extended(artists, "cell INT, cosine DOUBLE, norm DOUBLE"),
             )
         )
@@ -108,10 +112,19 @@ class ArtistIndex:
         first = materialize(_merge(self._search_cells(at_home, sizes, search), search))
         margin = 0.0 if search.decimals is None else 2 * 10.0**-search.decimals
         floors = first.where(F.col("position") == F.col("_length")).select(
-            *search.keys, (F.col("score") - margin).alias("_floor")
+            *search.keys, (F.col("score") - margin).alias("_floor"), "artist_id"
         )
-        bounded = at_home.drop("_floor").join(floors, search.keys, "left")
-        further, sizes = self._route(bounded.fillna(NO_FLOOR, ["_floor"]), to_further_cells)
+        is_settled = (norm("features", self._rank) == 0) & (F.col("artist_id") <= self._last_low_id)
+        unsettled = (
+            at_home.drop("_floor")
+            .join(floors, search.keys, "left")
+            .where(~F.coalesce(is_settled, F.lit(False)))
+            .drop("artist_id")
+            .fillna(NO_FLOOR, ["_floor"])
+        )
+        further, sizes = self._route(unsettled, to_further_cells)
+        if not sizes.any():
+            return first
         return _merge(first.unionByName(self._search_cells(further, sizes, search)), search)
 
     def _route(self, queries: DataFrame, choose: Callable) -> tuple[DataFrame, np.ndarray]:

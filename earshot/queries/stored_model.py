@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.training import publish_unheard
 from earshot.operators import least_squares, monitoring, recommendations, segments
-from earshot.operators.aliases import map_artists
+from earshot.operators.aliases import canonicalize, map_artists
 from earshot.operators.listening import of_users, pairs_of
-from earshot.operators.model import Settings, entries_of
+from earshot.operators.model import ARTIST, USER, Settings, entries_of
 from earshot.plans.scratch import materialize
 from earshot.queries import inputs
 from earshot.queries.inputs import ALIAS_MAP, CANONICAL, MAPPED_EVENTS, RANKED, dot_sql
@@ -171,7 +171,35 @@ FROM users GROUP BY week_start
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors, entry by entry, for the users whom the stored model lacks."""
     model, plays = inputs.stored_model(spark, data_dir), inputs.canonical(spark, data_dir)
-    return entries_of(least_squares.fold_in_users(plays, model, Settings(rank=model.rank)))
+    return entries_of(least_squares.fold_in(plays, model, USER, Settings(rank=model.rank)))
+
+
+def fold_in_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors, entry by entry, for the played artists that the stored model can't recommend."""
+    model, plays = inputs.stored_model(spark, data_dir), inputs.canonical(spark, data_dir)
+    return entries_of(least_squares.fold_in(plays, model, ARTIST, Settings(rank=model.rank)))
+
+
+def stored_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the listening the stored model has vectors for, and how many have gone stale."""
+    alias_map = inputs.alias_map(spark, data_dir)
+    plays = canonicalize(read_table(spark, data_dir, "plays"), alias_map)
+    return monitoring.coverage(inputs.stored_model(spark, data_dir), plays, alias_map)
+
+
+STORED_MODEL_COVERAGE_SQL = f"WITH {CANONICAL}" + " UNION ALL ".join(
+    f"""
+SELECT '{side}' AS side,
+       CASE WHEN n IS NULL AND '{side}' = 'artist'
+                 AND {side}_id IN (SELECT bad_id FROM alias_map WHERE bad_id <> canonical_id)
+                THEN 'aliased'
+            WHEN n IS NULL THEN 'idle' WHEN features IS NULL THEN 'missing'
+            WHEN {dot_sql("f", "f")} = 0 THEN 'zero_vector' ELSE 'covered' END AS status,
+       count(*) AS n_ids, coalesce(sum(n), 0)::BIGINT AS n_rows
+FROM (SELECT {side}_id, count(*) AS n FROM canonical GROUP BY ALL)
+FULL JOIN {side}_factors f USING ({side}_id) GROUP BY status"""
+    for side in (USER, ARTIST)
+)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,13 @@ def solve_side(
     """Solve every id of ``side`` from its rows, one equation at a time."""
     other_id = "artist_id" if side == "user" else "user_id"
     everything = np.array(list(others.values()))
-    rank = everything.shape[1]
+    rank, gram = everything.shape[1], everything.T @ everything
     solved = {}
     for key, rows in plays.groupby(f"{side}_id"):
         ys = np.array([others.get(other, np.zeros(rank)) for other in rows[other_id]])
         counts = rows.play_count.to_numpy(dtype=np.float64)
         weights, played = alpha * np.abs(counts), counts > 0
-        left = everything.T @ everything + (ys.T * weights) @ ys
+        left = gram + (ys.T * weights) @ ys
         left += reg_param * played.sum() * np.eye(rank)
         right = ((1 + weights) * played) @ ys
         solved[key] = np.linalg.solve(left, right) if played.any() else np.zeros(rank)

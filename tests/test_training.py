@@ -114,14 +114,16 @@ def test_impossible_settings_are_refused():
         Settings(reg_param=0)
 
 
-def test_new_users_are_solved_from_the_stored_artists(spark, awkward_dir, as_if_huge):
+@pytest.mark.parametrize(("side", "other"), [("user", "artist"), ("artist", "user")])
+def test_new_ids_are_solved_from_the_stored_other_side(spark, awkward_dir, as_if_huge, side, other):
     plays = brute_force.canonical_plays(awkward_dir)
-    users, artists = (brute_force.stored_vectors(awkward_dir, side) for side in ("user", "artist"))
-    plays = plays[~plays.user_id.isin(users) & plays.artist_id.isin(artists)]
-    plays = plays[plays.user_id.isin(plays.user_id[plays.play_count > 0])]
-    found = from_entries(stored_model.fold_in_users(spark, awkward_dir))
+    known, others = (brute_force.stored_vectors(awkward_dir, name) for name in (side, other))
+    key = f"{side}_id"
+    plays = plays[~plays[key].isin(known) & plays[f"{other}_id"].isin(others)]
+    plays = plays[plays[key].isin(plays[key][plays.play_count > 0])]
+    found = from_entries(getattr(stored_model, f"fold_in_{side}s")(spark, awkward_dir))
     assert len(found) > 3
-    assert_same_vectors(found, solve_side(plays, "user", artists))
+    assert_same_vectors(found, solve_side(plays, side, others))
 
 
 def test_a_warm_start_resumes_and_equals_three_plain_iterations(
@@ -224,3 +226,33 @@ def test_equal_results_are_ranked_by_their_settings_descending(spark):
     rows += [(0.5, 5, 1.0, 40.0)]
     results = spark.createDataFrame(rows[::-1], ["auc", "rank", "reg_param", "alpha"])
     assert set(rows_of(tuning.rank_models(results, 5))) == {(*r, i + 1) for i, r in enumerate(rows)}
+
+
+def test_personal_recommenders_beat_popularity_at_the_top_of_the_list(taste_groups):
+    metrics = tuning.compare_recommenders(split_by_pair(taste_groups), QUICK, cutoffs=[10])
+    recall = dict(metrics.select("recommender", "mean_recall").collect())
+    assert metrics.select("n_users").distinct().count() == 1
+    assert min(recall["als"], recall["co_listening"]) > 0.6 > 0.3 > recall["popularity"]
+
+
+def test_only_artists_new_to_their_user_count_as_discoveries(taste_groups):
+    earlier, later = sides(split_by_pair(taste_groups))
+    events = taste_groups.selectExpr("*", "TIMESTAMP_NTZ'2024-03-06 12:00:00' AS played_at")
+    (week,) = tuning.discovery_auc(earlier, events, QUICK).collect()
+    assert (str(week.week_start), week.n_positives) == ("2024-03-04", later.count())
+    assert week.auc > 0.8
+
+
+def test_churn_compares_the_stored_and_the_refreshed_lists(spark, awkward_dir, tmp_path):
+    found = rows_of(queries.refresh_list_churn(spark, awkward_dir, str(tmp_path)))
+    refreshed, _ = training.load_model(PublishedTable(spark, f"{tmp_path}/refreshed_model"))
+    old, new = (
+        {user: brute_force.best_artists(vector, artists, 5) for user, vector in users.items()}
+        for users, artists in map(both_sides, (inputs.stored_model(spark, awkward_dir), refreshed))
+    )
+    expected = []
+    for user in sorted(old | new):
+        before, after = old.get(user, []), new.get(user, [])
+        kept = len(set(before) & set(after))
+        expected.append((user, kept, len(after) - kept, len(before) - kept, before[:1] == after[:1]))
+    assert found == expected
