@@ -74,7 +74,7 @@ def show(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     common, dump, user, count, data = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    common.add_argument("--output", help="new folder for the result as Parquet, instead of printing")
+    common.add_argument("--output", help="write the result to this new folder, as Parquet")
     dump.add_argument("dump", help="folder with the three text files")
     dump.add_argument("--quarantine", help="set malformed lines aside here instead of failing")
     user.add_argument("--user", type=int, required=True)

@@ -71,7 +71,7 @@ def load_dataset(spark: SparkSession, folder: str, output: str, strict: bool = T
     def ingest(file: DumpFile) -> DataFrame:
         rows = ingest_file(spark, file, folder, output, strict)
         tallies = [
-            rows.select(F.lit("loaded").alias("kind"), F.col(next(iter(file.integers))).alias("id")),
+            rows.select(F.lit("loaded").alias("kind"), F.col(file.id_field).alias("id")),
             file.read(spark, folder).select(F.lit("line"), F.lit(None)),
         ]
         if file.fatal_reasons and not strict:

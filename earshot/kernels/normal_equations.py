@@ -62,4 +62,5 @@ def _solve(sums: np.ndarray, gram: np.ndarray, reg_param: float) -> np.ndarray:
 
 
 def _rows(ids: np.ndarray, is_split: bool, values: np.ndarray) -> pa.Table:
-    return pa.table({"id": ids, "is_split": np.full(len(ids), is_split), "values": to_lists(values)})
+    flags = np.full(len(ids), is_split)
+    return pa.table({"id": ids, "is_split": flags, "values": to_lists(values)})

@@ -23,7 +23,7 @@ class _Queries(NamedTuple):
 
 
 class Tile:
-    """A block of artists, arranged in leaves that a query skips when they can't improve its list."""
+    """A block of artists, cut into leaves that a query skips when they can't improve its list."""
 
     def __init__(self, artists: pa.Table, rank: int, most_needed: int, decimals: int | None):
         self.rank, self.decimals = rank, decimals
@@ -75,7 +75,7 @@ class Tile:
         )
 
     def _slack_for(self, queries: pa.Table, recall: float) -> float:
-        """How far all bounds can be lowered while a trial sample keeps ``recall`` of its winners."""
+        """How far bounds can be lowered while a trial sample keeps ``recall`` of its winners."""
         chosen = np.random.default_rng(0).permutation(len(queries))[:_TRIAL_QUERIES]
         trial = self._unpack(queries.take(chosen))
         rows, items, scores = self._search(trial, 0.0)
@@ -85,7 +85,7 @@ class Tile:
         directions, norms = polar(trial.vectors)
         rows, leaves = rows[norms[rows] > 0], leaves[norms[rows] > 0]
         room = self.cones.ceiling(directions)[rows, leaves] - last[rows] / norms[rows]
-        # The added zero keeps the search exact when the trial has too few winners to judge by.
+        # The added zero keeps the search exact when the trial has too few winners to go by.
         return float(np.quantile(np.r_[0.0, room], 1.0 - recall, method="lower"))
 
     def _search(self, queries: _Queries, slack: float) -> tuple[np.ndarray, ...]:

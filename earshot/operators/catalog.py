@@ -10,7 +10,7 @@ from earshot.schema import require
 
 
 def index_artists(rows: DataFrame) -> DataFrame:
-    """The distinct ``artist_id`` values of ``rows``, with a gapless ``artist_index`` in id order."""
+    """The distinct artists of ``rows``, with a gapless ``artist_index`` in id order."""
     require(rows, "artist_id")
     return number_rows(rows.select("artist_id").distinct(), ["artist_id"], "artist_index", start=0)
 

@@ -18,7 +18,9 @@ N_BUCKETS = 10_000
 TRAIN, VALIDATION = "train", "validation"
 
 
-def split_by_pair(plays: DataFrame, train_share: float = 0.9, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_by_pair(
+    plays: DataFrame, train_share: float = 0.9, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add each row's hash ``bucket`` and its ``side``. All rows of a pair share both."""
     require(plays, *PAIR)
     bucket = (portable_hash("split", seed, *PAIR) % N_BUCKETS).cast("int")

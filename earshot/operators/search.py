@@ -30,6 +30,7 @@ from earshot.schema import require
 _MAX_CELLS = 4096
 _MAX_LOW_IDS = 1_000
 _MIN_TILE_QUERIES = 1_000
+_ORDINARY_LENGTH = 20
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ class ArtistIndex:
         queries = queries.withColumn("_length", F.lit(length).cast("int"))
         queries = queries.where(F.col("_length") > 0).withColumn("_floor", F.lit(NO_FLOOR))
         if self._cones is None:
-            queries, n_queries = measure(queries.withColumn("cell", F.lit(0)), F.count("*"))
-            found = self._search_cells(queries, np.array([n_queries]), search)
+            queries, load = measure(queries.withColumn("cell", F.lit(0)), self._load())
+            found = self._search_cells(queries, np.array([load]), search)
         else:
             found = self._search_home_then_further(queries, search)
         return found.select(*keys, "position", "artist_id", "score")
@@ -108,8 +109,8 @@ class ArtistIndex:
         self._cones = Cones(cell_axes(centres), *extents)
 
     def _search_home_then_further(self, queries: DataFrame, search: _Search) -> DataFrame:
-        at_home, sizes = self._route(queries, to_home_cell)
-        first = materialize(_merge(self._search_cells(at_home, sizes, search), search))
+        at_home, loads = self._route(queries, to_home_cell)
+        first = materialize(_merge(self._search_cells(at_home, loads, search), search))
         margin = 0.0 if search.decimals is None else 2 * 10.0**-search.decimals
         floors = first.where(F.col("position") == F.col("_length")).select(
             *search.keys, (F.col("score") - margin).alias("_floor"), "artist_id"
@@ -122,22 +123,27 @@ class ArtistIndex:
             .drop("artist_id")
             .fillna(NO_FLOOR, ["_floor"])
         )
-        further, sizes = self._route(unsettled, to_further_cells)
-        if not sizes.any():
+        further, loads = self._route(unsettled, to_further_cells)
+        if not loads.any():
             return first
-        return _merge(first.unionByName(self._search_cells(further, sizes, search)), search)
+        return _merge(first.unionByName(self._search_cells(further, loads, search)), search)
 
     def _route(self, queries: DataFrame, choose: Callable) -> tuple[DataFrame, np.ndarray]:
-        """One row per query and chosen ``cell``, and the number of rows for each cell."""
+        """One row per query and chosen ``cell``, and the load on each cell."""
         cones = self._cones
         schema = _extended(queries.drop("cell"), "cell INT")
         routed = materialize(queries.mapInArrow(lambda batches: choose(batches, cones), schema))
-        return routed, _per_cell(routed, len(cones.axis), F.count("*"))[0]
+        return routed, _per_cell(routed, len(cones.axis), self._load())[0]
 
-    def _search_cells(self, queries: DataFrame, sizes: np.ndarray, search: _Search) -> DataFrame:
+    def _load(self) -> Column:
+        """The number of queries, in which one with a long list counts as several."""
+        rows = F.least("_length", F.lit(self._tile_size))
+        return F.zeroifnull(F.sum(F.ceil(rows / _ORDINARY_LENGTH)))
+
+    def _search_cells(self, queries: DataFrame, loads: np.ndarray, search: _Search) -> DataFrame:
         """Search each query's ``cell``, whose tiles are its artist parts times its query parts."""
-        per_core = sizes.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1
-        query_parts = np.ceil(sizes / min(self._tile_size, max(per_core, _MIN_TILE_QUERIES)))
+        per_core = loads.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1
+        query_parts = np.ceil(loads / min(self._tile_size, max(per_core, _MIN_TILE_QUERIES)))
         n_tiles = query_parts * self._artist_parts
         n_artist_parts, n_query_parts, first_tile = (
             F.lit(per_cell.astype(np.int32))[F.col("cell")]
@@ -147,7 +153,8 @@ class ArtistIndex:
 
         artists = self._artists.withColumn("artist_part", bucket_of(n_artist_parts, "artist_id"))
         queries = queries.withColumn("query_part", bucket_of(n_query_parts, *search.keys))
-        queries = _with_bans(queries.withColumn("artist_part", _each(n_artist_parts)), artists, search)
+        queries = queries.withColumn("artist_part", _each(n_artist_parts))
+        queries = _with_bans(queries, artists, search)
         artists = artists.withColumn("query_part", _each(n_query_parts))
 
         keep = [*search.keys, "_length"]

@@ -43,7 +43,8 @@ def _cluster(users: DataFrame, n_segments: int, n_starts: int, seed: int) -> Dat
         return KMeans(k=n_segments, seed=seed + start, predictionCol="segment").fit(points)
 
     fits = map_concurrently(users.sparkSession, fit, range(n_starts))
-    return min(fits, key=lambda fitted: fitted.summary.trainingCost).transform(points).drop("features")
+    tightest = min(fits, key=lambda fitted: fitted.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def _fill_empty_segments(members: DataFrame, n_segments: int, rank: int) -> DataFrame:
@@ -55,7 +56,8 @@ def _fill_empty_segments(members: DataFrame, n_segments: int, rank: int) -> Data
             return members
         mixed = members.groupBy("segment").agg((F.min("taste") != F.max("taste")).alias("is_mixed"))
         means = _means(members, rank).join(mixed.where("is_mixed"), "segment")
-        outlier = _with_distance(members, means, rank).orderBy(F.desc("distance"), "user_id").first()
+        placed = _with_distance(members, means, rank)
+        outlier = placed.orderBy(F.desc("distance"), "user_id").first()
         if outlier is None:
             return members
         moved = F.when(F.col("taste") == F.lit(outlier.taste), min(unused))

@@ -80,8 +80,7 @@ def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
         parts[f"{half}_after"] = parts[f"{half}_onward"].bitwiseXOR(from_end)
 
     def pattern(prefix: str, suffix: str) -> Column:
-        hashes = [F.col(f"{h}_{prefix}").bitwiseXOR(F.col(f"{h}_{suffix}")).alias(h) for h in halves]
-        return F.struct(*hashes)
+        return F.struct(*[F.expr(f"{h}_{prefix} ^ {h}_{suffix}").alias(h) for h in halves])
 
     usual = [pattern("before", "after"), pattern("through", "after")]
     at_start = F.array(pattern("before", "onward"), *usual)

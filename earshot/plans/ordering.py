@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.plans.blocks import shuffle_width
+from earshot.plans.blocks import shuffle_width, spread
 from earshot.plans.scratch import measure
 
 Order = Sequence[Column | str]
@@ -101,7 +101,7 @@ def repeat_rows(rows: DataFrame, count: Column, index: str) -> DataFrame:
         rows.withColumn("_count", count.cast("long"))
         .where(F.col("_count") > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEAT_CHUNK))))
-        .repartition(*rows.columns, "_start")
     )
     indexes = F.sequence("_start", F.least(F.col("_start") + (_REPEAT_CHUNK - 1), last))
-    return chunks.select(*rows.columns, F.explode(indexes).alias(index))
+    copies = spread(chunks, *rows.columns, "_start")
+    return copies.select(*rows.columns, F.explode(indexes).alias(index))

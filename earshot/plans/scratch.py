@@ -24,7 +24,7 @@ _open_scope: ContextVar[str | None] = ContextVar("working_data_folder", default=
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Name an unused shared folder that lasts as long as the open scope, or else the application."""
+    """Name a new shared folder that lasts until the open scope, or the application, ends."""
     return f"{_open_scope.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
 
 

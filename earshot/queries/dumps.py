@@ -33,7 +33,7 @@ WITH cut AS (
             regexp_extract(line, '(?s)\t[\x00-\x20]*(.*?)[\x00-\x20]*\z', 1)],
            contains(line, chr(9))
     FROM alias_lines),
-judged AS (
+checked AS (
     SELECT source, line_no, line,
            CASE WHEN line = '' THEN 'empty'
                 WHEN NOT has_fields THEN 'field_count'
@@ -45,7 +45,7 @@ judged AS (
     FROM cut)
 SELECT *, source = 'plays' OR (source = 'aliases' AND reason NOT IN ('empty', 'blank_id'))
           AS is_fatal
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge outside recommenders by their scores in an offline trial."""
+"""Queries that compare outside recommenders by their scores in an offline trial."""
 
 from pyspark.sql import DataFrame, SparkSession
 

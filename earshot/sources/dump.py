@@ -36,6 +36,11 @@ class DumpFile:
     fatal_reasons: tuple[str, ...]
     is_ordered: bool = False
 
+    @property
+    def id_field(self) -> str:
+        """The name of a line's first field."""
+        return next(iter(self.integers))
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The file's lines, with their ``line_no`` if the order of lines matters."""
         reader = read_ordered_lines if self.is_ordered else read_lines
@@ -49,8 +54,8 @@ class DumpFile:
 
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add why each line doesn't load (``reason``, null if it does) and ``is_fatal``."""
-        judged = lines.withColumn("reason", self._reason(F.col("line")))
-        return judged.withColumn("is_fatal", self._is_fatal(F.col("reason")))
+        checked = lines.withColumn("reason", self._reason(F.col("line")))
+        return checked.withColumn("is_fatal", self._is_fatal(F.col("reason")))
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The lines that would stop a strict load, unchanged, with their ``reason``."""

@@ -1,7 +1,6 @@
 """Keeping the alias map and artist totals right while alias statements arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot.operators.aliases import changed_targets, direct_targets, follow_once, tag_totals
 from earshot.plans.joins import lookup

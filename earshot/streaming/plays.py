@@ -50,7 +50,8 @@ class PlayCounts(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         increments = canonicalize(batch, self._alias_map).withColumn("n_events", F.lit(1))
-        self.counts.upsert(add_up(self.counts.read(before=version), increments, PAIR), PAIR, version)
+        changed = add_up(self.counts.read(before=version), increments, PAIR)
+        self.counts.upsert(changed, PAIR, version)
 
     def result(self) -> DataFrame:
         return self.counts.read()

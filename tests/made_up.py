@@ -54,6 +54,10 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
     def count() -> int | None:
         return rng.choice([1, 1, 1, 1, 2, 2, 3, 9, 0, -2, None])
 
+    def score() -> float | None:
+        special = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
+        return rng.choice([*special, 0.5, 0.5, 1.5, -2.0, rng.random()])
+
     def moment() -> datetime:
         # Clocks in New York skip an hour during these days, and a week ends.
         minutes, micros = 30 * rng.randrange(12), rng.choice([0, 0, 1, -1])
@@ -83,12 +87,12 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
     requests = [
         (i, user(), rng.choice([None, -1, 0, 1, 3, 20, 2**31 - 1]), moment()) for i in range(60)
     ]
-    scores = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.5, 0.5, 1.5, -2.0]
     trials = [
-        (user(False), artist(False), scorer, rng.random() < 0.5, rng.choice([*scores, rng.random()]))
+        (user(False), artist(False), scorer, rng.random() < 0.5, score())
         for scorer in rng.choices(["a", "A", "a ", "ä"], k=700)
     ]
-    trials += [(1, 1, "only positives", True, 1.0), (1, 1, "one", True, 1.0), (1, 2, "one", False, 0.0)]
+    trials += [(1, 1, "only positives", True, 1.0)]
+    trials += [(1, 1, "one", True, 1.0), (1, 2, "one", False, 0.0)]
     links = [(i, i + 1) for i in range(20, 33)] + [(40, 41), (41, 40), (39, 40), (44, 44)]
     links += [(rng.choice([None, *ARTISTS[:16], ARTISTS[-1]]), artist()) for _ in range(14)]
     one_line_names = [name for name in NAMES if name and "\n" not in name]

@@ -41,7 +41,7 @@ def test_rows_that_meet_on_one_artist_stay_separate(spark):
 
 @pytest.mark.parametrize(("tail", "cycle"), [(300, 0), (70, 2), (1, 64), (33, 37)])
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_chains_end_at_their_root_or_at_the_smallest_id_of_their_cycle(spark, tail, cycle, shuffled):
+def test_chains_end_at_their_root_or_their_cycles_smallest_id(spark, tail, cycle, shuffled):
     ids = list(range(tail + cycle))
     if shuffled:
         random.Random(tail).shuffle(ids)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import queries
-from earshot.operators.aliases import resolve_for_lookup
+from earshot.operators.aliases import resolve, resolve_for_lookup
 from earshot.operators.grouped import group_flat_map
 from earshot.operators.listening import user_history
 from earshot.plans import scratch
@@ -71,8 +71,9 @@ def test_the_alias_map_is_broadcast_only_below_its_limit(spark, small_dir, confi
         joined = plays.join(resolve_for_lookup(statements), F.expr("artist_id = bad_id"), "left")
         return "BroadcastHashJoin" in final_plan(joined)
 
-    assert is_broadcast(statements.count())
-    assert not is_broadcast(statements.count() - 1)
+    n_mapped = resolve(statements).count()
+    assert is_broadcast(n_mapped)
+    assert not is_broadcast(n_mapped - 1)
 
 
 def test_running_sums_are_exact_when_groups_span_slices(spark, as_if_huge):
@@ -102,7 +103,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(top)
 
 
-def test_a_large_repeat_count_is_spread_over_tasks(spark, as_if_huge):
+def test_a_large_repeat_count_is_spread_over_tasks(spark):
     rows = spark.createDataFrame([(0,), (-1,), (1,), (200_001,)], "n INT")
     copies = repeat_rows(rows, F.col("n"), "i").withColumn("task", F.spark_partition_id())
     summary = copies.groupBy("n").agg(F.count("*"), F.count_distinct("i"), F.max("i"))

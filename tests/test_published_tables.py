@@ -85,11 +85,11 @@ def test_merging_a_dump_twice_equals_merging_it_once(spark, awkward_dir, tmp_pat
 
 
 def test_an_alias_update_equals_a_rebuild_however_often_it_runs(spark, awkward_dir, tmp_path):
-    aliases, canonical = (
-        PublishedTable(spark, f"{tmp_path}/{name}") for name in ("artist_aliases", "canonical_plays")
-    )
+    aliases = PublishedTable(spark, f"{tmp_path}/artist_aliases")
+    canonical = PublishedTable(spark, f"{tmp_path}/canonical_plays")
+    raw = read_table(spark, awkward_dir, "plays")
     assert dumps.apply_alias_update(spark, awkward_dir, str(tmp_path)).count() > 0
-    rebuilt = rows_of(canonicalize(read_table(spark, awkward_dir, "plays"), resolve(aliases.read())))
+    rebuilt = rows_of(canonicalize(raw, resolve(aliases.read())))
     assert rows_of(canonical.read().select(*PLAY)) == rebuilt
     assert dumps.apply_alias_update(spark, awkward_dir, str(tmp_path)).count() == 0
     assert rows_of(canonical.read().select(*PLAY)) == rebuilt

@@ -16,7 +16,7 @@ from earshot.operators.model import FactorModel
 from earshot.operators.recommendations import recommend_for_user
 from earshot.operators.segments import listener_segments
 from earshot.plans.limits import TILE_VECTORS
-from earshot.queries import inputs, stored_model
+from earshot.queries import stored_model
 from tests import brute_force
 from tests.comparing import rows_of
 
@@ -50,7 +50,8 @@ def model_of(spark, users: dict, artists: dict) -> FactorModel:
 def test_a_tile_finds_exactly_the_best_artists(seed, n_artists, rank, shift):
     rng = np.random.default_rng(seed)
     ids = rng.permutation(n_artists) - 5
-    vectors, queries = tricky_vectors(rng, n_artists, rank, shift), tricky_vectors(rng, 12, rank, -shift)
+    vectors = tricky_vectors(rng, n_artists, rank, shift)
+    queries = tricky_vectors(rng, 12, rank, -shift)
     lengths = rng.choice([1, 5, 300, 10**6], len(queries))
     banned = [ids[rng.random(n_artists) < share] for share in rng.choice([0, 0.5, 1], len(queries))]
     asked = {"key": np.arange(len(queries)), "features": to_lists(queries), "_length": lengths}

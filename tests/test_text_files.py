@@ -71,8 +71,8 @@ def dirty_dump(tmp_path) -> str:
 
 @each_file
 def test_each_rejected_line_has_its_reason(spark, dirty_dump, file):
-    judged = file.classify(file.read(spark, dirty_dump)).where("reason IS NOT NULL")
-    assert {r.line: (r.reason, r.is_fatal) for r in judged.collect()} == REJECTED[file.source]
+    checked = file.classify(file.read(spark, dirty_dump)).where("reason IS NOT NULL")
+    assert {r.line: (r.reason, r.is_fatal) for r in checked.collect()} == REJECTED[file.source]
 
 
 def test_a_lenient_load_accounts_for_every_line_and_can_be_repeated(spark, dirty_dump, tmp_path):
@@ -95,13 +95,13 @@ def test_a_lenient_load_accounts_for_every_line_and_can_be_repeated(spark, dirty
 @pytest.mark.parametrize("file", [PLAYS, ALIASES], ids=lambda f: f.source)
 def test_a_strict_load_fails_even_if_rows_are_only_counted_or_filtered(spark, dirty_dump, file):
     rows = Dump(spark, dirty_dump).load(file)
-    for used in (rows, rows.where(F.col(next(iter(file.integers))) == 1)):
+    for used in (rows, rows.where(F.col(file.id_field) == 1)):
         with pytest.raises(Exception, match=f"malformed line in {file.file_name}"):
             used.count()
 
 
 def test_dropped_lines_never_fail_a_strict_load(spark, tmp_path):
-    folder = write_dump(tmp_path / "dump", ["1 2 3"], list(REJECTED["artists"]), ["", "\t2", "1\t2"])
+    folder = write_dump(tmp_path / "dump", ["1 2 3"], REJECTED["artists"], ["", "\t2", "1\t2"])
     report = load_dataset(spark, folder, str(tmp_path)).select("source", "n_loaded", "n_dropped")
     assert rows_of(report) == [("aliases", 1, 2), ("artists", 0, 6), ("plays", 1, 0)]
 
@@ -137,7 +137,8 @@ def test_a_callers_rule_may_give_any_number_of_records(spark, tmp_path):
     lines = read_lines(spark, str(tmp_path / "tags.txt"))
 
     def tags(line):
-        return F.transform(F.array_remove(F.split(line, ","), ""), lambda t: F.struct(t.alias("tag")))
+        words = F.array_remove(F.split(line, ","), "")
+        return F.transform(words, lambda word: F.struct(word.alias("tag")))
 
     assert rows_of(flat_records(lines, tags)) == [("jazz",), ("pop",), ("rock",)]
     with pytest.raises(Exception, match="no tags"):

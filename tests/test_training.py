@@ -254,5 +254,6 @@ def test_churn_compares_the_stored_and_the_refreshed_lists(spark, awkward_dir, t
     for user in sorted(old | new):
         before, after = old.get(user, []), new.get(user, [])
         kept = len(set(before) & set(after))
-        expected.append((user, kept, len(after) - kept, len(before) - kept, before[:1] == after[:1]))
+        same_first = before[:1] == after[:1]
+        expected.append((user, kept, len(after) - kept, len(before) - kept, same_first))
     assert found == expected
