@@ -15,6 +15,8 @@ SETTINGS = {
     # fixed cost to every step, and the iterative jobs take hundreds of steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Iterations, grid points and batches repeat the same plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Each fit leaves a checkpoint, which Spark removes once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids that a stream has seen outgrow the heap; RocksDB keeps them on disk.
