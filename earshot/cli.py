@@ -26,26 +26,28 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def top_artists(spark: SparkSession, args: Arguments) -> DataFrame:
     """Name a dump's most played artists."""
-    return workflows.top_artists_named(spark, args.dump, args.count, **_leniency(args))
+    top = workflows.top_artists_named(spark, args.dump, args.count, **_leniency(args))
+    return top.orderBy("position")
 
 
 def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on a dump and name one user's best artists."""
     return workflows.recommend_named(
         spark, args.dump, args.user, args.count, _settings(args), **_leniency(args)
-    )
+    ).orderBy("position")
 
 
 def inspect_user(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on a dump and show one user's history beside the best scores."""
     return workflows.inspect_user(
         spark, args.dump, args.user, args.count, _settings(args), **_leniency(args)
-    )
+    ).orderBy("section", "position", "artist_id")
 
 
 def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare the popularity baseline with eight models on a held-out tenth of a dump."""
-    return workflows.evaluate_models(spark, args.dump, args.seed, **_leniency(args))
+    results = workflows.evaluate_models(spark, args.dump, args.seed, **_leniency(args))
+    return results.orderBy("position")
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -75,6 +77,9 @@ def show(spark: SparkSession, args: Arguments) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     common, dump, user, count, data = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--output", help="write the result to this new folder, as Parquet")
+    common.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="override a Spark setting"
+    )
     dump.add_argument("dump", help="folder with the three text files")
     dump.add_argument("--quarantine", help="set malformed lines aside here instead of failing")
     user.add_argument("--user", type=int, required=True)
@@ -119,7 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)
     if args.output:
         result.write.parquet(args.output)
     else:

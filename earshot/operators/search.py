@@ -49,6 +49,7 @@ class ArtistIndex:
         self._rank = rank
         self._tile_size = TILE_VECTORS.of(artists.sparkSession)
         self._cones: Cones | None = None
+        self._last_low_id: int | None = None
         artists = artists.select(F.col("artist_id").cast("long"), "features")
         n_artists = artists.count()
         if n_artists <= self._tile_size:
@@ -84,6 +85,7 @@ class ArtistIndex:
         return found.select(*keys, "position", "artist_id", "score")
 
     def _cluster(self, artists: DataFrame, n_artists: int) -> None:
+        """Assign every artist to a cell, around centres found in a sample of bounded size."""
         n_cells = min(_MAX_CELLS, 2 * n_artists // self._tile_size)
         sample_size = n_cells * SAMPLE_PER_CELL
         sample = artists.where(bucket_of(n_artists, "artist_id") < sample_size)
@@ -115,6 +117,7 @@ class ArtistIndex:
         floors = first.where(F.col("position") == F.col("_length")).select(
             *search.keys, (F.col("score") - margin).alias("_floor"), "artist_id"
         )
+        # A zero vector ties everywhere, but no other cell has an id below the head's low ids.
         is_settled = (norm("features", self._rank) == 0) & (F.col("artist_id") <= self._last_low_id)
         unsettled = (
             at_home.drop("_floor")

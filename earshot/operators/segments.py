@@ -32,7 +32,7 @@ def listener_segments(
         members = _fill_empty_segments(members, n_segments, rank)
         means = materialize(_means(members, rank))
         best = model.index().search(means, 1).selectExpr("segment", "artist_id AS top_artist_id")
-        placed = _with_distance(members, means.join(best, "segment"), rank)
+        placed = _with_distance(members, means.join(best, "segment", "left"), rank)
         return keep(placed.select("user_id", "segment", "distance", "top_artist_id"))
 
 

@@ -62,10 +62,10 @@ def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
     the wildcard are hashed with their distance from the start and the others with their distance
     from the end, so running XORs give all patterns in time linear in the spelling's length.
     """
-    letters = spread(spellings, "digest").select(
+    letters = spread(spellings.withColumn("length", F.length("spelling")), "digest").select(
         "digest",
         "leader",
-        F.length("spelling").alias("length"),
+        "length",
         F.posexplode(F.regexp_extract_all("spelling", F.lit("(?s)."), 0)).alias("place", "letter"),
     )
     so_far = Window.partitionBy("digest").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -36,8 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """Materialize ``rows`` and return the table and each aggregate's value, taken while writing."""
     figures = Observation()
-    named = [aggregate.alias(f"figure_{i}") for i, aggregate in enumerate(aggregates)]
-    return materialize(rows.observe(figures, *named)), *figures.get.values()
+    names = [f"figure_{i}" for i in range(len(aggregates))]
+    table = materialize(rows.observe(figures, *[a.alias(n) for a, n in zip(aggregates, names)]))
+    values = figures.get
+    return table, *[values[name] for name in names]
 
 
 @contextmanager
