@@ -40,7 +40,9 @@ def _cluster(users: DataFrame, n_segments: int, n_starts: int, seed: int) -> Dat
     points = users.withColumn("features", array_to_vector("taste"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=n_segments, seed=seed + start, predictionCol="segment").fit(points)
+        # MLlib's block solver fails when there are fewer distinct points than segments.
+        estimator = KMeans(k=n_segments, seed=seed + start, predictionCol="segment", solver="row")
+        return estimator.fit(points)
 
     fits = map_concurrently(users.sparkSession, fit, range(n_starts))
     tightest = min(fits, key=lambda fitted: fitted.summary.trainingCost)

@@ -148,5 +148,13 @@ def test_few_distinct_tastes_get_one_segment_each(spark):
     assert rows_of(summary) == [(1, 0.0, 40), (2, 0.0, 1), (2, 0.0, 1)]
 
 
+@pytest.mark.parametrize("n_tastes", [1, 4, 11])
+def test_no_segment_is_empty_while_distinct_tastes_remain(spark, n_tastes):
+    tastes = np.random.default_rng(0).normal(size=(n_tastes, 10))
+    users = {user: tastes[min(user, n_tastes - 1)] for user in range(300)}
+    segments = listener_segments(model_of(spark, users, {1: tastes[0]}), n_starts=1)
+    assert segments.select("segment").distinct().count() == min(n_tastes, 10)
+
+
 def test_no_users_give_no_segments(spark, empty_dir):
     assert rows_of(stored_model.listener_segments(spark, empty_dir)) == []
