@@ -19,7 +19,8 @@ def lookup(
     oversized partitions, but only when both sides are shuffled for this very join and no later
     step relies on that shuffle; a neighbouring ``groupBy`` on the key silently prevents it.
     Comparing a one-to-one image of the first key, which no other step partitions by, guarantees
-    both conditions. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    both conditions. Where neither side can have a hot key, a plain join is better, as it may reuse
+    a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     first, *others = keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}

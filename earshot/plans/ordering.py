@@ -17,8 +17,8 @@ _REPEAT_CHUNK = 10_000
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Keep each group's first ``count`` rows and add their ``position``, from 1.
 
-    Spark applies the limit inside every input partition before the shuffle, so a hot group sends
-    only ``count`` rows per partition.
+    Spark applies a limit of up to 1,000 inside every input partition before the shuffle, so a hot
+    group sends only ``count`` rows per partition.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

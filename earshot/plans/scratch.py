@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from earshot.sources.files import Folder
+from earshot.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +25,7 @@ _open_scope: ContextVar[str | None] = ContextVar("working_data_folder", default=
 
 def new_folder(spark: SparkSession) -> str:
     """Name a new shared folder that lasts until the open scope, or the application, ends."""
-    return f"{_open_scope.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,13 +48,25 @@ def working_data(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 
     The block receives ``keep``, which materializes a result so that it outlives the block.
     """
-    folder = new_folder(spark)
-    token = _open_scope.set(folder)
+    outside = _current_folder(spark)
+    inside = OwnFolder(spark, outside)
+    token = _open_scope.set(inside.path)
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}-kept-{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(rows, f"{outside}/{uuid.uuid4().hex}")
     finally:
         _open_scope.reset(token)
-        Folder(spark, folder).remove()
+        inside.remove()
+
+
+def fallback_folder(master: str) -> str:
+    """Where working data goes if the session names no folder. Only one machine may do without."""
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _open_scope.get() or _run_folder(spark)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -69,16 +81,10 @@ def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         if key not in _run_folders:
             parent = configured or context.getCheckpointDir() or fallback_folder(context.master)
-            folder = f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}"
-            Folder(spark, folder).create_until_exit()
+            folder = OwnFolder(spark, parent)
+            folder.remove_at_exit()
             if context.getCheckpointDir() is None:
                 # MLlib cuts the lineage of its iterations only if the context has a folder.
-                context.setCheckpointDir(folder)
-            _run_folders[key] = folder
+                context.setCheckpointDir(folder.path)
+            _run_folders[key] = folder.path
         return _run_folders[key]
-
-
-def fallback_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{tempfile.gettempdir()}"

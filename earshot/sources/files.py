@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark uses for a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,10 +22,16 @@ class Folder:
     def has(self, relative_path: str) -> bool:
         return self._system.exists(self._path.suffix(f"/{relative_path}"))
 
-    def create_until_exit(self) -> None:
-        """Make the folder and have it removed when the application ends."""
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder inside ``parent``: the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

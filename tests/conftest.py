@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from earshot.plans import limits
 from earshot.session import build_session
 from tests import made_up
+from tests.settings import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -50,33 +51,10 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_huge(configure) -> None:
-    """Make small tables take the plans of huge ones, in a time zone with summer time."""
-    configure(
-        {
-            limits.BROADCAST_ROWS.setting: 1,
-            limits.TRAINING_BLOCK_ROWS.setting: 200,
-            limits.TILE_VECTORS.setting: 16,
-            limits.OVERLAP_BLOCK_WORK.setting: 600,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    configure(AS_IF_HUGE)
