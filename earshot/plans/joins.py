@@ -1,6 +1,6 @@
 """Joins whose left side may have a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,26 @@ def lookup(
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Materialize a narrow ``table`` and mark it for broadcast if its counted rows are few."""
-    table, n_rows = measure(table, F.count("*"))
+    return _hinted(*measure(table, F.count("*")))
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose values in the columns of ``keys`` occur there.
+
+    Each column's range is pushed into the scan, so data that arrived in key order is mostly
+    skipped, and few keys are broadcast, so the rest is filtered without a shuffle.
+    """
+    names = keys.columns
+    # The ends travel as text, since Python's dates cover fewer years than Spark's.
+    ranges = [end(name).cast("string") for name in names for end in (F.min, F.max)]
+    keys, n_keys, *ends = measure(keys.distinct(), F.count("*"), *ranges)
+    in_range = F.lit(True)
+    for field, *pair in zip(keys.schema, ends[::2], ends[1::2]):
+        in_range &= F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in pair])
+    return lambda rows: lookup(rows.where(in_range), _hinted(keys, n_keys), names, "left_semi")
+
+
+def _hinted(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
 
 

@@ -19,7 +19,7 @@ class Limit:
         return value
 
 
-# Most rows of a two-id map that are broadcast rather than shuffled.
+# Most rows of a table of ids, such as the alias map, that are broadcast rather than shuffled.
 BROADCAST_ROWS = Limit("spark.earshot.broadcastRows", 2_000_000)
 
 # Play rows in one training block. A user or artist with more is split over several blocks.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.plans.joins import lookup
+from earshot.plans.joins import key_filter, lookup
 from earshot.sources.files import Folder
 
 # A table with this many writes since its last full copy is written in full by the next upsert.
@@ -45,12 +45,21 @@ class PublishedTable:
         writes = self._live_writes()
         return writes[0].version if writes else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was just before the version ``before``."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was just before the version ``before``.
+
+        With ``keys``, a table of some or all key columns, only the matching rows are read. They are
+        picked before upserts are applied, which spares shuffling the rest of the table.
+        """
         writes = self._live_writes(before)
         if not writes:
             raise FileNotFoundError(f"no table has been published in {self.path}")
-        return self._combine(writes)
+        pick = (lambda rows: rows) if keys is None else key_filter(keys)
+        base = pick(self.spark.read.parquet(*[w.path for w in writes if w.kind != "upsert"]))
+        upserts = [w.path for w in writes if w.kind == "upsert"]
+        if not upserts:
+            return base
+        return _apply(base, pick(self.spark.read.parquet(*upserts)), overlapping=len(upserts) > 1)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -93,7 +102,7 @@ class PublishedTable:
         if len(writes) < MAX_OPEN_WRITES:
             self._write(change, "upsert", version)
         else:
-            self.replace(_apply(self._combine(writes), change, overlapping=False), version)
+            self.replace(_apply(self.read(), change, overlapping=False), version)
 
     def superseded(self) -> list[str]:
         """Subfolders that only older reads still use, for a retention job to clear away."""
@@ -125,13 +134,6 @@ class PublishedTable:
                     break
         return live
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        base = self.spark.read.parquet(*[w.path for w in writes if w.kind != "upsert"])
-        changes = [w.path for w in writes if w.kind == "upsert"]
-        if not changes:
-            return base
-        return _apply(base, self.spark.read.parquet(*changes), overlapping=len(changes) > 1)
-
 
 def _apply(base: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
     """``base`` with each changed key replaced by the rows of its newest change."""

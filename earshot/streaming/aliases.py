@@ -28,14 +28,14 @@ class AliasPopularity(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         remapped = materialize(self._remap(batch, version))
-        before = self.alias_map.read(before=version).join(remapped, "bad_id", "left_semi")
+        before = self.alias_map.read(before=version, keys=remapped.select("bad_id"))
         self.alias_map.upsert(remapped, ["bad_id"], version)
 
         moves = changed_targets(before, remapped).join(self._tags.read(), "artist_id")
         transfers = moves.selectExpr(
             "stack(2, old_id, -total_plays, -n_tags, new_id, total_plays, n_tags)"
         ).toDF("artist_id", "total_plays", "n_tags")
-        totals = materialize(add_up(self.totals.read(before=version), transfers, ["artist_id"]))
+        totals = materialize(add_up(self.totals, transfers, ["artist_id"], version))
         self.totals.upsert(
             totals.where("n_tags > 0"), ["artist_id"], version, deleted=totals.where("n_tags = 0")
         )
@@ -45,9 +45,7 @@ class AliasPopularity(StreamingJob):
 
     def _remap(self, batch: DataFrame, version: int) -> DataFrame:
         """The new mapping of the batch's ids and of the ids that point at them."""
-        rivals = self._targets.read(before=version).join(
-            batch.select("bad_id").distinct(), "bad_id", "left_semi"
-        )
+        rivals = self._targets.read(before=version, keys=batch.select("bad_id"))
         stated = materialize(direct_targets(rivals.unionByName(batch.select(*rivals.columns))))
         self._targets.upsert(stated, ["bad_id"], version)
         targets = self._targets.read()

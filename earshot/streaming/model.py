@@ -8,7 +8,6 @@ from earshot.functions.vectors import dot, norm
 from earshot.operators.aliases import canonicalize, map_artists
 from earshot.operators.least_squares import SideSolver, confidence_cells
 from earshot.operators.model import ARTIST, USER, FactorModel, Settings
-from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize
 from earshot.schema import PAIR
 from earshot.streaming.job import StreamingJob
@@ -43,7 +42,7 @@ class ModelMonitor(StreamingJob):
             score.alias("score_sum"),
         )
         key = ["received_date"]
-        self.daily.upsert(add_up(self.daily.read(before=version), increments, key), key, version)
+        self.daily.upsert(add_up(self.daily, increments, key, version), key, version)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("score_sum", "n_scored")
@@ -78,7 +77,7 @@ class OnlineTraining(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         increments = confidence_cells(canonicalize(batch, self._alias_map))
-        changed = materialize(add_up(self._cells.read(before=version), increments, PAIR))
+        changed = materialize(add_up(self._cells, increments, PAIR, version))
         self._cells.upsert(changed, PAIR, version)
         self._refresh(USER, changed, self._vectors[ARTIST].read(before=version), version)
         self._refresh(ARTIST, changed, self._vectors[USER].read(), version)
@@ -97,8 +96,8 @@ class OnlineTraining(StreamingJob):
 
     def _refresh(self, side: str, changed: DataFrame, others: DataFrame, version: int) -> None:
         key = f"{side}_id"
-        cells = lookup(self._cells.read(), changed.select(key).distinct(), key, "left_semi")
-        solved = SideSolver(materialize(cells), side, self._settings).solve(others)
+        cells = materialize(self._cells.read(keys=changed.select(key)))
+        solved = SideSolver(cells, side, self._settings).solve(others)
         informed = solved.where(norm("features", self._settings.rank) > 0)
         self._vectors[side].upsert(_stamped(informed, side, version), [key], version)
 

@@ -9,7 +9,6 @@ from earshot.functions.clock import day_of
 from earshot.operators.aliases import canonicalize, map_artists
 from earshot.operators.catalog import by_popularity
 from earshot.operators.listening import pair_totals
-from earshot.plans.joins import lookup
 from earshot.plans.ordering import top_per_group
 from earshot.schema import PAIR
 from earshot.sources.dump import PLAYS
@@ -50,8 +49,7 @@ class PlayCounts(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         increments = canonicalize(batch, self._alias_map).withColumn("n_events", F.lit(1))
-        changed = add_up(self.counts.read(before=version), increments, PAIR)
-        self.counts.upsert(changed, PAIR, version)
+        self.counts.upsert(add_up(self.counts, increments, PAIR, version), PAIR, version)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -88,10 +86,10 @@ class DailyChart(StreamingJob):
             "artist_id", day_of("played_at").alias("play_date"), "play_count"
         )
         increments = map_artists(on_time.toDF(*key, "total_plays"), self._alias_map)
-        self.totals.upsert(add_up(self.totals.read(before=version), increments, key), key, version)
+        changed = add_up(self.totals, increments.drop("tagged_id"), key, version)
+        self.totals.upsert(changed, key, version)
 
-        days = on_time.select("play_date").distinct()
-        totals = lookup(self.totals.read(), days, "play_date", "left_semi")
+        totals = self.totals.read(keys=on_time.select("play_date"))
         leaders = top_per_group(totals, ["play_date"], by_popularity(), self._count)
         self.chart.upsert(leaders, ["play_date"], version)
 

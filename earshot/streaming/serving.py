@@ -77,7 +77,7 @@ class RecommendationHits(StreamingJob):
         self._offers, self._spans, self.hits = map(self.table, ("offers", "spans", "hits"))
         self._offers.create(
             "request_id BIGINT, user_id BIGINT, requested_at TIMESTAMP_NTZ, "
-            "position INT, artist_id BIGINT"
+            "position INT, artist_id BIGINT, hour BIGINT"
         )
         self._spans.create(
             "user_id BIGINT, artist_id BIGINT, hour BIGINT, "
@@ -89,33 +89,37 @@ class RecommendationHits(StreamingJob):
         lists = self._index.search(of_users(self._model.users, batch), DEFAULT_LENGTH)
         lists = materialize(lists.drop("score"))
         requests = batch.select("request_id", "user_id", "requested_at").dropna().distinct()
-        earlier_offers = self._offers.read(before=version)
-        requests = requests.join(earlier_offers, "request_id", "left_anti")
-        self._offers.append(lookup(requests, lists, "user_id"), version)
-        changed = self._widen_spans(batch.select(*PAIR, "played_at").dropna(), lists, version)
+        self._record_offers(requests, lists, version)
+        touched = self._widen_spans(batch.select(*PAIR, "played_at").dropna(), lists, version)
 
-        revised = lookup(_per_hour(earlier_offers), changed, _SPAN_KEY, "left_semi")
-        due = revised.select("request_id").union(batch.select("request_id").dropna()).distinct()
-        offers = self._offers.read().join(due, "request_id", "left_semi")
-        self.hits.upsert(_count_hits(offers, self._spans.read()), ["request_id"], version)
+        revised = self._offers.read(before=version, keys=touched)
+        due = revised.select("request_id").union(requests.select("request_id"))
+        offers = self._offers.read(keys=due)
+        spans = self._spans.read(keys=offers.select(*_SPAN_KEY))
+        self.hits.upsert(_count_hits(offers, spans), ["request_id"], version)
 
     def result(self) -> DataFrame:
         return self.hits.read()
 
+    def _record_offers(self, requests: DataFrame, lists: DataFrame, version: int) -> None:
+        """File each new request's artists under both clock hours that its window touches."""
+        known = self._offers.read(before=version, keys=requests.select("request_id"))
+        offers = lookup(requests.join(known, "request_id", "left_anti"), lists, "user_id")
+        hour = hour_number("requested_at")
+        self._offers.append(offers.withColumn("hour", F.explode(F.array(hour, hour + 1))), version)
+
     def _widen_spans(self, events: DataFrame, lists: DataFrame, version: int) -> DataFrame:
+        """Merge the plays of listed artists into the spans, and return the keys that they touch."""
         listed = lookup(map_artists(events, self._alias_map), lists, PAIR, "left_semi")
         moments = listed.select(*PAIR, hour_number("played_at"), "played_at", "played_at")
         ends = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-        fresh = moments.toDF(*_SPAN_KEY, "first_at", "last_at").groupBy(*_SPAN_KEY).agg(*ends)
-        known = self._spans.read(before=version).join(fresh, _SPAN_KEY, "left_semi")
-        changed = materialize(known.unionByName(fresh).groupBy(*_SPAN_KEY).agg(*ends))
-        self._spans.upsert(changed, _SPAN_KEY, version)
-        return changed
-
-
-def _per_hour(offers: DataFrame) -> DataFrame:
-    hour = hour_number("requested_at")
-    return offers.withColumn("hour", F.explode(F.array(hour, hour + 1)))
+        fresh = materialize(
+            moments.toDF(*_SPAN_KEY, "first_at", "last_at").groupBy(*_SPAN_KEY).agg(*ends)
+        )
+        touched = fresh.select(*_SPAN_KEY)
+        both = self._spans.read(before=version, keys=touched).unionByName(fresh)
+        self._spans.upsert(both.groupBy(*_SPAN_KEY).agg(*ends), _SPAN_KEY, version)
+        return touched
 
 
 def _count_hits(offers: DataFrame, spans: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def _count_hits(offers: DataFrame, spans: DataFrame) -> DataFrame:
     is_hit = (F.col("last_at") >= start) & (F.col("first_at") < start + timedelta(hours=1))
     position = F.when(is_hit, F.col("position"))
     return (
-        lookup(_per_hour(offers), spans, _SPAN_KEY, "left")
+        lookup(offers, spans, _SPAN_KEY, "left")
         .groupBy("request_id", "user_id")
         .agg(
             F.count_distinct(position).cast("int").alias("n_hits"),

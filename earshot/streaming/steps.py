@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.plans.scratch import materialize
+from earshot.sources.published import PublishedTable
 
 
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -24,13 +25,11 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
 
 
-def add_up(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new rows of the keys that ``increments`` touches; all other columns are summed.
-
-    ``stored`` has one row per key. The increments are reduced and measured first, so a small batch
-    filters the stored rows as they are scanned instead of shuffling them.
-    """
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
+def add_up(
+    table: PublishedTable, increments: DataFrame, key: Sequence[str], version: int
+) -> DataFrame:
+    """The rows that the keys of ``increments`` get in ``version``: their other columns summed."""
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
     increments = materialize(increments.groupBy(*key).agg(*sums))
-    touched = stored.join(increments, list(key), "left_semi")
-    return touched.unionByName(increments).groupBy(*key).agg(*sums)
+    stored = table.read(before=version, keys=increments.select(*key))
+    return stored.unionByName(increments).groupBy(*key).agg(*sums)

@@ -1,5 +1,6 @@
 """Atomic writes, and the jobs that keep published tables up to date."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,21 @@ def test_upserts_replace_and_delete_whole_keys_also_across_compaction(table, fra
     assert len(table.superseded()) == 3
 
 
+def test_reading_some_keys_filters_every_scan_by_their_range(spark, table, capsys):
+    def days(first: int, last: int, value: str):
+        day = F.date_add(F.lit(date(2023, 12, 31)), F.col("id").cast("int"))
+        return spark.range(first, last + 1).select(day.alias("day"), F.lit(value).alias("v"))
+
+    table.create(days(1, 31, "old"))
+    table.upsert(days(5, 10, "new"), ["day"])
+    some = table.read(keys=days(10, 11, "").select("day"))
+    assert rows_of(some) == [(date(2024, 1, 10), "new"), (date(2024, 1, 11), "old")]
+    some.explain("formatted")
+    scans = capsys.readouterr().out.split("Location:")[1:]
+    filters = [scan.split("ReadSchema")[0] for scan in scans if table.path in scan.splitlines()[0]]
+    assert filters and all("GreaterThanOrEqual(day,2024-01-10)" in text for text in filters)
+
+
 def test_a_version_is_written_only_once(table, frame):
     table.create("k INT, v STRING")
     for value in ("first", "replayed"):
