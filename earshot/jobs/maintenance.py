@@ -62,7 +62,8 @@ def upsert_play_counts(
 ) -> DataFrame:
     """Merge a dump of running totals into a table with one row per user and artist.
 
-    The dump's sum replaces the stored one. Returns every pair with its ``outcome``.
+    The dump's sum replaces the stored one. Returns every pair with its ``outcome``: ``inserted``,
+    ``updated``, ``same`` or ``kept``.
     """
     quarantine.replace(PLAYS.malformed(lines))
     merged = _merge(counts, pair_totals(PLAYS.load(lines)), list(PAIR), "play_count")
@@ -79,8 +80,7 @@ def upsert_artist_names(lines: DataFrame, names: PublishedTable) -> DataFrame:
 
 
 def _merge(table: PublishedTable, incoming: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Upsert ``incoming``, whose values aren't null, and label each key of either side as
-    ``inserted``, ``updated``, ``same`` or ``kept``."""
+    """Upsert ``incoming``, whose values aren't null, and give every key its ``outcome``."""
     old = f"old_{value}"
     stored = table.read().select(*key, F.col(value).alias(old), F.lit(True).alias("was_stored"))
     incoming = materialize(incoming)

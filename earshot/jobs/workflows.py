@@ -68,8 +68,10 @@ def inspect_user(
     strict: bool = True,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """A sanity check of one fit, in three sections: the user's named ``history``, the best
-    ``scores``, and the ``names`` of those best artists."""
+    """Train on the whole dump and show what one user has played beside what the model suggests.
+
+    The sections are the user's named ``history``, the best ``scores`` and those artists' ``names``.
+    """
     dump = Dump(spark, folder, strict, quarantine)
     with working_data(spark) as keep:
         plays, artists = materialize(dump.canonical_plays()), dump.load(ARTISTS)

@@ -28,6 +28,10 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
 
 
+def count_users(rows: DataFrame) -> int:
+    return rows.select("user_id").distinct().count()
+
+
 def named_histories(plays: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
     """For each of ``users``, the rows of ``artists`` that the user has played."""
     return attach_names(of_users(pairs_of(plays), users).distinct(), artists)

@@ -105,11 +105,15 @@ class PublishedTable:
             self.replace(_apply(self.read(), change, overlapping=False), version)
 
     def superseded(self) -> list[str]:
-        """Subfolders that only older reads still use, for a retention job to clear away."""
-        writes = self._live_writes()
-        live = {write.path for write in writes}
-        newest = writes[0].version if writes else -1
-        return [w.path for w in self._all_writes() if w.version <= newest and w.path not in live]
+        """Subfolders that only older reads still use, for a retention job to clear away.
+
+        The version before the newest is spared, because a replayed batch starts from it.
+        """
+        newest = self.version()
+        if newest is None:
+            return []
+        needed = {*self._live_writes(), *self._live_writes(before=newest)}
+        return [w.path for w in self._all_writes() if w.version <= newest and w not in needed]
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         current = self.version()

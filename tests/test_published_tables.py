@@ -40,7 +40,8 @@ def test_a_stop_during_a_write_leaves_the_old_table(spark, table, frame):
     earlier_read = table.read()
     table.replace(frame((2, "new")))
     assert (rows_of(earlier_read), rows_of(table.read())) == ([(1, "old")], [(2, "new")])
-    assert len(table.superseded()) == len(list(Path(table.path).iterdir())) - 1
+    (abandoned,) = table.superseded()
+    assert not Path(abandoned, "_SUCCESS").exists()
 
 
 def test_upserts_replace_and_delete_whole_keys_also_across_compaction(table, frame, monkeypatch):

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from earshot.jobs import training, tuning
+from earshot.jobs import evaluation, training, tuning
 from earshot.operators import als
 from earshot.operators.model import FactorModel, Settings
 from earshot.operators.sampling import sides, split_by_pair
@@ -178,7 +178,7 @@ def test_every_user_gets_five_named_artists(spark, awkward_dir):
 def test_holdout_lists_skip_trained_pairs_and_find_the_held_out_ones(taste_groups):
     split = split_by_pair(taste_groups)
     train, validation = ({row[:2] for row in rows_of(side)} for side in sides(split))
-    found = tuning.holdout_lists(split, QUICK).collect()
+    found = evaluation.holdout_lists(split, QUICK).collect()
     assert len(found) == 5 * len({user for user, _ in validation})
     for row in found:
         pair = (row.user_id, row.artist_id)
@@ -187,7 +187,7 @@ def test_holdout_lists_skip_trained_pairs_and_find_the_held_out_ones(taste_group
 
 
 def test_the_model_beats_popularity_in_every_fold(taste_groups):
-    folds = tuning.cross_validate(taste_groups, QUICK).collect()
+    folds = evaluation.cross_validate(taste_groups, QUICK).collect()
     n_rows = taste_groups.count()
     assert [fold.fold for fold in folds] == list(range(5))
     assert sum(fold.n_validation for fold in folds) == n_rows
@@ -229,7 +229,7 @@ def test_equal_results_are_ranked_by_their_settings_descending(spark):
 
 
 def test_personal_recommenders_beat_popularity_at_the_top_of_the_list(taste_groups):
-    metrics = tuning.compare_recommenders(split_by_pair(taste_groups), QUICK, cutoffs=[10])
+    metrics = evaluation.compare_recommenders(split_by_pair(taste_groups), QUICK, cutoffs=[10])
     recall = dict(metrics.select("recommender", "mean_recall").collect())
     assert metrics.select("n_users").distinct().count() == 1
     assert min(recall["als"], recall["co_listening"]) > 0.6 > 0.3 > recall["popularity"]
@@ -238,7 +238,7 @@ def test_personal_recommenders_beat_popularity_at_the_top_of_the_list(taste_grou
 def test_only_artists_new_to_their_user_count_as_discoveries(taste_groups):
     earlier, later = sides(split_by_pair(taste_groups))
     events = taste_groups.selectExpr("*", "TIMESTAMP_NTZ'2024-03-06 12:00:00' AS played_at")
-    (week,) = tuning.discovery_auc(earlier, events, QUICK).collect()
+    (week,) = evaluation.discovery_auc(earlier, events, QUICK).collect()
     assert (str(week.week_start), week.n_positives) == ("2024-03-04", later.count())
     assert week.auc > 0.8
 
