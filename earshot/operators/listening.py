@@ -43,6 +43,12 @@ def pair_totals(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*PAIR).agg(F.sum("play_count").alias("play_count"))
 
 
+def pair_peaks(plays: DataFrame) -> DataFrame:
+    """One row per pair, with its highest ``play_count``: enough to know who heard what."""
+    require(plays, *PLAY)
+    return plays.groupBy(*PAIR).agg(F.max("play_count").alias("play_count"))
+
+
 def play_matrix(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
     """One cell per user and canonical artist: summed plays, rows, and tagged ids behind it."""
     return (

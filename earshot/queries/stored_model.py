@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.jobs.training import publish_unheard
 from earshot.operators import least_squares, monitoring, recommendations, segments
 from earshot.operators.aliases import canonicalize, map_artists
-from earshot.operators.listening import of_users, pairs_of
+from earshot.operators.listening import of_users, pair_peaks, pairs_of
 from earshot.operators.model import ARTIST, USER, Settings, entries_of
 from earshot.plans.scratch import materialize
 from earshot.queries import inputs
@@ -105,7 +105,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requesting user's unheard artists, the most similar one in that user's history."""
     requests = read_table(spark, data_dir, "rec_requests")
     model = inputs.stored_model(spark, data_dir).for_users(requests)
-    plays = materialize(of_users(inputs.canonical(spark, data_dir), requests))
+    plays = materialize(pair_peaks(of_users(inputs.canonical(spark, data_dir), requests)))
     return recommendations.explain(recommendations.recommend_all(model, heard=plays), model, plays)
 
 

@@ -9,8 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is measured in compressed bytes, and a hot key's rows compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording each column's Python call site and isolating each session's class loader add a
     # fixed cost to every step, and the iterative jobs take hundreds of steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
