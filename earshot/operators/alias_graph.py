@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.aliases import direct_targets, map_artists, resolve
+from earshot.plans.components import contract_to_stars
 from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize, measure, working_data
 
@@ -70,7 +71,7 @@ def connected_groups(statements: DataFrame) -> DataFrame:
     ``n_canonical`` is the number of ids that the alias map leaves of a group; 1 is a full merge.
     """
     with working_data(statements.sparkSession) as keep:
-        stars = _stars(statements)
+        stars = contract_to_stars(statements, "bad_id", "good_id")
         members = stars.select(F.col("high").alias("artist_id"), F.col("low").alias("group_id"))
         members = members.union(stars.select("low", "low").distinct())
         sizes = (
@@ -81,36 +82,3 @@ def connected_groups(statements: DataFrame) -> DataFrame:
             )
         )
         return keep(lookup(members, sizes, "group_id"))
-
-
-def _stars(statements: DataFrame) -> DataFrame:
-    """Rewire the links until each id (``high``) points at its group's smallest (``low``).
-
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (SoCC 2014), with each neighbourhood reduced to its minimum before the
-    shuffle. Every change lowers the sum of link ends, so an unchanged sum marks the end.
-    """
-    links = statements.where(F.col("bad_id") != F.col("good_id")).select(
-        F.greatest("bad_id", "good_id").alias("high"), F.least("bad_id", "good_id").alias("low")
-    )
-    ends = F.expr(f"sum(cast(high AS DECIMAL(20)) + low + {2**64}BD)")
-    links, weight = measure(links.distinct(), ends)
-    previous = None
-    while weight != previous:
-        previous = weight
-        links, weight = measure(_small_star(_large_star(links)), ends)
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
-    return lookup(links, lowest, "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    rewired = lookup(links, lowest, "high")
-    return rewired.select(moved_end.alias("high"), F.col("lowest").alias("low")).distinct()

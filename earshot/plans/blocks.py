@@ -22,7 +22,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+def by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> DataFrame:
     """Deal the blocks, numbered from 0 in the column ``block``, to the partitions in turn.
 
     Hashing would pile some blocks on one task, and adaptive execution would merge partitions that
@@ -30,4 +30,4 @@ def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
     """
     spark = rows.sparkSession
     width = min(n_blocks, max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))
-    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(width, "block")
+    return rows.withColumn(block, F.col(block).cast("int")).repartitionById(width, block)
