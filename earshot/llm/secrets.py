@@ -1,0 +1,193 @@
+"""Finding credentials in texts: broad patterns propose candidates, and a forest weeds them out.
+
+Hashes, ids, long identifiers and placeholders look much like keys. A random forest, trained on
+findings that people have labelled, tells them apart by the candidate's length, character
+transitions and dictionary coverage, the path of its file and the words around it. The trained
+forest is a SQL expression, so a scan runs in built-in functions alone and shuffles only candidates.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from earshot.llm.documents import let, row_key, whole_text
+
+# Words that are common in identifiers and placeholders, and rare in random strings.
+DICTIONARY = """
+    abstract access account admin application array auth base buffer build cache change class client
+    code config connection context controller create data default demo dummy element error event
+    example factory fake file format function handler here index insert item key list local login
+    manager message model name none null number object pass path placeholder private provider public
+    redacted replace request response sample secret server service session string system test token
+    type update user value version word your xxx
+""".split()
+
+# Words before a candidate that announce a credential, and those that announce something harmless.
+SECRET_WORDS = "apikey auth bearer credential key passwd password private pwd secret token".split()
+HARMLESS_WORDS = "checksum commit digest etag hash id md5 revision sha1 sha256 trace uuid".split()
+
+# Words near a candidate, or in a path, that mark it as made up; and those of paths with real keys.
+EXAMPLE_WORDS = "doc docs dummy example examples fake fixtures mock readme sample test tests".split()
+CONFIG_WORDS = "conf config credentials deploy env ini prod production properties settings".split()
+
+# A long token with letters and digits, or any value that is assigned to a name for a credential.
+_TOKEN = "[A-Za-z0-9+/_-]"
+_CANDIDATE = (
+    rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){_TOKEN}++=*+"
+    r"""|(?<=[:="' ])(?<=[:=] ?["']?)(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?)"""
+    r"""[^\s"',;]{6,}+"""
+)
+_CONTEXT_CHARACTERS = 40
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Each tree as SQL over the feature columns, giving the share of secrets in its leaf."""
+
+    trees: tuple[str, ...]
+
+    def probability(self) -> Column:
+        return F.expr(" + ".join(self.trees)) / len(self.trees)
+
+
+def candidates(docs: DataFrame, path: Column | str | None = None) -> DataFrame:
+    """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after``, ``path``.
+
+    Positions are in code points and the end is exclusive. A null or empty text has no candidates,
+    and a repeated row has its candidates listed once. Label these rows to train a forest.
+    """
+    text = whole_text()
+    path = F.lit(None) if path is None else F.col(path) if isinstance(path, str) else path
+    matched = docs.where(text.rlike("[0-9:=]")).select(
+        row_key().alias("row"),
+        path.cast("string").alias("path"),
+        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values"),
+        F.split(text, _CANDIDATE).alias("gaps"),
+    )
+
+    def describe(gaps: Column) -> Column:
+        return F.transform(
+            "values",
+            lambda value, number: F.struct(
+                number.alias("number"),
+                value.alias("value"),
+                (F.length(gaps[number]) + F.length(value)).alias("advance"),
+                F.right(gaps[number], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+                F.left(gaps[number + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+            ),
+        )
+
+    found = matched.select("row", "path", F.inline(let(F.col("gaps"), describe))).distinct()
+    end = F.sum("advance").over(Window.partitionBy("row", "path").orderBy("number"))
+    return found.select(
+        "row.doc_id",
+        (end - F.length("value")).alias("start"),
+        end.alias("end"),
+        "value",
+        "before",
+        "after",
+        "path",
+    )
+
+
+def fit(
+    findings: DataFrame,
+    n_trees: int = 20,
+    depth: int = 7,
+    max_findings: int = 20_000,
+    seed: int = 42,
+) -> Forest:
+    """Train on rows of ``value``, ``before``, ``after``, ``path`` and the label ``is_secret``.
+
+    Rows without a label or a value are ignored, and a null context or path is an empty one. At most
+    ``max_findings`` distinct rows are used, chosen by hash. Without any, every candidate is a secret.
+    """
+    columns = ["value", "before", "after", "path", F.col("is_secret").cast("double")]
+    labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
+    turn = F.xxhash64(F.lit(seed), *labelled.columns)
+    sample = labelled.orderBy(turn).limit(max_findings)
+    described = sample.withColumns(features := _features())
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
+    vectors = vectors.select("features", "is_secret").persist()
+    try:
+        if vectors.isEmpty():
+            return Forest(("1D",))
+        # On labels of 0 and 1, regression trees split as by Gini impurity and hold probabilities.
+        trainer = RandomForestRegressor(
+            labelCol="is_secret", numTrees=n_trees, maxDepth=depth, seed=seed
+        )
+        trees = trainer.fit(vectors).trees
+    finally:
+        vectors.unpersist()
+    listings = [iter(tree.toDebugString.splitlines()[1:]) for tree in trees]
+    return Forest(tuple(_tree_sql(listing, list(features)) for listing in listings))
+
+
+def classify(findings: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
+    """Add each candidate's ``probability`` of being a credential, and the verdict ``is_secret``."""
+    features = _features()
+    scored = findings.withColumns(features).withColumn("probability", forest.probability())
+    return scored.withColumn("is_secret", F.col("probability") >= threshold).drop(*features)
+
+
+def scan(docs: DataFrame, forest: Forest, path: Column | str | None = None) -> DataFrame:
+    """Every candidate with its verdict. The report has a ``preview`` but not the value itself."""
+    return classify(candidates(docs, path), forest).select(
+        "doc_id",
+        "start",
+        "end",
+        F.concat(F.left("value", F.lit(2)), F.lit("…")).alias("preview"),
+        "probability",
+        "is_secret",
+    )
+
+
+def _features() -> dict[str, Column]:
+    value = F.coalesce("value", F.lit(""))
+    length = F.greatest(F.length(value), F.lit(1))
+    codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
+    dictionary = "(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))
+
+    def share(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
+
+    def count_small_steps(codes: Column) -> Column:
+        return F.size(F.filter(codes, lambda code, i: F.abs(code - F.get(codes, i - 1)) <= 1))
+
+    def mentions(text: Column | str, words: list[str]) -> Column:
+        return F.concat_ws(" ", text).rlike(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?![a-z])")
+
+    nearest_words = F.regexp_extract("before", r"(?:[A-Za-z0-9]++[^A-Za-z0-9]*+){1,2}$", 0)
+    features = {
+        "length": length,
+        "class_transitions": F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[\\W_]+")) / length,
+        "small_steps": let(codes, count_small_steps) / length,
+        "distinct_characters": F.size(F.array_distinct(codes)),
+        "digits": share("[0-9]"),
+        "capitals": share("[A-Z]"),
+        "punctuation": share(r"[\W_]"),
+        "dictionary_coverage": share(dictionary),
+        "example_path": mentions("path", EXAMPLE_WORDS),
+        "config_path": mentions("path", CONFIG_WORDS),
+        "after_secret_word": mentions(nearest_words, SECRET_WORDS),
+        "after_harmless_word": mentions(nearest_words, HARMLESS_WORDS),
+        "near_example_word": mentions(F.array("before", "after"), EXAMPLE_WORDS),
+        "assigned": F.concat_ws("", "before").rlike("""[:=] ?["']?$"""),
+    }
+    return {f"_{name}": feature.cast("double") for name, feature in features.items()}
+
+
+def _tree_sql(listing: Iterator[str], names: list[str]) -> str:
+    """Turn the next node of a printed tree, with all below it, into nested conditions."""
+    line = next(listing).strip()
+    if line.startswith("Predict: "):
+        return f"{line.removeprefix('Predict: ')}D"
+    number, bound = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+    if_below = _tree_sql(listing, names)
+    next(listing)
+    return f"IF({names[int(number)]} <= {bound}D, {if_below}, {_tree_sql(listing, names)})"
