@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from earshot.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _run_folders_lock = threading.Lock()
@@ -58,6 +59,17 @@ def working_data(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
         inside.remove()
 
 
+@contextmanager
+def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, free each action's shuffle files as it ends, not at a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def fallback_folder(master: str) -> str:
     """Where working data goes if the session names no folder. Only one machine may do without."""
     if not master.startswith("local"):
