@@ -7,9 +7,19 @@ states a report's main columns plainly, in DuckDB's dialect; the tests hold the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import bpe, decontamination, language_model, licenses, pii, quality, toxicity
+from earshot.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    pii,
+    quality,
+    toxicity,
+    training_order,
+)
 from earshot.llm.documents import read_table
-from earshot.plans.scratch import materialize
+from earshot.plans.scratch import materialize, new_folder
 
 # The ranks file that the reports use, in the folder that $TOKENIZER_DIR names.
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -59,6 +69,16 @@ def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(read_table(spark, data_dir, "documents"))
 
 
+def training_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as shards in training order, and list every record as it reads back."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(VOCABULARY_FILE)
+    layout, folder = training_order.Layout(vocabulary.first_free_id), folder or new_folder(spark)
+    encoded = bpe.encode(docs, vocabulary, layout.id_bytes, compiled=True)
+    training_order.write_shards(encoded, folder, layout)
+    records = training_order.read_sequences(spark, folder)
+    return records.withColumn("ids_sha256", F.sha2("token_ids", 256)).drop("token_ids")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, failed rules and verdict under the standard policy."""
     entries = materialize(quality.ledger(read_table(spark, data_dir, "documents")))
@@ -82,6 +102,12 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(quality.ledger(read_table(spark, data_dir, "documents")))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts whose three-word shingles are at least 85% alike."""
+    similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.find_classes(read_table(spark, data_dir, "documents"), similarity)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -108,3 +134,66 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+QUALITY_VERDICTS_SQL = rf"""
+WITH cut AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF line ~ '(?s).*[^\x20\x09-\x0D].*'] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(len(words) - 2)) AS start,
+           unnest([words[i + 1:i + 3] FOR i IN range(len(words) - 2)]) AS phrase
+    FROM cut),
+repeats AS (
+    SELECT doc_id, count(DISTINCT start + step) AS n_covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1), range(3) s(step)
+    GROUP BY doc_id),
+measured AS (
+    SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
+           length(regexp_replace(whole, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n_covered, 0) AS n_repeat_words, len(lines) AS n_lines,
+           len(regexp_extract_all(whole, '\p{{Lu}}')) AS n_capitals,
+           len(regexp_extract_all(whole, '[0-9]')) AS n_digits,
+           len([1 FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•◦][\s\v]')]) AS n_bullet_lines,
+           len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_cut_off_lines,
+           len(regexp_extract_all(whole, '[\x00-\x08\x0E-\x1F�]')) AS n_broken
+    FROM cut LEFT JOIN repeats USING (doc_id)),
+judged AS (
+    SELECT *, [{", ".join(quality.RULES.values())}] AS fails,
+           list_where({list(quality.RULES)}, fails) AS failed
+    FROM measured)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT list_has_any(failed, {list(quality.STANDARD.hard)})
+           AND len(list_intersect(failed, {list(quality.STANDARD.soft)})) <= 1 AS kept,
+       list_sum([fail::INT << (i - 1) FOR fail, i IN fails])::BIGINT AS failed_bits,
+       array_to_string(failed, ',') AS failed_rules, 2 AS policy_version
+FROM judged
+"""
+
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE cut AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents WHERE len(words) > 0),
+shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (
+        SELECT DISTINCT doc_id,
+               unnest([words[i + 1:i + 3] FOR i IN range(greatest(len(words) - 2, 1))]) AS shingle
+        FROM cut)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY one, other, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links USING (one))
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reach.doc_id) AS n_shingles,
+       min(one) AS component_id, doc_id = min(one) AS kept
+FROM reach GROUP BY doc_id
+"""
