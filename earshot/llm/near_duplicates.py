@@ -176,9 +176,7 @@ def _open_seats(members: DataFrame) -> DataFrame:
     )
     entries = materialize(lookup(entries, open_lists, "posting", "left_semi"))
     involved = members.join(entries.select("doc_id"), "doc_id", "left_semi")
-    entries = entries.select("doc_id", "posting").join(
-        _blocks(involved, ["hub", "component"]), "doc_id"
-    )
+    entries = entries.join(_blocks(involved, ["hub", "component"]), "doc_id")
     stretches = materialize(
         entries.groupBy("posting", "block").agg(
             F.collect_list("doc_id").alias("doc_ids"),
