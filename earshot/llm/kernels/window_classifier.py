@@ -4,9 +4,11 @@ A text's logit is that of its worst window. Labels belong to whole texts, so tra
 between picking each text's worst window and learning from those.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from earshot.kernels.arrays import ranges
 from earshot.llm.kernels import recurrent
@@ -16,8 +18,8 @@ from earshot.llm.kernels.words import NOT_ALPHANUMERIC, Words, offsets_of, scram
 WINDOW, STRIDE = 32, 24
 
 _N_HIDDEN, _N_EMBEDDED = 12, 4
-_EMBEDDING_BITS, _EVIDENCE_BITS = 16, 22
-_TABLES = ("word_embedding", "character_embedding", "evidence")
+_EMBEDDING_BITS, _EVIDENCE_BITS = 16, 18
+_TABLES = ("word_embedding", "character_embedding")
 _WINDOWS_PER_STEP, _WINDOWS_PER_PASS, _WORDS_PER_PASS = 64, 512, 20_000
 
 
@@ -30,23 +32,25 @@ class Spellings:
         self.starts = offsets_of(self.sizes)[:-1]
         places = ranges(0, self.sizes).astype(np.uint64)
         trigrams = data[2:] | data[1:-1] << 8 | np.where(places > 0, data[:-2], 0) << 16
-        self.trigrams = (scramble(trigrams) >> (64 - _EMBEDDING_BITS)).astype(np.intp)
+        self.trigram_rows = _rows(scramble(trigrams), _EMBEDDING_BITS)
         letters = scramble(data[2:] | places << 8)
         sums = np.cumsum(letters)
-        prefixes = sums - np.repeat((sums - letters)[self.starts], self.sizes)
-        self.prefixes = (prefixes >> (64 - _EVIDENCE_BITS)).astype(np.intp)
+        self.prefixes = sums - np.repeat((sums - letters)[self.starts], self.sizes)
         # The last prefix includes the closing blank, so it stands for the whole word.
-        self.words = self.prefixes[self.starts + self.sizes - 1]
+        self._ends = self.starts + self.sizes - 1
+        self.word_rows = _rows(self.prefixes[self._ends], _EMBEDDING_BITS)
 
     def inputs(self, model: Weights) -> np.ndarray:
         """Per word: its embedding, its trigrams' mean, the labels' evidence against it, and a 1."""
-        characters = model["character_embedding"].take(self.trigrams, axis=0)
+        characters = model["character_embedding"].take(self.trigram_rows, axis=0)
+        rows = _rows(self.prefixes, _EVIDENCE_BITS)
+        evidence = model["evidence"][rows] * (model["evidence_keys"][rows] == self.prefixes)
         columns = [
-            model["word_embedding"][self.words % 2**_EMBEDDING_BITS],
+            model["word_embedding"].take(self.word_rows, axis=0),
             np.add.reduceat(characters, self.starts) / self.sizes[:, None],
-            model["evidence"][self.words],
-            np.maximum.reduceat(model["evidence"][self.prefixes], self.starts),
-            np.ones(len(self.words)),
+            evidence[self._ends],
+            np.maximum.reduceat(evidence, self.starts),
+            np.ones(len(self.sizes)),
         ]
         return np.column_stack(columns).astype(np.float32)
 
@@ -55,13 +59,14 @@ class Windows:
     """All windows of a batch of texts. Every word is in one or two; a text without words has none."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        self.words = words = Words([text.decode().lower().encode() for text in texts], NOT_ALPHANUMERIC)
+        lowered = [text.decode().lower().encode() for text in texts]
+        self.words = words = Words(lowered, NOT_ALPHANUMERIC)
         counts = -(-np.maximum(words.sizes - WINDOW, 0) // STRIDE) + (words.sizes > 0)
         self.owners = np.repeat(np.arange(len(texts)), counts)
         self._starts = words.first[self.owners] + STRIDE * ranges(0, counts)
         self._text_ends = (words.first + words.sizes)[self.owners]
 
-    def spellings(self) -> list[Spellings]:
+    def spellings(self) -> Iterator[Spellings]:
         vocabulary = self.words.vocabulary
         starts = range(0, max(len(vocabulary), 1), _WORDS_PER_PASS)
         return (Spellings(vocabulary[start : start + _WORDS_PER_PASS]) for start in starts)
@@ -81,9 +86,10 @@ class Windows:
         return logits
 
     def worst(self, values: np.ndarray) -> np.ndarray:
-        """The window with the highest value in each text that has windows."""
-        order = np.lexsort((-values, self.owners))
-        return order[np.diff(self.owners, prepend=-1) > 0]
+        """Whether each window has the highest value in its text."""
+        highest = np.full(len(self.words.sizes), -np.inf)
+        np.maximum.at(highest, self.owners, values.astype(np.float64))
+        return values == highest[self.owners]
 
 
 def score(model: Weights, texts: list[bytes]) -> dict:
@@ -100,57 +106,73 @@ def train(texts: list[bytes], labels: list[bool], n_steps: int, seed: int) -> We
     model = recurrent.initial_weights(2 * _N_EMBEDDED + 3, _N_HIDDEN, random) | {
         "word_embedding": np.zeros((2**_EMBEDDING_BITS, _N_EMBEDDED), np.float32),
         "character_embedding": np.zeros((2**_EMBEDDING_BITS, _N_EMBEDDED), np.float32),
-        "evidence": np.zeros(2**_EVIDENCE_BITS, np.float32),
     }
     windows, labels = Windows(texts), np.array(labels, np.bool_)
+    evidence, for_toxic, for_harmless = _evidence(windows, labels)
     is_toxic = labels[windows.owners]
     if not is_toxic.any():
-        return model | {"bias": np.float32([-20])}
+        return model | evidence | {"bias": np.float32([-20])}
 
-    model["evidence"] = _evidence(windows, labels)
-    suspicion = np.concatenate([part.inputs(model)[:, -2] for part in windows.spellings()])
+    # Until the network has an opinion, a window is as bad as its most suspicious word.
+    suspicion = np.concatenate([s.inputs(model | for_harmless)[:, -2] for s in windows.spellings()])
     ids, present = windows.word_ids(slice(None))
-    worst = windows.worst(np.where(present, suspicion[ids], -np.inf).max(axis=0))
-    optimiser, harmless = _Optimiser(model), np.flatnonzero(~is_toxic)
-    for first, last in pairwise((0, n_steps // 2, n_steps)):
-        if first:
-            worst = windows.worst(windows.logits(model))
-        pools = [worst[is_toxic[worst]], *2 * [worst[~is_toxic[worst]]], harmless]
+    badness = (suspicion[ids] * present).max(axis=0) + random.random(len(is_toxic)) / 100
+    optimiser, was_worst = _Optimiser(model, (for_toxic, for_harmless)), False
+    for first, last in pairwise(n_steps * third // 3 for third in range(4)):
+        badness = windows.logits(model | for_harmless) if first else badness
+        was_worst |= windows.worst(badness)
+        ranked = np.argsort(badness, stable=True)
+        toxic, harmless = ranked[(was_worst & is_toxic)[ranked]], ranked[~is_toxic[ranked]]
+        # Some labels are wrong, so the mildest tenth of the toxic windows is left out.
+        pools = [toxic[len(toxic) // 10 :], harmless[99 * len(harmless) // 100 :]]
+        pools += [harmless[was_worst[harmless]], harmless]
         for step in range(first, last):
             picks = [random.choice(pool, _WINDOWS_PER_STEP // 4) for pool in pools if len(pool)]
             chosen = np.concatenate(picks)
             optimiser.step(windows, chosen, is_toxic[chosen], 1 - step / n_steps)
-    return model
+    return model | evidence
 
 
-def _evidence(windows: Windows, labels: np.ndarray) -> np.ndarray:
-    """For every prefix, how much more often it occurs in toxic texts than chance would explain.
+def _evidence(windows: Windows, labels: np.ndarray) -> Iterator[Weights]:
+    """Hash tables of the prefixes that toxic texts have more often than chance would explain.
 
     Such log-count ratios (Wang and Manning, ACL 2012) let a few dozen labels go a long way. A word
-    counts once per pair of neighbours, so that copies and boilerplate are no evidence.
+    counts only where both its neighbours are new to it, so copies and boilerplate are no evidence.
+    The first table is for new texts. Those for toxic and for harmless training texts leave out the
+    occurrence at hand, or the network would trust the evidence too much.
     """
     words = windows.words
-    hashes = words.hashes()
-    settings = scramble(scramble(np.roll(hashes, 1)) + hashes) + np.roll(hashes, -1)
-    novel = np.unique(settings, return_index=True)[1]
-    ids, is_toxic = words.ids[novel], labels[words.owners()[novel]]
-    counts = np.zeros((2, 2**_EVIDENCE_BITS), np.float32)
-    by_word = [np.bincount(ids[side], minlength=len(words.vocabulary)) for side in (is_toxic, ~is_toxic)]
-    for number, part in enumerate(windows.spellings()):
-        for total, side in zip(counts, by_word):
-            own = np.float32(side[number * _WORDS_PER_PASS :][: len(part.sizes)])
-            np.add.at(total, part.prefixes, np.repeat(own, part.sizes))
-    toxic, harmless = counts
-    expected = (harmless + 1) * np.float32((is_toxic.sum() + 1) / ((~is_toxic).sum() + 1))
-    assured = np.maximum(toxic - 1.5 * np.sqrt(toxic), 0)
-    return 0.5 * np.log(np.maximum(assured / expected, 1))
+    hashes, is_new = words.hashes(), np.zeros(len(words.ids), np.bool_)
+    is_new[np.unique(scramble(hashes) + np.roll(hashes, -1), return_index=True)[1]] = True
+    counted = is_new & np.roll(is_new, 1)
+    ids, is_toxic = words.ids[counted], labels[words.owners()[counted]]
+
+    prefixes, sizes = map(np.concatenate, zip(*((s.prefixes, s.sizes) for s in windows.spellings())))
+    encoded = pa.array(prefixes).dictionary_encode()
+    toxic, harmless = (
+        np.bincount(encoded.indices, np.repeat(np.bincount(ids[side], minlength=len(sizes)), sizes))
+        for side in (is_toxic, ~is_toxic)
+    )
+    odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
+    prefixes, toxic, harmless = (a[toxic > 2] for a in (encoded.dictionary.to_numpy(), toxic, harmless))
+    for n_toxic, n_harmless in ((toxic, harmless), (toxic - 1, harmless), (toxic, harmless - 1)):
+        ratios = (n_toxic - 1.5 * np.sqrt(n_toxic)) / (n_harmless.clip(0) * odds + 0.3)
+        telling = np.argsort(ratios, stable=True)[(ratios <= 1).sum() :]
+        keys, values = (np.zeros(2**_EVIDENCE_BITS, kind) for kind in (np.uint64, np.float32))
+        rows = _rows(prefixes[telling], _EVIDENCE_BITS)
+        keys[rows], values[rows] = prefixes[telling], 0.5 * np.log(ratios[telling])
+        yield {"evidence_keys": keys, "evidence": values}
+
+
+def _rows(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    return (hashes >> (64 - n_bits)).astype(np.intp)
 
 
 class _Optimiser:
     """Adam for the network. Embeddings take plain steps, so that rare words can't be memorised."""
 
-    def __init__(self, model: Weights) -> None:
-        self._model, self._n_steps = model, 0
+    def __init__(self, model: Weights, evidence: tuple[Weights, Weights]) -> None:
+        self._model, self._evidence, self._n_steps = model, evidence, 0
         self._network = {name: value for name, value in model.items() if name not in _TABLES}
         self._moments = {name: np.zeros((2, *value.shape)) for name, value in self._network.items()}
 
@@ -158,7 +180,8 @@ class _Optimiser:
         ids, present = windows.word_ids(chosen)
         distinct, ids = np.unique(ids, return_inverse=True)
         spellings = Spellings([windows.words.vocabulary[number] for number in distinct])
-        inputs, tape = spellings.inputs(self._model)[ids].mT, {}
+        by_label = [spellings.inputs(self._model | table)[ids].mT for table in self._evidence]
+        inputs, tape = np.where(is_toxic, *by_label), {}
         logits = recurrent.forward(self._network, inputs, np.float32(present), tape)
         by_logit = (recurrent.sigmoid(logits) - is_toxic) / len(chosen)
         by_weights, by_inputs = recurrent.gradients(self._network, inputs, tape, by_logit)
@@ -172,9 +195,9 @@ class _Optimiser:
             self._network[name] -= rate * mean / (np.sqrt(square) + 1e-6)
 
         by_word = np.zeros((len(distinct), inputs.shape[1]), np.float32)
-        np.add.at(by_word, ids, by_inputs.mT * pace)
+        np.add.at(by_word, ids, by_inputs.mT * 0.1 * pace)
         by_embedding, by_characters, _ = np.split(by_word, [_N_EMBEDDED, 2 * _N_EMBEDDED], axis=1)
-        by_trigram = np.repeat(by_characters / spellings.sizes[:, None], spellings.sizes, axis=0)
-        word_rows = spellings.words % 2**_EMBEDDING_BITS
-        np.subtract.at(self._model["word_embedding"], word_rows, 0.1 * by_embedding)
-        np.subtract.at(self._model["character_embedding"], spellings.trigrams, np.float32(0.1 * by_trigram))
+        by_characters /= spellings.sizes[:, None]
+        by_trigram = np.repeat(by_characters, spellings.sizes, axis=0)
+        np.subtract.at(self._model["word_embedding"], spellings.word_rows, by_embedding)
+        np.subtract.at(self._model["character_embedding"], spellings.trigram_rows, by_trigram)

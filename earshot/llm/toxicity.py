@@ -1,7 +1,7 @@
 """Toxicity scores from a small recurrent network that reads every window of every text.
 
 The network is a bidirectional GRU with attention pooling over word and character inputs. It is
-fitted in NumPy to a bounded sample of labelled texts, has a fixed size of 19 MB, and is broadcast;
+fitted in NumPy to a bounded sample of labelled texts, has a fixed size of 5 MB, and is broadcast;
 scoring is one pass without a shuffle. A text is as toxic as its worst window, so a short outburst
 in a long text is not averaged away.
 """
