@@ -3,6 +3,10 @@
 Plain Parquet can't be replaced or updated atomically, so every write goes to a new numbered
 subfolder and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed or
 deleted, which makes the layout safe on object stores and keeps earlier reads valid.
+
+A write's name says which write it builds on, so only the newest marker is ever looked for. Changes
+are merged with others of their own generation, never with the table beneath them: after n writes a
+row has been rewritten, and a reader opens, a number of times that grows with log n.
 """
 
 import re
@@ -16,22 +20,28 @@ from pyspark.sql import functions as F
 from earshot.plans.joins import key_filter, lookup
 from earshot.sources.files import Folder
 
-# A table with this many writes since its last full copy is written in full by the next upsert.
-MAX_OPEN_WRITES = 16
+# So many changes of one generation become one change of the next.
+WRITES_PER_MERGE = 8
 
-_WRITE_NAME = re.compile(r"(\d{12})-(full|append|upsert)-[0-9a-f]{32}")
+_WRITE_NAME = re.compile(r"(\d{12})-(full|append|upsert|add)(\d+)-([0-9a-f]{32})-on-(\w+)")
 
 
 @dataclass(frozen=True)
 class _Write:
     version: int
     kind: str
+    generation: int
+    id: str
+    parent_id: str
     path: str
 
 
 class PublishedTable:
     """A table in the folder ``path``, with one job writing to it at a time.
 
+    Between two calls of ``replace`` it is changed in one way only: by ``append``, by ``upsert`` or
+    by ``add``, with a key that is always the same and never null.
+
     Each write may name its ``version``. It is skipped if the table has reached that version, which
     makes the replay of a stream's batch or of a finished step harmless.
     """
@@ -49,17 +59,21 @@ class PublishedTable:
         """The table as it is now, or as it was just before the version ``before``.
 
         With ``keys``, a table of some or all key columns, only the matching rows are read. They are
-        picked before upserts are applied, which spares shuffling the rest of the table.
+        picked before changes are applied, which spares shuffling the rest of the table.
         """
         writes = self._live_writes(before)
         if not writes:
             raise FileNotFoundError(f"no table has been published in {self.path}")
         pick = (lambda rows: rows) if keys is None else key_filter(keys)
-        base = pick(self.spark.read.parquet(*[w.path for w in writes if w.kind != "upsert"]))
-        upserts = [w.path for w in writes if w.kind == "upsert"]
-        if not upserts:
-            return base
-        return _apply(base, pick(self.spark.read.parquet(*upserts)), overlapping=len(upserts) > 1)
+        if writes[0].kind in ("full", "append"):
+            return pick(self._rows_of(writes))
+        base, changes = pick(self._rows_of(writes[-1:])), pick(self._rows_of(writes[:-1]))
+        key = changes.schema["_version"].metadata["key"]
+        if writes[0].kind == "add":
+            return _summed(base.unionByName(changes.drop("_version")), key).select(*base.columns)
+        current = (_newest(changes, key) if len(writes) > 2 else changes).where("NOT _is_deleted")
+        unchanged = lookup(base, changes.select(*key).distinct(), key, "left_anti")
+        return unchanged.unionByName(current.select(*base.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -72,11 +86,16 @@ class PublishedTable:
         self.replace(rows, version=0)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to a table that has no open upserts."""
-        if any(write.kind == "upsert" for write in self._live_writes()):
-            raise ValueError(f"{self.path} is kept by key; add rows to it with upsert")
+        """Add ``rows`` to the table."""
         self._write(rows, "append", version)
 
+    def add(self, increments: DataFrame, key: Sequence[str], version: int | None = None) -> None:
+        """Add the other columns to the existing table's one row of each ``key``, or insert it.
+
+        The table is not read: readers sum the increments.
+        """
+        self._write(increments, "add", version, key)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -84,25 +103,12 @@ class PublishedTable:
         version: int | None = None,
         deleted: DataFrame | None = None,
     ) -> None:
-        """Replace all rows of each ``key`` in ``rows`` and remove the keys in ``deleted``.
-
-        Only the change is written, so the cost follows its size rather than the table's. The table
-        must exist, and its key must be the same in every call and never null.
-        """
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been published in {self.path}")
-        version = writes[0].version + 1 if version is None else version
+        """In an existing table, replace all rows of each ``key`` in ``rows`` or in ``deleted``."""
         change = rows.withColumn("_is_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*key, F.lit(True).alias("_is_deleted"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        stamp = F.lit(version).cast("long").alias("_version", metadata={"key": list(key)})
-        change = change.select("*", stamp)
-        if len(writes) < MAX_OPEN_WRITES:
-            self._write(change, "upsert", version)
-        else:
-            self.replace(_apply(self.read(), change, overlapping=False), version)
+        self._write(change, "upsert", version, key)
 
     def superseded(self) -> list[str]:
         """Subfolders that only older reads still use, for a retention job to clear away.
@@ -115,35 +121,60 @@ class PublishedTable:
         needed = {*self._live_writes(), *self._live_writes(before=newest)}
         return [w.path for w in self._all_writes() if w.version <= newest and w not in needed]
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        current = self.version()
-        following = 0 if current is None else current + 1
+    def _write(
+        self, rows: DataFrame, kind: str, version: int | None, key: Sequence[str] = ()
+    ) -> None:
+        writes = self._live_writes()
+        following = writes[0].version + 1 if writes else 0
         version = following if version is None else version
-        if version >= following:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        if version < following:
+            return
+        if key and not writes:
+            raise FileNotFoundError(f"no table has been published in {self.path}")
+        beneath = [] if kind == "full" else writes
+        if beneath and beneath[0].kind not in ("full", kind):
+            raise ValueError(f"{self.path} is changed by {beneath[0].kind}, not by {kind}")
+
+        stamp = F.lit(version).cast("long").alias("_version", metadata={"key": list(key)})
+        rows, generation, n_others = rows.select("*", stamp) if key else rows, 0, WRITES_PER_MERGE - 1
+        while [(w.kind, w.generation) for w in beneath[:n_others]] == [(kind, generation)] * n_others:
+            rows = rows.unionByName(self._rows_of(beneath[:n_others]))
+            beneath, generation = beneath[n_others:], generation + 1
+        if kind == "add":
+            rows = _summed(rows.drop("_version"), key).select("*", stamp)
+        elif generation:
+            rows = (_newest(rows, key) if key else rows).hint("rebalance")
+
+        parent_id = beneath[0].id if beneath else "nothing"
+        name = f"{version:012d}-{kind}{generation}-{uuid.uuid4().hex}-on-{parent_id}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{name}")
+
+    def _rows_of(self, writes: list[_Write]) -> DataFrame:
+        return self.spark.read.parquet(*[write.path for write in writes])
 
     def _all_writes(self) -> list[_Write]:
-        names = map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path).names())
-        return [_Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+        names = filter(None, map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path).names()))
+        return [_Write(int(n[1]), n[2], int(n[3]), n[4], n[5], f"{self.path}/{n[0]}") for n in names]
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The finished writes back to the last full copy, newest first."""
-        live = []
-        for write in reversed(self._all_writes()):
-            is_visible = before is None or write.version < before
-            if is_visible and Folder(self.spark, write.path).has("_SUCCESS"):
-                live.append(write)
-                if write.kind == "full":
-                    break
-        return live
-
-
-def _apply(base: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
-    """``base`` with each changed key replaced by the rows of its newest change."""
-    key = changes.schema["_version"].metadata["key"]
-    newest = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
-    if overlapping:
-        changes = lookup(changes, newest, [*key, "_version"], "left_semi")
-    current = changes.where(~F.col("_is_deleted")).select(*base.columns)
-    return lookup(base, newest, key, "left_anti").unionByName(current)
+        """The newest finished write and those that it builds on, newest first."""
+        visible = {w.id: w for w in self._all_writes() if before is None or w.version < before}
+        for write in reversed(visible.values()):
+            if Folder(self.spark, write.path).has("_SUCCESS"):
+                live = [write]
+                while live[-1].parent_id != "nothing":
+                    live.append(visible[live[-1].parent_id])
+                return live
+        return []
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of each key's last change."""
+    last = changes.groupBy(*key).agg(F.max("_version").alias("_version"))
+    return lookup(changes, last, [*key, "_version"], "left_semi")
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*sums)

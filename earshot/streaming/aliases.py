@@ -6,7 +6,6 @@ from earshot.operators.aliases import changed_targets, direct_targets, follow_on
 from earshot.plans.joins import lookup
 from earshot.plans.scratch import materialize
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.steps import add_up
 
 
 class AliasPopularity(StreamingJob):
@@ -35,7 +34,10 @@ class AliasPopularity(StreamingJob):
         transfers = moves.selectExpr(
             "stack(2, old_id, -total_plays, -n_tags, new_id, total_plays, n_tags)"
         ).toDF("artist_id", "total_plays", "n_tags")
-        totals = materialize(add_up(self.totals, transfers, ["artist_id"], version))
+        transfers = materialize(transfers)
+        stored = self.totals.read(before=version, keys=transfers.select("artist_id"))
+        totals = stored.unionByName(transfers).groupBy("artist_id").sum("total_plays", "n_tags")
+        totals = materialize(totals.toDF(*transfers.columns))
         self.totals.upsert(
             totals.where("n_tags > 0"), ["artist_id"], version, deleted=totals.where("n_tags = 0")
         )

@@ -11,7 +11,6 @@ from earshot.operators.model import ARTIST, USER, FactorModel, Settings
 from earshot.plans.scratch import materialize
 from earshot.schema import PAIR
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.steps import add_up, without_copies
 
 
 class ModelMonitor(StreamingJob):
@@ -23,7 +22,7 @@ class ModelMonitor(StreamingJob):
     def __init__(
         self, events: DataFrame, alias_map: DataFrame, model: FactorModel, folder: str
     ) -> None:
-        super().__init__(without_copies(events.dropna(subset=list(PAIR)), "event_id"), folder)
+        super().__init__(events.dropna(subset=list(PAIR)).dropDuplicates(["event_id"]), folder)
         self._alias_map, self._model = alias_map, model
         self.daily = self.table("daily")
         self.daily.create(
@@ -41,8 +40,7 @@ class ModelMonitor(StreamingJob):
             score.isNotNull().cast("int").alias("n_scored"),
             score.alias("score_sum"),
         )
-        key = ["received_date"]
-        self.daily.upsert(add_up(self.daily, increments, key, version), key, version)
+        self.daily.add(increments, ["received_date"], version)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("score_sum", "n_scored")
@@ -67,7 +65,7 @@ class OnlineTraining(StreamingJob):
         folder: str,
         settings: Settings | None = None,
     ) -> None:
-        super().__init__(without_copies(events, "event_id"), folder)
+        super().__init__(events.dropDuplicates(["event_id"]), folder)
         self._alias_map, self._settings = alias_map, settings or Settings(rank=model.rank)
         self._cells = self.table("cells")
         self._vectors = {USER: self.table("users"), ARTIST: self.table("artists")}
@@ -76,9 +74,8 @@ class OnlineTraining(StreamingJob):
             self._vectors[side].create(_stamped(rows, side, 0))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        increments = confidence_cells(canonicalize(batch, self._alias_map))
-        changed = materialize(add_up(self._cells, increments, PAIR, version))
-        self._cells.upsert(changed, PAIR, version)
+        changed = materialize(confidence_cells(canonicalize(batch, self._alias_map)))
+        self._cells.add(changed, PAIR, version)
         self._refresh(USER, changed, self._vectors[ARTIST].read(before=version), version)
         self._refresh(ARTIST, changed, self._vectors[USER].read(), version)
 

@@ -13,7 +13,6 @@ from earshot.plans.ordering import top_per_group
 from earshot.schema import PAIR
 from earshot.sources.dump import PLAYS
 from earshot.streaming.job import StreamingJob
-from earshot.streaming.steps import add_up, without_copies
 
 
 class PlayFileIngest(StreamingJob):
@@ -42,14 +41,14 @@ class PlayCounts(StreamingJob):
     def __init__(
         self, events: DataFrame, plays: DataFrame, alias_map: DataFrame, folder: str
     ) -> None:
-        super().__init__(without_copies(events, "event_id"), folder)
+        super().__init__(events.dropDuplicates(["event_id"]), folder)
         self._alias_map = alias_map
         self.counts = self.table("counts")
         self.counts.create(pair_totals(plays).withColumn("n_events", F.lit(0).cast("long")))
 
     def process(self, batch: DataFrame, version: int) -> None:
         increments = canonicalize(batch, self._alias_map).withColumn("n_events", F.lit(1))
-        self.counts.upsert(add_up(self.counts, increments, PAIR, version), PAIR, version)
+        self.counts.add(increments, PAIR, version)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -71,7 +70,7 @@ class DailyChart(StreamingJob):
         lateness: timedelta = timedelta(hours=24),
     ) -> None:
         usable = events.dropna(subset=["artist_id", "play_count", "played_at"])
-        super().__init__(without_copies(usable, "event_id"), folder)
+        super().__init__(usable.dropDuplicates(["event_id"]), folder)
         self._alias_map, self._count, self._lateness = alias_map, count, lateness
         self.totals, self.chart, self.late = map(self.table, ("totals", "chart", "late"))
         self.totals.create("artist_id BIGINT, play_date DATE, total_plays BIGINT")
@@ -86,8 +85,7 @@ class DailyChart(StreamingJob):
             "artist_id", day_of("played_at").alias("play_date"), "play_count"
         )
         increments = map_artists(on_time.toDF(*key, "total_plays"), self._alias_map)
-        changed = add_up(self.totals, increments.drop("tagged_id"), key, version)
-        self.totals.upsert(changed, key, version)
+        self.totals.add(increments.drop("tagged_id"), key, version)
 
         totals = self.totals.read(keys=on_time.select("play_date"))
         leaders = top_per_group(totals, ["play_date"], by_popularity(), self._count)

@@ -61,7 +61,7 @@ def stop_after_first_write(monkeypatch, run) -> None:
         return write_then_stop
 
     with monkeypatch.context() as patch:
-        for method in ("append", "upsert"):
+        for method in ("append", "upsert", "add"):
             patch.setattr(PublishedTable, method, stopping(getattr(PublishedTable, method)))
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             run()
@@ -69,7 +69,7 @@ def stop_after_first_write(monkeypatch, run) -> None:
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_batches_and_a_stop_in_mid_batch_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(published, "MAX_OPEN_WRITES", 3)
+    monkeypatch.setattr(published, "WRITES_PER_MERGE", 2)
     source = Deliveries(tmp_path, STREAMED[name])
 
     def run():
