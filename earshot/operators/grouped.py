@@ -1,54 +1,68 @@
-"""Running a caller's Python rule on every group of a table, whatever the group's size."""
+"""Running a caller's rule on every group of a table, with the same result at any group size.
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+No group is ever held by one task, so a rule comes in one of two forms that stay exact when a group
+is spread out: a column expression over the group's sums, or a partial step with a merge.
+"""
+
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from earshot.functions.hashing import bucket_of
+from earshot.plans.joins import lookup
 from earshot.plans.ordering import Order, running_sums
 
+TableRule = Callable[[pa.Table], pa.Table]
+
 
 def group_flat_map(
     rows: DataFrame,
     keys: Sequence[str],
-    rule: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
+    rule: Column,
+    schema: str,
     order: Order,
     sums: Sequence[str] = (),
-    stretch_rows: int = 10_000,
 ) -> DataFrame:
-    """Call ``rule`` on each group's rows, sorted by ``order``; it may return any number of rows.
+    """Replace each row by the structs, any number of them, in the array that ``rule`` gives for it.
 
-    A group of up to ``stretch_rows`` rows arrives whole. A larger one arrives as stretches of that
-    size, in different tasks. So that the rule can treat a stretch exactly as it would the whole,
-    every row carries its place in the group:
+    The structs' fields become the columns of ``schema``, in order. With each group sorted by
+    ``order``, the rule sees its whole group through these further columns:
 
     * ``position``, from 1, and ``group_size``;
     * for each column ``c`` in ``sums``, ``c_so_far`` (this row included) and ``c_total``.
     """
     running = {"position": F.lit(1)} | {f"{name}_so_far": F.zeroifnull(name) for name in sums}
     totals = {"group_size": F.lit(1)} | {f"{name}_total": F.zeroifnull(name) for name in sums}
+    placed = running_sums(rows, keys, order, running, totals)
+    return placed.select(F.inline(rule.cast(ArrayType(StructType.fromDDL(schema)))))
 
-    # One call per Arrow batch, cut into groups here, costs far less than one transfer per group.
-    def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch])
-            starts = np.flatnonzero((table["position"].to_numpy() - 1) % stretch_rows == 0)
-            results = [rule(table[start:end]) for start, end in pairwise(starts)]
-            if results:
-                yield from pa.concat_tables(results).combine_chunks().to_batches()
-            unfinished = table[starts[-1] :].to_batches()
-        if unfinished:
-            yield from rule(pa.Table.from_batches(unfinished)).to_batches()
 
+def group_reduce(
+    rows: DataFrame,
+    keys: Sequence[str],
+    partial: TableRule,
+    merge: TableRule,
+    schema: str,
+    keep_together: Sequence[str] | None = None,
+    piece_rows: int = 1_000_000,
+) -> DataFrame:
+    """Run Python rules on each group: ``partial`` on every piece, then ``merge`` on their results.
+
+    Both return any number of rows of ``schema``, which includes the ``keys``, and both always run.
+    Pieces have about ``piece_rows`` rows. Rows that are equal in ``keep_together``, by default in
+    every column, share a piece, so counts of distinct values can simply be added.
+    """
+    pieces = rows.withColumn("_group", F.struct(*keys))
+    sizes = pieces.groupBy("_group").agg(F.ceil(F.count("*") / piece_rows).alias("_n_pieces"))
+    piece = bucket_of(F.col("_n_pieces"), *(keep_together or rows.columns))
     return (
-        running_sums(rows, keys, order, running, totals)
-        .repartition(*keys, F.expr(f"(position - 1) DIV {stretch_rows}"))
-        .sortWithinPartitions(*keys, "position")
-        .mapInArrow(apply_rule, schema)
+        lookup(pieces, sizes.where("_n_pieces > 1"), "_group", "left")
+        .select(*rows.columns, piece.alias("_piece"))
+        .groupBy(*keys, "_piece")
+        .applyInArrow(lambda table: partial(table.drop_columns("_piece")), schema)
+        .groupBy(*keys)
+        .applyInArrow(lambda table: merge(table), schema)
     )

@@ -1,6 +1,5 @@
 """What users have played: the matrix, histories, favourites and recent audiences."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,25 +63,17 @@ def play_matrix(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
 
 def favourites(plays: DataFrame) -> DataFrame:
     """The fewest artists that make up half of each user's listening, most played first."""
-
-    def leading_half(stretch: pa.Table) -> pa.Table:
-        count, so_far, total = (
-            stretch[name].to_numpy()
-            for name in ("play_count", "play_count_so_far", "play_count_total")
-        )
-        needed = (2 * (so_far - count) < total).sum()
-        kept = stretch.select(["user_id", "position", "artist_id", "play_count"]).slice(0, needed)
-        return kept.append_column("share", pa.array(count[:needed] / total[:needed]))
-
-    leading = group_flat_map(
-        pair_totals(plays).where(F.col("play_count") > 0),
+    count, total = F.col("play_count"), F.col("play_count_total")
+    is_needed = 2 * (F.col("play_count_so_far") - count) < total
+    entry = F.struct("user_id", "position", "artist_id", count, count / total)
+    return group_flat_map(
+        pair_totals(plays).where(count > 0),
         ["user_id"],
-        leading_half,
-        "user_id BIGINT, position BIGINT, artist_id BIGINT, play_count BIGINT, share DOUBLE",
+        F.when(is_needed, F.array(entry)),
+        "user_id BIGINT, position INT, artist_id BIGINT, play_count BIGINT, share DOUBLE",
         order=[F.desc("play_count"), "artist_id"],
         sums=["play_count"],
     )
-    return leading.withColumn("position", F.col("position").cast("int"))
 
 
 def rolling_listeners(events: DataFrame, days: int = 7, precision: int = 14) -> DataFrame:
