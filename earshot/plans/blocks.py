@@ -28,6 +28,10 @@ def by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> DataFrame:
     Hashing would pile some blocks on one task, and adaptive execution would merge partitions that
     are small in bytes although they are large in arithmetic.
     """
-    spark = rows.sparkSession
-    width = min(n_blocks, max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))
+    width = block_width(rows.sparkSession, n_blocks)
     return rows.withColumn(block, F.col(block).cast("int")).repartitionById(width, block)
+
+
+def block_width(spark: SparkSession, n_blocks: int) -> int:
+    """The number of partitions that so many blocks are dealt to."""
+    return min(n_blocks, max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from earshot.plans.limits import BROADCAST_ROWS
-from earshot.plans.scratch import measure
+from earshot.plans.scratch import materialize, measure
+
+# Skew is measured in compressed bytes, and a hot key's rows compress so well that Spark's default
+# factor of 5 overlooks them.
+_SKEW_FACTOR_SETTING, _SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2
 
 
 def lookup(
@@ -21,7 +25,11 @@ def lookup(
     Comparing a one-to-one image of the first key, which no other step partitions by, guarantees
     both conditions. Where neither side can have a hot key, a plain join is better, as it may reuse
     a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A session that has no skew factor of its own is given the one that this needs.
     """
+    if rows.sparkSession.conf.get(_SKEW_FACTOR_SETTING, None) is None:
+        rows.sparkSession.conf.set(_SKEW_FACTOR_SETTING, _SKEW_FACTOR)
     first, *others = keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
     image = F.bitwise_not if isinstance(rows.schema[first].dataType, IntegralType) else _boxed
@@ -30,9 +38,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def lookup_places(rows: DataFrame, ranking: DataFrame, on: str) -> DataFrame:
+    """Join ``rows`` to a ``ranking`` with one row per place, where most rows want the first few.
+
+    The head of the ranking is broadcast, so only the rows that reach deeper are shuffled.
+    """
+    rows, in_head = materialize(rows), F.col(on) < BROADCAST_ROWS.of(rows.sparkSession)
+    deeper = lookup(rows.where(~in_head), ranking.where(~in_head), on)
+    return deeper.unionByName(rows.join(F.broadcast(ranking.where(in_head)), on))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Materialize a narrow ``table`` and mark it for broadcast if its counted rows are few."""
-    return _hinted(*measure(table, F.count("*")))
+    return hint_if_small(*measure(table, F.count("*")))
 
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -48,10 +66,11 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     in_range = F.lit(True)
     for field, *pair in zip(keys.schema, ends[::2], ends[1::2]):
         in_range &= F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in pair])
-    return lambda rows: lookup(rows.where(in_range), _hinted(keys, n_keys), names, "left_semi")
+    return lambda rows: lookup(rows.where(in_range), hint_if_small(keys, n_keys), names, "left_semi")
 
 
-def _hinted(table: DataFrame, n_rows: int) -> DataFrame:
+def hint_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow ``table`` of at most ``n_rows`` rows for broadcast if those are few."""
     return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
 
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -29,9 +30,12 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as a table without lineage."""
-    return _write_and_read(rows, new_folder(rows.sparkSession))
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a table without lineage.
+
+    Give ``rows_per_file`` for huge rows, of which a writer would otherwise buffer too many.
+    """
+    return _write_and_read(rows, new_folder(rows.sparkSession), rows_per_file)
 
 
 def measure(rows: DataFrame, *aggregates: Column) -> tuple:
@@ -59,15 +63,27 @@ def working_data(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
         inside.remove()
 
 
+def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session compute its result at once and remove its working tables."""
+
+    @wraps(query)
+    def scoped(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with working_data(spark) as keep:
+            return keep(query(spark, *args, **kwargs))
+
+    return scoped
+
+
 @contextmanager
 def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
     """Inside the block, free each action's shuffle files as it ends, not at a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
 
 
 def fallback_folder(master: str) -> str:
@@ -81,8 +97,8 @@ def _current_folder(spark: SparkSession) -> str:
     return _open_scope.get() or _run_folder(spark)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -95,8 +111,5 @@ def _run_folder(spark: SparkSession) -> str:
             parent = configured or context.getCheckpointDir() or fallback_folder(context.master)
             folder = OwnFolder(spark, parent)
             folder.remove_at_exit()
-            if context.getCheckpointDir() is None:
-                # MLlib cuts the lineage of its iterations only if the context has a folder.
-                context.setCheckpointDir(folder.path)
             _run_folders[key] = folder.path
         return _run_folders[key]

@@ -6,6 +6,7 @@ from earshot.operators import auc, baseline, sampling
 from earshot.operators.catalog import index_artists
 from earshot.operators.listening import pairs_of
 from earshot.operators.ranking import ranking_metrics
+from earshot.plans.scratch import keeps_only_result
 from earshot.queries import inputs
 from earshot.queries.inputs import CANONICAL, SPLIT
 
@@ -31,12 +32,14 @@ def split_plays_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_at_random(inputs.canonical(spark, data_dir))
 
 
+@keeps_only_result
 def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, as many random other artists as the user has held-out ones."""
     split = inputs.holdout(spark, data_dir)
     return sampling.sample_negatives(sampling.sides(split)[1], index_artists(split))
 
 
+@keeps_only_result
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows by whether their user and their artist occur in training."""
     return sampling.cold_start_report(inputs.holdout(spark, data_dir))
@@ -55,6 +58,7 @@ LEFT JOIN flagged USING (user_seen, artist_seen) GROUP BY user_seen, artist_seen
 """
 
 
+@keeps_only_result
 def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out pairs, scored by their artist's total plays in training."""
     train, validation = sampling.sides(inputs.holdout(spark, data_dir))
@@ -67,6 +71,7 @@ SELECT user_id, artist_id, score FROM validation LEFT JOIN totals USING (artist_
 """
 
 
+@keeps_only_result
 def popularity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's mean per-user AUC against sampled negatives: the figure to beat."""
     split = inputs.holdout(spark, data_dir)
@@ -75,6 +80,7 @@ def popularity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.evaluate(pairs, baseline.popularity_scorer(train))
 
 
+@keeps_only_result
 def popularity_auc_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's baseline AUC against the whole catalogue, free of sampling noise."""
     return baseline.full_catalog_auc(inputs.holdout(spark, data_dir))
@@ -94,6 +100,7 @@ FROM positives p JOIN negatives n USING (user_id) GROUP BY user_id
 """
 
 
+@keeps_only_result
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, NDCG and hit rate of the baseline's lists against the holdout."""
     train, validation = sampling.sides(inputs.holdout(spark, data_dir))
@@ -122,6 +129,7 @@ FROM cutoffs LEFT JOIN users USING (k) LEFT JOIN ideal ON n = least(k, r) GROUP
 """
 
 
+@keeps_only_result
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's five most played artists among those that the user hasn't played."""
     return baseline.recommend_popular(inputs.canonical(spark, data_dir))

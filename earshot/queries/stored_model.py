@@ -7,7 +7,7 @@ from earshot.operators import least_squares, monitoring, recommendations, segmen
 from earshot.operators.aliases import canonicalize, map_artists
 from earshot.operators.listening import of_users, pair_peaks, pairs_of
 from earshot.operators.model import ARTIST, USER, Settings, entries_of
-from earshot.plans.scratch import materialize
+from earshot.plans.scratch import keeps_only_result, materialize
 from earshot.queries import inputs
 from earshot.queries.inputs import ALIAS_MAP, CANONICAL, MAPPED_EVENTS, RANKED, dot_sql
 from earshot.sources.stored import read_table
@@ -39,6 +39,7 @@ LEFT JOIN user_factors u USING (user_id) LEFT JOIN artist_factors a USING (artis
 """
 
 
+@keeps_only_result
 def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named answers to a batch of recommendation requests."""
     requests, artists = (read_table(spark, data_dir, name) for name in ("rec_requests", "artists"))
@@ -63,11 +64,13 @@ def recommend_unheard(spark: SparkSession, data_dir: str, folder: str | None = N
 RECOMMEND_UNHEARD_SQL = f"WITH {_UNHEARD} SELECT * FROM unheard"
 
 
+@keeps_only_result
 def recommend_all_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten best artists for every user, for less work than the exact search."""
     return recommendations.recommend_all(inputs.stored_model(spark, data_dir), 10, recall=0.95)
 
 
+@keeps_only_result
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the model recommends each artist, beside that artist's real audience."""
     model = inputs.stored_model(spark, data_dir)
@@ -86,6 +89,7 @@ FROM artist_factors a LEFT JOIN lists USING (artist_id) GROUP BY a.artist_id
 """
 
 
+@keeps_only_result
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's five nearest artists by cosine."""
     return recommendations.similar_artists(inputs.stored_model(spark, data_dir))
@@ -101,6 +105,7 @@ FROM cosines WHERE artist_id <> other_id QUALIFY position <= 5
 """
 
 
+@keeps_only_result
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requesting user's unheard artists, the most similar one in that user's history."""
     requests = read_table(spark, data_dir, "rec_requests")
@@ -144,6 +149,7 @@ SELECT *, all_pairs_term + plays_term + penalty_term AS loss FROM terms
 """
 
 
+@keeps_only_result
 def stored_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how well the stored model predicts new listening."""
     events = read_table(spark, data_dir, "play_events")
@@ -168,12 +174,14 @@ FROM users GROUP BY week_start
 """
 
 
+@keeps_only_result
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors, entry by entry, for the users whom the stored model lacks."""
     model, plays = inputs.stored_model(spark, data_dir), inputs.canonical(spark, data_dir)
     return entries_of(least_squares.fold_in(plays, model, USER, Settings(rank=model.rank)))
 
 
+@keeps_only_result
 def fold_in_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors, entry by entry, for the played artists that the stored model can't recommend."""
     model, plays = inputs.stored_model(spark, data_dir), inputs.canonical(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import auc, trials
+from earshot.plans.scratch import keeps_only_result
 from earshot.queries import inputs
 from earshot.queries.inputs import CANONICAL
 from earshot.sources.stored import read_table
@@ -20,6 +21,7 @@ def _pairwise_auc(name: str, scores: str) -> str:
 _USERS = _pairwise_auc("users", "trial_scores")
 
 
+@keeps_only_result
 def user_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's AUC under each scorer."""
     users = auc.user_auc(read_table(spark, data_dir, "trial_scores"), by=["scorer"])
@@ -29,6 +31,7 @@ def user_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_AUC_SQL = f"WITH {_USERS} SELECT * FROM users"
 
 
+@keeps_only_result
 def positive_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each played artist fares against all negatives of the same scorer and user."""
     return auc.positive_wins(read_table(spark, data_dir, "trial_scores"), by=["scorer"])
@@ -44,6 +47,7 @@ WHERE NOT n.is_positive GROUP BY scorer, user_id, p.artist_id, row_no
 """
 
 
+@keeps_only_result
 def rank_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorers ranked by mean per-user AUC, with and without their missing scores."""
     return trials.rank_scorers(read_table(spark, data_dir, "trial_scores"))
@@ -65,6 +69,7 @@ FROM means
 """
 
 
+@keeps_only_result
 def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired AUC differences between every two scorers, over the users that both scored."""
     return trials.compare_scorers(user_auc(spark, data_dir))
@@ -81,6 +86,7 @@ GROUP BY a.scorer, b.scorer
 """
 
 
+@keeps_only_result
 def auc_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's AUC by the length of its users' listening histories."""
     return trials.auc_by_activity(user_auc(spark, data_dir), inputs.canonical(spark, data_dir))
@@ -95,6 +101,7 @@ FROM users LEFT JOIN lengths USING (user_id) GROUP BY scorer, band_start
 """
 
 
+@keeps_only_result
 def auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each scorer's mean AUC, from 500 resamples of its users."""
     return trials.bootstrap_interval(user_auc(spark, data_dir))

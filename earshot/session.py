@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is measured in compressed bytes, and a hot key's rows compress unusually well.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording each column's Python call site and isolating each session's class loader add a
@@ -19,8 +17,6 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Iterations, grid points and batches repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Each fit leaves a checkpoint, which Spark removes once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids that a stream has seen outgrow the heap; RocksDB keeps them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from earshot import queries
 from earshot.operators.aliases import resolve, resolve_for_lookup
-from earshot.operators.grouped import group_flat_map
+from earshot.operators.grouped import group_flat_map, group_reduce
 from earshot.operators.listening import user_history
 from earshot.plans import scratch
 from earshot.plans.concurrency import map_concurrently
-from earshot.plans.joins import lookup
+from earshot.plans.joins import lookup, lookup_places
 from earshot.plans.limits import BROADCAST_ROWS
 from earshot.plans.ordering import number_rows, repeat_rows, running_sums, top_per_group
 from earshot.plans.scratch import materialize, working_data
@@ -111,22 +111,53 @@ def test_a_large_repeat_count_is_spread_over_tasks(spark):
     assert copies.select("task").distinct().count() > 4
 
 
-def test_a_rule_gets_small_groups_whole_and_large_ones_in_stretches(spark, as_if_huge):
+def test_a_column_rule_sees_the_sums_of_its_whole_group(spark, as_if_huge):
     rows = spark.range(330).selectExpr("CASE WHEN id < 250 THEN NULL ELSE id % 2 END AS k", "id")
-
-    def describe(stretch: pa.Table) -> pa.Table:
-        first = stretch.select(["k", "id", "position", "group_size", "id_total"])[:1]
-        return first.append_column("n", pa.array([len(stretch)]))
-
-    schema = "k LONG, id LONG, position LONG, group_size LONG, id_total LONG, n LONG"
-    stretches = group_flat_map(rows, ["k"], describe, schema, ["id"], ["id"], stretch_rows=100)
-    assert rows_of(stretches) == [
-        (0, 250, 1, 40, sum(range(250, 330, 2)), 40),
-        (1, 251, 1, 40, sum(range(251, 330, 2)), 40),
-        (None, 0, 1, 250, sum(range(250)), 100),
-        (None, 100, 101, 250, sum(range(250)), 100),
-        (None, 200, 201, 250, sum(range(250)), 50),
+    summaries = F.expr("array(struct(k, group_size), struct(k, id_total AS group_size))")
+    rule = F.when(F.col("position") == 1, summaries)
+    found = group_flat_map(rows, ["k"], rule, "k INT, n LONG", ["id"], ["id"])
+    assert rows_of(found) == [
+        (0, 40),
+        (0, sum(range(250, 330, 2))),
+        (1, 40),
+        (1, sum(range(251, 330, 2))),
+        (None, 250),
+        (None, sum(range(250))),
     ]
+    assert "Arrow" not in final_plan(found)
+
+
+@pytest.mark.parametrize("piece_rows", [7, 1_000])
+def test_python_rules_give_the_same_rows_for_any_piece_size(spark, piece_rows):
+    rows = spark.range(330).selectExpr("IF(id < 300, NULL, id % 2) AS k", "id % 97 AS v")
+
+    def run(partial, merge):
+        found = group_reduce(rows, ["k"], partial, merge, "k LONG, v LONG", piece_rows=piece_rows)
+        return rows_of(found)
+
+    def summarised(how: str):
+        return lambda table: table.group_by("k").aggregate([("v", how)]).rename_columns(["k", "v"])
+
+    def highest_two(table: pa.Table) -> pa.Table:
+        return table.sort_by([("v", "descending")])[:2]
+
+    assert run(summarised("count_distinct"), summarised("sum")) == [(0, 15), (1, 15), (None, 97)]
+    assert run(highest_two, highest_two) == [(0, 35), (0, 37), (1, 36), (1, 38), *[(None, 96)] * 2]
+
+
+def test_only_deep_places_of_a_ranking_are_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS.setting: 5})
+    rows = spark.range(1_000).selectExpr("id", "IF(id < 990, id % 5, id) AS place")
+    found = lookup_places(rows, spark.range(995).selectExpr("id AS place", "-id AS v"), "place")
+    assert rows_of(found) == rows_of(rows.where("id < 995").selectExpr("id", "place", "-place"))
+    assert "BroadcastHashJoin" in final_plan(found)
+
+
+def test_a_query_leaves_only_its_result_behind(spark, small_dir):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    result = queries.available()["popularity_auc"](spark, small_dir)
+    assert set(shared.rglob("*.parquet")) - before == set(files_of(result))
 
 
 def test_working_data_lies_in_the_shared_folder_and_only_kept_results_remain(spark):
