@@ -59,13 +59,13 @@ def test_large_audiences_are_estimated_within_a_few_percent(spark):
     assert found == pytest.approx([40_000 * min(day, 7) for day in range(1, 11)], rel=0.04)
 
 
-@pytest.mark.parametrize("min_common", [1, 3])
-def test_overlaps_are_exact_with_several_heavy_users_and_a_hot_artist(
-    spark, as_if_huge, monkeypatch, min_common
+@pytest.mark.parametrize(("min_common", "n_heavy"), [(1, 5), (3, 5), (3, 70)])
+def test_overlaps_are_exact_with_any_number_of_heavy_users_and_a_hot_artist(
+    spark, as_if_huge, monkeypatch, min_common, n_heavy
 ):
     monkeypatch.setattr(co_listening, "_BASKET_SIZE", 4)
     rng = random.Random(0)
-    plays = [(user, a, 1) for user in range(5) for a in range(160) if rng.random() < 0.7]
+    plays = [(-user, a, 1) for user in range(n_heavy) for a in range(160) if rng.random() < 0.7]
     plays += [(user, a, 1) for user in range(5, 90) for a in [0, *rng.sample(range(60), 5)]]
     plays += [(user, 150, 0) for user in range(90)] + plays[::9]
     audiences = defaultdict(set)
