@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.jobs.ingest import in_sequence
-from earshot.operators.aliases import (
-    changed_targets,
-    complete_plays,
-    map_artists,
-    resolve,
-    resolve_for_lookup,
-)
+from earshot.operators.aliases import complete_plays, map_artists, resolve_for_lookup
 from earshot.operators.listening import pair_totals
-from earshot.plans.joins import lookup
-from earshot.plans.scratch import materialize
+from earshot.plans.scratch import materialize, measure
 from earshot.schema import PAIR
 from earshot.sources.dump import ALIASES, ARTISTS, PLAYS
 from earshot.sources.published import PublishedTable
@@ -38,23 +31,25 @@ def apply_alias_update(
 ) -> DataFrame:
     """Add an alias file's lines to the stored statements and rewrite only the plays that move.
 
-    Returns a row for each played id that moves, with its old and new target. The plays are written
-    before the statements, so a run that stops in between finds the same moves again.
+    Returns a row for each played id that moves, with its old and new target. Moves are found by
+    comparing the written plays with the new map, so any run also finishes a stopped one. A file
+    whose statements are already the last stored ones is not added again.
     """
     quarantine.replace(ALIASES.malformed(lines))
     stored = aliases.read()
     last_seq = stored.agg(F.zeroifnull(F.max("seq"))).first()[0]
-    added = materialize(in_sequence(ALIASES.load(lines), start=last_seq + 1))
-    moves = changed_targets(resolve(stored), resolve(stored.unionByName(added)))
-    moves = materialize(moves.withColumnRenamed("artist_id", "tagged_id"))
+    added, n_added = measure(in_sequence(ALIASES.load(lines), start=last_seq + 1), F.count("*"))
+    latest = stored.where(F.col("seq") > last_seq - n_added).withColumn("seq", F.col("seq") + n_added)
+    if not added.subtract(latest.select(*added.columns)).isEmpty():
+        aliases.append(added)
 
     plays = canonical.read()
-    moved = materialize(lookup(plays, moves, "tagged_id").withColumn("artist_id", F.col("new_id")))
+    as_tagged = plays.withColumns({"old_id": F.col("artist_id"), "artist_id": F.col("tagged_id")})
+    remapped = map_artists(as_tagged, resolve_for_lookup(aliases.read()))
+    moved = materialize(remapped.where("artist_id != old_id"))
     canonical.upsert(moved.select(*plays.columns), ["tagged_id"])
-    aliases.append(added)
-    return moved.groupBy(F.col("tagged_id").alias("artist_id"), "old_id", "new_id").agg(
-        F.count("*").alias("n_rows"), F.sum("play_count").alias("total_plays")
-    )
+    report = moved.groupBy("tagged_id", "old_id", "artist_id").agg(F.count("*"), F.sum("play_count"))
+    return report.toDF("artist_id", "old_id", "new_id", "n_rows", "total_plays")
 
 
 def upsert_play_counts(

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.jobs import maintenance
 from earshot.operators.aliases import canonicalize, resolve
 from earshot.queries import dumps
 from earshot.queries.aliases import canonical_plays
 from earshot.schema import PLAY
 from earshot.sources import published
+from earshot.sources.files import Folder
 from earshot.sources.published import PublishedTable
 from earshot.sources.stored import read_table
 from tests.comparing import rows_of
@@ -45,7 +47,7 @@ def test_a_stop_during_a_write_leaves_the_old_table(spark, table, frame):
 
 
 def test_upserts_replace_and_delete_whole_keys_also_across_compaction(table, frame, monkeypatch):
-    monkeypatch.setattr(published, "MAX_OPEN_WRITES", 3)
+    monkeypatch.setattr(published, "WRITES_PER_MERGE", 3)
     table.create(frame((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     steps = [
         ([(1, "e"), (4, "f")], [], [(1, "e"), (2, "c"), (3, "d"), (4, "f")]),
@@ -57,7 +59,24 @@ def test_upserts_replace_and_delete_whole_keys_also_across_compaction(table, fra
         table.upsert(frame(*rows), ["k"], deleted=frame(*deleted))
         assert rows_of(table.read()) == expected
     assert rows_of(table.read(before=2)) == steps[0][2]
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 2
+
+
+@pytest.mark.parametrize("kind", ["append", "upsert", "add"])
+def test_many_changes_never_rewrite_the_table_or_check_more_markers(spark, table, monkeypatch, kind):
+    monkeypatch.setattr(published, "WRITES_PER_MERGE", 2)
+    checked, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *args: checked.append(args) or has(*args))
+    table.create(spark.range(1_000).selectExpr("id AS k", "1L AS n"))
+    for step in range(11):
+        change = spark.range(1, numPartitions=1).selectExpr(f"{step % 3}L AS k", "10L AS n")
+        getattr(table, kind)(change, *[] if kind == "append" else [["k"]])
+    assert len(checked) == 11
+
+    expected = {"append": (1_011, 1_110), "upsert": (1_000, 1_027), "add": (1_000, 1_110)}
+    assert tuple(table.read().agg(F.count("*"), F.sum("n")).first()) == expected[kind]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 4
+    assert spark.read.option("recursiveFileLookup", True).parquet(table.path).count() <= 1_024
 
 
 def test_reading_some_keys_filters_every_scan_by_their_range(spark, table, capsys):
@@ -110,3 +129,21 @@ def test_an_alias_update_equals_a_rebuild_however_often_it_runs(spark, awkward_d
     assert rows_of(canonical.read().select(*PLAY)) == rebuilt
     assert dumps.apply_alias_update(spark, awkward_dir, str(tmp_path)).count() == 0
     assert rows_of(canonical.read().select(*PLAY)) == rebuilt
+    assert aliases.version() == 1
+
+
+def test_any_alias_update_finishes_a_stopped_one(spark, tmp_path, monkeypatch):
+    aliases, canonical, quarantine = (PublishedTable(spark, f"{tmp_path}/{n}") for n in "acq")
+    aliases.create("seq BIGINT, bad_id BIGINT, good_id BIGINT")
+    raw = spark.createDataFrame([(7, 1, 5), (7, 3, 5)], "user_id LONG, artist_id LONG, play_count INT")
+    maintenance.publish_canonical_plays(raw, aliases.read(), canonical)
+
+    def update(line: str):
+        lines = spark.createDataFrame([(1, line)], "line_no LONG, line STRING")
+        return maintenance.apply_alias_update(lines, aliases, canonical, quarantine)
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="upsert"):
+        patch.delattr(PublishedTable, "upsert")
+        update("1\t2")
+    assert rows_of(update("3\t4")) == [(1, 1, 2, 1, 5), (3, 3, 4, 1, 5)]
+    assert rows_of(canonical.read().select(*PLAY)) == [(7, 2, 5), (7, 4, 5)]
