@@ -8,7 +8,7 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import queries
-from earshot.jobs import ingest, training, workflows
+from earshot.jobs import ingest, repair, training, workflows
 from earshot.operators.model import Settings
 from earshot.operators.recommendations import DEFAULT_LENGTH
 from earshot.operators.sampling import DEFAULT_SEED
@@ -21,6 +21,8 @@ Arguments = argparse.Namespace
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a dump's three text files into typed tables and account for every line."""
+    if args.repair:
+        return repair.load_with_repair(spark, args.dump, args.tables).orderBy("attempt", "source")
     return ingest.load_dataset(spark, args.dump, args.tables, strict=not args.lenient)
 
 
@@ -98,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command(load, common)
     loading.add_argument("dump", help="folder with the three text files")
     loading.add_argument("tables", help="folder for the typed tables")
-    loading.add_argument("--lenient", action="store_true", help="set malformed lines aside")
+    modes = loading.add_mutually_exclusive_group()
+    modes.add_argument("--lenient", action="store_true", help="set malformed lines aside")
+    modes.add_argument("--repair", action="store_true", help="load strictly, then without them")
     command(top_artists, common, dump, count)
     _add_settings(command(recommend, common, dump, user, count), Settings())
     _add_settings(command(inspect_user, common, dump, user, count), workflows.FIRST_LOOK)
@@ -118,14 +122,14 @@ def build_parser() -> argparse.ArgumentParser:
         named = names.add_parser(name, help=purpose, parents=[common, data])
         named.set_defaults(function=function, folder=None)
         if "folder" in inspect.signature(function).parameters:
-            named.add_argument("--folder", help="where the query's tables and state are kept")
+            named.add_argument("--folder", required=True, help="where its tables and state are kept")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     settings = dict(setting.split("=", 1) for setting in args.conf)
-    result = args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)
+    result = args.run(build_session(settings=settings), args)
     if args.output:
         result.write.parquet(args.output)
     else:

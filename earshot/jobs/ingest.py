@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from earshot.operators.aliases import canonicalize, resolve_for_lookup
 from earshot.plans.concurrency import map_concurrently
 from earshot.plans.ordering import number_rows
-from earshot.sources.dump import ALIASES, ARTISTS, DUMP_FILES, PLAYS, DumpFile
+from earshot.plans.scratch import materialize, working_data
+from earshot.sources.dump import ALIASES, DUMP_FILES, PLAYS, DumpFile
 from earshot.sources.published import PublishedTable
 
 
@@ -65,42 +66,38 @@ def in_sequence(rows: DataFrame, start: int = 1) -> DataFrame:
 def load_dataset(spark: SparkSession, folder: str, output: str, strict: bool = True) -> DataFrame:
     """Ingest all three files and return one row per file that accounts for every line.
 
-    A strict run that fails replaces none of the tables.
+    Each file is read once, and all are read before any table is replaced, so a strict run that fails
+    changes nothing.
     """
 
-    def ingest(file: DumpFile) -> DataFrame:
-        rows = ingest_file(spark, file, folder, output, strict)
-        tallies = [
-            rows.select(F.lit("loaded").alias("kind"), F.col(file.id_field).alias("id")),
-            file.read(spark, folder).select(F.lit("line"), F.lit(None)),
-        ]
-        if file.fatal_reasons and not strict:
-            malformed = PublishedTable(spark, f"{output}/quarantine/{file.source}").read()
-            tallies.append(malformed.select(F.lit("malformed"), F.lit(None)))
-        return _account(file.source, reduce(DataFrame.union, tallies))
-
-    if strict:
-        Dump(spark, folder).load(ALIASES).count()
-        reports = [ingest(PLAYS), *map_concurrently(spark, ingest, (ARTISTS, ALIASES))]
-    else:
-        reports = map_concurrently(spark, ingest, DUMP_FILES)
-    return reduce(DataFrame.union, reports)
+    def parse(file: DumpFile) -> tuple[DumpFile, DataFrame]:
+        return file, materialize(file.parse(file.read(spark, folder), strict))
 
-
-def _account(source: str, tallies: DataFrame) -> DataFrame:
-    n_lines, n_loaded, n_malformed = (
-        F.count_if(F.col("kind") == kind) for kind in ("line", "loaded", "malformed")
-    )
-    return tallies.agg(
-        F.lit(source).alias("source"),
-        n_lines.alias("n_lines"),
-        n_loaded.alias("n_loaded"),
-        (n_lines - n_loaded - n_malformed).alias("n_dropped"),
-        n_malformed.alias("n_malformed"),
-        F.count_distinct("id").alias("n_ids"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-    )
+    def publish(parsed: tuple[DumpFile, DataFrame]) -> DataFrame:
+        file, lines = parsed
+        is_loaded, is_malformed = F.col("reason").isNull(), F.col("reason").isin(*file.fatal_reasons)
+        if file.fatal_reasons and not strict:
+            quarantine = PublishedTable(spark, f"{output}/quarantine/{file.source}")
+            quarantine.replace(lines.where(is_malformed).drop("record"))
+        rows = lines.where(is_loaded).select("*", "record.*").drop("record", "line", "reason")
+        table = PublishedTable(spark, f"{output}/{file.source}")
+        table.replace(in_sequence(rows) if file.is_ordered else rows)
+
+        ids = F.when(is_loaded, F.col("record")[file.id_field])
+        return lines.agg(
+            F.lit(file.source).alias("source"),
+            F.count("*").alias("n_lines"),
+            F.count_if(is_loaded).alias("n_loaded"),
+            (F.count("reason") - F.count_if(is_malformed)).alias("n_dropped"),
+            F.count_if(is_malformed).alias("n_malformed"),
+            F.count_distinct(ids).alias("n_ids"),
+            F.min(ids).alias("min_id"),
+            F.max(ids).alias("max_id"),
+        )
+
+    with working_data(spark) as keep:
+        reports = map_concurrently(spark, publish, map_concurrently(spark, parse, DUMP_FILES))
+        return keep(reduce(DataFrame.union, reports))
 
 
 def rejected_lines(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:

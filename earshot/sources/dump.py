@@ -19,6 +19,9 @@ Columns = Callable[[Column], Mapping[str, Column]]
 
 REASONS = ("empty", "field_count", "blank_id", "not_integer", "out_of_range")
 
+# How the error of a strict load begins.
+MALFORMED_MESSAGE = "malformed line in"
+
 
 @dataclass(frozen=True)
 class DumpFile:
@@ -52,6 +55,18 @@ class DumpFile:
             return strict_records(lines, self._records, self._fault)
         return flat_records(lines, self._records)
 
+    def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """Every line's typed ``record``, or else its ``reason`` and the unchanged ``line``."""
+
+        def outcomes(line: Column) -> Column:
+            reason = self._reason(line)
+            rejected = F.when(reason.isNotNull(), line)
+            fields = {"record": self._record(line), "rejected": rejected, "reason": reason}
+            return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+        parsed = strict_records(lines, outcomes, self._fault) if strict else flat_records(lines, outcomes)
+        return parsed.withColumnRenamed("rejected", "line")
+
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add why each line doesn't load (``reason``, null if it does) and ``is_fatal``."""
         checked = lines.withColumn("reason", self._reason(F.col("line")))
@@ -76,15 +91,18 @@ class DumpFile:
 
     def _fault(self, line: Column) -> Column:
         reason = self._reason(line)
-        message = F.format_string(f"malformed line in {self.file_name} (%s)", reason)
+        message = F.format_string(f"{MALFORMED_MESSAGE} {self.file_name} (%s)", reason)
         return F.when(self._is_fatal(reason), message)
 
     def _records(self, line: Column) -> Column:
+        return F.when(self._reason(line).isNull(), F.array(self._record(line)))
+
+    def _record(self, line: Column) -> Column:
         typed = [
             text.try_cast(self.integers.get(name, "string")).alias(name)
             for name, text in self.fields(line).items()
         ]
-        return F.when(self._reason(line).isNull(), F.array(F.struct(*typed)))
+        return F.struct(*typed)
 
 
 def _play_fields(line: Column) -> dict[str, Column]:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 LineRule = Callable[[Column], Column]
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, or a folder of them, as one ``line`` per row, empty lines included."""
@@ -26,6 +28,14 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select(place.alias("line_no"), "line")
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``line`` as a new folder of text files that read back unchanged."""
+    # A text reader takes one mark off the start of a file, so a line's own needs a second.
+    starts_part = F.monotonically_increasing_id() % 2**33 == 0
+    guard = F.when(starts_part & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", guard, "line")).write.text(path)
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """Read the text files that land in ``folder`` as a stream of ``line`` rows."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)

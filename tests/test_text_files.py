@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs.ingest import Dump, ingest_file, load_dataset
+from earshot.jobs.repair import load_with_repair
 from earshot.sources.dump import ALIASES, ARTISTS, PLAYS
 from earshot.sources.lines import flat_records, read_lines, strict_records
 from earshot.sources.published import PublishedTable
@@ -114,6 +115,24 @@ def test_a_failed_strict_load_publishes_nothing(spark, tmp_path, plays, aliases)
     assert {PublishedTable(spark, f"{tmp_path}/{source}").version() for source in LOADED} == {None}
 
 
+def test_a_repaired_dump_loads_strictly_and_every_line_is_accounted_for(spark, tmp_path):
+    plays, aliases = ["1 2 3", "1 2 3", "one bad line", "4 5 -6"], ["9\t8", "", "7\t6"]
+    folder = write_dump(tmp_path / "dump", plays, ["5\tAlpha", "no tab"], aliases)
+    assert rows_of(load_with_repair(spark, folder, str(tmp_path))) == [
+        ("raw", "aliases", False, 3, 0, None, 0, 0),
+        ("raw", "artists", False, 2, 0, None, 0, 0),
+        ("raw", "plays", False, 4, 1, 3, 0, 0),
+        ("repaired", "aliases", True, 3, 0, None, 2, 30),
+        ("repaired", "artists", True, 2, 0, None, 1, 5),
+        ("repaired", "plays", True, 3, 0, None, 3, 15),
+    ]
+    tables = [PublishedTable(spark, f"{tmp_path}/{name}") for name in ("aliases", "quarantine/plays")]
+    assert rows_of(tables[0].read()) == [(1, 9, 8), (2, 7, 6)] and tables[0].version() == 0
+    assert rows_of(tables[1].read()) == [("one bad line", "not_integer")]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_with_repair(spark, f"{tmp_path}/missing", str(tmp_path))
+
+
 def test_line_order_holds_across_files_splits_and_compression(spark, tmp_path, configure):
     configure(
         {
