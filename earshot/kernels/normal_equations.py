@@ -4,61 +4,121 @@ An equation is kept as one row of sums, ``[Σw·yyᵀ, Σt·y, n]``, so that the
 spread over several blocks can simply be added.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from earshot.kernels.arrays import runs, to_lists, to_matrix
 
-_BATCH_VALUES = 2_000_000
+_BATCH_VALUES = 500_000
 
 
-def solve_block(cells: pa.Table, vectors: pa.Table, gram: np.ndarray, reg_param: float) -> pa.Table:
-    """One row per id: its vector in ``values``, or its equation's sums if it ``is_split``."""
-    rank = len(gram)
-    rows = [_rows(np.empty(0, np.int64), False, np.empty((0, rank)))]
-    if not len(cells):
-        return rows[0]
-    matrix = to_matrix(vectors["features"], rank)
-    others = np.asarray(pc.index_in(cells["other_id"], vectors["other_id"].combine_chunks()))
-    ids, weight, target, n_positive, is_split = (
-        np.asarray(cells[name]) for name in ("id", "weight", "target", "n_positive", "is_split")
+class Cells(NamedTuple):
+    """Cells in the order of their ``ids``; ``others`` are rows of the other side's matrix."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    n_positive: np.ndarray
+    others: np.ndarray
+    absolute_plays: np.ndarray
+    positive_plays: np.ndarray
+    positive_rows: np.ndarray
+
+
+def arrange(cells: pa.Table, key: str, others: np.ndarray) -> Cells:
+    """Group a table of confidence cells by its column ``key``."""
+    order = np.argsort(cells[key].to_numpy(), stable=True)
+    ids, *sums = (
+        cells[name].to_numpy()[order]
+        for name in (key, "absolute_plays", "positive_plays", "n_positive")
     )
+    starts, sizes = runs(ids)
+    compact = [a.astype(np.min_scalar_type(a.max(initial=0))) for a in (others[order], *sums)]
+    return Cells(ids[starts], sizes, np.add.reduceat(sums[-1], starts), *compact)
 
-    order = np.argsort(ids, kind="stable")
-    starts, sizes = runs(ids[order])
-    # Ids with equally many cells form a regular stack that one batched product can handle.
-    for size in np.unique(sizes):
-        alike = starts[sizes == size]
-        step = max(1, _BATCH_VALUES // (rank * (size + rank)))
-        for first in range(0, len(alike), step):
-            at = order[alike[first : first + step, None] + np.arange(size)]
-            stack = matrix[others[at]]
-            left = (stack * weight[at][:, :, None]).transpose(0, 2, 1) @ stack
-            right = (target[at][:, None, :] @ stack)[:, 0]
-            sums = np.column_stack([left.reshape(len(at), -1), right, n_positive[at].sum(axis=1)])
-            owners, split = ids[at[:, 0]], is_split[at[:, 0]]
-            rows.append(_rows(owners[~split], False, _solve(sums[~split], gram, reg_param)))
-            if split.any():
-                rows.append(_rows(owners[split], True, sums[split]))
-    return pa.concat_tables(rows).combine_chunks()
+
+def equation_sums(cells: Cells, matrix: np.ndarray, alpha: float) -> np.ndarray:
+    """Each id's row of sums over these cells."""
+    rank = matrix.shape[1]
+    sums = np.empty((len(cells.ids), rank * rank + rank + 1))
+    for rows, stack, weight, target in _stacks(cells, matrix, alpha):
+        left, right = (stack * weight).mT @ stack, stack.mT @ target
+        parts = [left.reshape(len(rows), -1), right[:, :, 0], cells.n_positive[rows]]
+        sums[rows] = np.column_stack(parts)
+    return sums
+
+
+def solve_sums(sums: np.ndarray, gram: np.ndarray, reg_param: float) -> np.ndarray:
+    """The vector of each complete row of sums."""
+    rank = len(gram)
+    left, right, n_positive = np.split(sums, [rank * rank, -1], axis=1)
+    ridge = reg_param * n_positive.clip(1)[:, :, None] * np.eye(rank)
+    return np.linalg.solve(left.reshape(-1, rank, rank) + gram + ridge, right[:, :, None])[:, :, 0]
+
+
+def solve_cells(
+    cells: Cells, matrix: np.ndarray, gram: np.ndarray, alpha: float, reg_param: float
+) -> np.ndarray:
+    """The vector of each id, all of whose cells are here.
+
+    In the eigenbasis of ``gram`` all but the cells' own term is diagonal. An id with fewer cells
+    than the rank, as most have, then needs only a system of that size (the Woodbury identity).
+    """
+    rank = len(gram)
+    spectrum, basis = np.linalg.eigh(gram)
+    solved = np.empty((len(cells.ids), rank))
+    for rows, stack, weight, target in _stacks(cells, matrix @ basis, alpha):
+        diagonal = spectrum.clip(0) + reg_param * cells.n_positive[rows, None].clip(1)
+        if stack.shape[1] < rank:
+            scaled = (stack / diagonal[:, None]).mT
+            left = weight * (stack @ scaled) + np.eye(stack.shape[1])
+            solved[rows] = (scaled @ np.linalg.solve(left, target))[:, :, 0]
+        else:
+            left = (stack * weight).mT @ stack
+            left[:, range(rank), range(rank)] += diagonal
+            solved[rows] = np.linalg.solve(left, stack.mT @ target)[:, :, 0]
+    return solved @ basis.T
+
+
+def solve_block(
+    cells: pa.Table, vectors: pa.Table, gram: np.ndarray, alpha: float, reg_param: float
+) -> pa.Table:
+    """One row per id: its vector in ``values``, or its equation's sums if it ``is_split``."""
+    matrix, known = to_matrix(vectors["features"], len(gram)), vectors["other_id"].combine_chunks()
+    whole, split = (
+        arrange(part, "id", pc.index_in(part["other_id"], known).to_numpy())
+        for part in (cells.filter(~pc.field("is_split")), cells.filter(pc.field("is_split")))
+    )
+    solved = _rows(whole.ids, False, solve_cells(whole, matrix, gram, alpha, reg_param))
+    pieces = _rows(split.ids, True, equation_sums(split, matrix, alpha))
+    return pa.concat_tables([solved, pieces]).combine_chunks()
 
 
 def solve_pieces(pieces: pa.Table, gram: np.ndarray, reg_param: float) -> pa.Table:
     """Add up one split id's sums, a row for each block that it is in, and solve."""
     rank = len(gram)
     sums = to_matrix(pieces["values"], rank * rank + rank + 1).sum(axis=0, keepdims=True)
-    return _rows(np.asarray(pieces["id"])[:1], False, _solve(sums, gram, reg_param))
+    return _rows(np.asarray(pieces["id"])[:1], False, solve_sums(sums, gram, reg_param))
 
 
-def _solve(sums: np.ndarray, gram: np.ndarray, reg_param: float) -> np.ndarray:
-    rank = len(gram)
-    solved = np.zeros((len(sums), rank))
-    active = sums[:, -1] > 0
-    left, right, n_positive = np.split(sums[active], [rank * rank, -1], axis=1)
-    left = left.reshape(-1, rank, rank) + gram + reg_param * n_positive[:, :, None] * np.eye(rank)
-    solved[active] = np.linalg.solve(left, right[:, :, None])[:, :, 0]
-    return solved
+def _stacks(cells: Cells, matrix: np.ndarray, alpha: float) -> Iterator[tuple]:
+    """Ids with about equally many cells, padded to a stack that one batched product can handle."""
+    rank, starts = matrix.shape[1], np.cumsum(cells.sizes) - cells.sizes
+    grain = 2 ** (np.log2(cells.sizes).astype(int) - 1).clip(0)
+    padded = -(-cells.sizes // grain) * grain
+    for size in np.unique(padded):
+        alike = np.flatnonzero(padded == size)
+        step = max(1, _BATCH_VALUES // (rank * (size + rank)))
+        for first in range(0, len(alike), step):
+            rows = alike[first : first + step]
+            present = np.arange(size) < cells.sizes[rows, None]
+            at = starts[rows, None] + np.arange(size) * present
+            weight = alpha * cells.absolute_plays[at] * present
+            target = (alpha * cells.positive_plays[at] + cells.positive_rows[at]) * present
+            yield rows, matrix.take(cells.others[at], axis=0), weight[..., None], target[..., None]
 
 
 def _rows(ids: np.ndarray, is_split: bool, values: np.ndarray) -> pa.Table:

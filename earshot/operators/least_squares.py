@@ -5,13 +5,9 @@ Datasets" (ICDM 2008). With y the other side's vectors and w = alpha × |play_co
 solves (G + Σw·yyᵀ + λnI)x = Σ⁺(1+w)y. G sums yyᵀ over the whole other side, Σ runs over the id's
 rows and Σ⁺ over the n of them with a count above zero. Without such a row x is zero.
 
-MLlib solves the same equation, but can neither start from given vectors nor divide one id's rows
-between tasks. Both sides of the equation are sums, so here a heavy id is spread over blocks.
+Both sides of the equation are sums, so a heavy id's rows can be spread over blocks.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,32 +56,21 @@ class SideSolver:
             ((bucket_of(self._n_blocks, self._id) + piece) % self._n_blocks).alias("block"),
             F.col(self._id).cast("long").alias("id"),
             F.col(self._other_id).cast("long").alias("other_id"),
-            (float(settings.alpha) * F.col("absolute_plays")).alias("weight"),
-            (float(settings.alpha) * F.col("positive_plays") + F.col("n_positive")).alias("target"),
+            "absolute_plays",
+            "positive_plays",
             "n_positive",
             F.col("n_pieces").isNotNull().alias("is_split"),
         )
-        self._blocks = by_block(placed, self._n_blocks).sortWithinPartitions("block")
-        self._needs = self._blocks.select("block", "other_id").distinct()
-
-    @contextmanager
-    def cached(self) -> Iterator["SideSolver"]:
-        """Keep the blocks in place, so that repeated solving shuffles vectors only."""
-        self._blocks.persist()
-        self._needs.persist()
-        try:
-            yield self
-        finally:
-            self._needs.unpersist()
-            self._blocks.unpersist()
-
-    def solve(self, others: DataFrame, others_gram: np.ndarray | None = None) -> DataFrame:
+        self._blocks = by_block(placed, self._n_blocks)
+        self._needs = placed.select("block", "other_id").distinct()
+
+    def solve(self, others: DataFrame) -> DataFrame:
         """This side's vectors, materialized. An id that ``others`` lacks counts as all zeros."""
-        rank, reg_param = self._settings.rank, self._settings.reg_param
-        shared = gram(others, rank) if others_gram is None else others_gram
+        rank, reg_param = self._settings.rank, float(self._settings.reg_param)
+        shared, alpha = gram(others, rank), float(self._settings.alpha)
 
         def on_block(cells: pa.Table, vectors: pa.Table) -> pa.Table:
-            return solve_block(cells, vectors, shared, reg_param)
+            return solve_block(cells, vectors, shared, alpha, reg_param)
 
         def on_pieces(pieces: pa.Table) -> pa.Table:
             return solve_pieces(pieces, shared, reg_param)
@@ -106,20 +91,6 @@ class SideSolver:
         return materialize(solved.select("id", "values").toDF(self._id, "features"))
 
 
-def alternate(plays: DataFrame, users: DataFrame, settings: Settings) -> Iterator[FactorModel]:
-    """The model after each of ``settings.iterations`` that start from ``users``, artists first.
-
-    Exhaust or close the iterator to release its cached blocks.
-    """
-    cells = materialize(confidence_cells(plays))
-    artist_solver, user_solver = (SideSolver(cells, side, settings) for side in (ARTIST, USER))
-    with artist_solver.cached(), user_solver.cached():
-        for _ in range(settings.iterations):
-            artists = artist_solver.solve(users)
-            users = user_solver.solve(artists)
-            yield FactorModel(users, artists, settings.rank)
-
-
 def fold_in(plays: DataFrame, model: FactorModel, side: str, settings: Settings) -> DataFrame:
     """Vectors for the ids of one ``side`` that ``model`` lacks, without retraining.
 

@@ -108,13 +108,10 @@ class FactorModel:
 
 
 def rows_per_id(plays: DataFrame) -> DataFrame:
-    """Each user and artist (``side``, ``id``), its ``n_rows`` and whether any count is positive."""
+    """Each user and artist (``side``, ``id``) and its ``n_rows``."""
     both_sides = F.expr(f"stack(2, '{USER}', bigint(user_id), '{ARTIST}', bigint(artist_id))")
-    return (
-        plays.select(both_sides.alias("side", "id"), "play_count")
-        .groupBy("side", "id")
-        .agg(F.count("*").alias("n_rows"), F.bool_or(F.col("play_count") > 0).alias("is_active"))
-    )
+    ids = plays.select(both_sides.alias("side", "id"))
+    return ids.groupBy("side", "id").agg(F.count("*").alias("n_rows"))
 
 
 def gram(vectors: DataFrame, rank: int) -> np.ndarray:

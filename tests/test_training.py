@@ -7,10 +7,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from earshot.jobs import evaluation, training, tuning
+from earshot.jobs import evaluation, promotion, training, tuning
 from earshot.operators import als
 from earshot.operators.model import FactorModel, Settings
 from earshot.operators.sampling import sides, split_by_pair
+from earshot.plans.limits import TRAINING_BLOCK_ROWS
 from earshot.plans.scratch import SHARED_FOLDER_SETTING, materialize
 from earshot.queries import inputs, stored_model
 from earshot.queries import training as queries
@@ -18,6 +19,7 @@ from earshot.sources.published import PublishedTable
 from tests import brute_force, made_up
 from tests.brute_force import assert_same_vectors, solve_side, vectors_of
 from tests.comparing import rows_of, sql_frame
+from tests.settings import AS_IF_HUGE
 
 PLAYS = "user_id LONG, artist_id LONG, play_count INT"
 QUICK = Settings(rank=4, iterations=6)
@@ -48,8 +50,11 @@ def held_resources(spark) -> tuple[int, set[Path]]:
     return len(spark.sparkContext._jsc.getPersistentRDDs()), files
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_trained_vectors_solve_their_equations_and_reload(spark, request, tmp_path, folder):
+@pytest.mark.parametrize(("folder", "block_rows"), [("small_dir", 3_000), ("awkward_dir", 10**6)])
+def test_trained_vectors_solve_their_equations_and_reload(
+    spark, request, configure, tmp_path, folder, block_rows
+):
+    configure({TRAINING_BLOCK_ROWS.setting: block_rows})
     data_dir = request.getfixturevalue(folder)
     plays = brute_force.canonical_plays(data_dir)
     result = queries.train_als(spark, data_dir, str(tmp_path))
@@ -61,21 +66,34 @@ def test_trained_vectors_solve_their_equations_and_reload(spark, request, tmp_pa
 
     next_artists = solve_side(plays, "artist", users)
     next_loss = brute_force.loss(plays, solve_side(plays, "user", next_artists), next_artists)
-    assert next_loss > 0.98 * brute_force.loss(plays, users, artists)
+    zero_loss = brute_force.loss(plays, *({key: 0 * v for key, v in s.items()} for s in (users, artists)))
+    assert brute_force.loss(plays, users, artists) < min(next_loss / 0.98, zero_loss)
 
     reloaded, settings = training.load_model(PublishedTable(spark, f"{tmp_path}/model"))
     assert settings == Settings()
     assert rows_of(reloaded.vectors()) == rows_of(result.drop("n_rows"))
 
 
-def test_an_id_too_heavy_for_one_block_is_solved_in_pieces(spark, awkward_dir, as_if_huge):
-    prepared = als.TrainingSet(materialize(inputs.canonical(spark, awkward_dir)))
-    assert not prepared.uses_mllib
-    n_cached, _ = held_resources(spark)
-    users, artists = both_sides(prepared.fit(Settings(3, reg_param=0.5, alpha=2, iterations=2)))
+def test_blocks_partitions_and_heavy_ids_do_not_change_the_fit(spark, awkward_dir, configure):
+    plays = materialize(inputs.canonical(spark, awkward_dir))
+    settings = Settings(3, reg_param=0.5, alpha=2, iterations=6)
+    in_one_block = both_sides(als.fit(plays, settings))
+    configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": 3})
+    users, artists = both_sides(als.fit(plays.repartition(5), settings))
+    for found, expected in zip((users, artists), in_one_block):
+        assert_same_vectors(found, expected, tolerance=1e-5)
     expected = solve_side(brute_force.canonical_plays(awkward_dir), "user", artists, 2, 0.5)
     assert_same_vectors(users, expected, tolerance=1e-4)
-    assert held_resources(spark)[0] == n_cached
+
+
+def test_no_block_holds_a_user_or_an_artist_with_a_third_of_all_rows(spark, configure):
+    configure({TRAINING_BLOCK_ROWS.setting: 9_000})
+    plays = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, -1, id DIV 3) user_id", "IF(id % 3 = 1, -1, id DIV 2) artist_id", "1 play_count"
+    )
+    for blocks in als.TrainingSet(plays)._blocks.values():
+        sizes = [len(row.payload) for row in blocks.collect()]
+        assert len(sizes) == 10 and max(sizes) < 1.2 * np.mean(sizes)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +108,7 @@ def test_ids_without_a_positive_count_get_zero_vectors(spark, rows):
 
 
 def test_the_seed_decides_the_fit(taste_groups):
-    prepared = als.TrainingSet(taste_groups, reuse=True)
+    prepared = als.TrainingSet(taste_groups)
     first, again, other = (
         both_sides(prepared.fit(replace(QUICK, iterations=2, seed=seed)))[0] for seed in (1, 1, 2)
     )
@@ -153,6 +171,30 @@ def test_a_warm_start_resumes_and_equals_three_plain_iterations(
         assert_same_vectors(from_entries(result.where(f"side = '{side}'").drop("side")), expected)
 
 
+def test_a_warm_start_on_new_plays_does_not_reuse_the_finished_one(spark, taste_groups, tmp_path):
+    table, settings = PublishedTable(spark, str(tmp_path)), Settings(rank=2, iterations=1)
+    start = spark.range(200).selectExpr("id AS user_id", "array(1F, float(id % 4)) AS features")
+    for plays, n_users in ((taste_groups.where("user_id > 0"), 199), (taste_groups, 200)):
+        assert training.warm_start(plays, start, table, settings).users.count() == n_users
+    assert training.load_model(table)[0].users.count() == 200
+
+
+def test_only_a_better_candidate_goes_live(spark, taste_groups, tmp_path):
+    earlier, later = sides(split_by_pair(taste_groups))
+    live, weak = PublishedTable(spark, str(tmp_path)), Settings(rank=1, iterations=1)
+
+    def promote(stored: FactorModel, settings: Settings) -> list:
+        return promotion.promote_if_better(earlier, later, stored, live, settings).collect()
+
+    old, new = promote(als.fit(earlier.where("user_id > 0"), weak), QUICK)
+    assert (old.n_vectors, old.is_live, new.n_vectors, new.is_live) == (299, False, 300, True)
+    assert old.n_positives == new.n_positives == later.where("user_id > 0").count()
+    assert new.auc > 0.8 > old.auc
+
+    old, new = promote(training.load_model(live)[0], weak)
+    assert old.is_live and not new.is_live and training.load_model(live)[1] == QUICK
+
+
 def test_trial_pairs_are_cold_exactly_when_training_lacks_an_id(spark, awkward_dir):
     plays = brute_force.canonical_plays(awkward_dir)
     found = queries.als_pair_scores(spark, awkward_dir).toPandas()
@@ -216,10 +258,14 @@ def test_tuning_resumes_and_publishes_the_best_setting(spark, taste_groups, tmp_
     assert published.version() is None
     ranked = tune().select("position", "rank", "n_published")
     assert fitted == [4, 1, 1, 4]
-    assert PublishedTable(spark, f"{tmp_path}/pairs").version() == 0
+    (run,) = tmp_path.glob("run-*")
+    assert PublishedTable(spark, f"{run}/pairs").version() == 0
     assert rows_of(ranked) == [(1, 4, 300), (2, 1, 0)]
     assert training.load_model(published)[1] == QUICK
 
+    tuning.tune_and_publish(taste_groups.where("user_id > 0"), str(tmp_path), published, grid[:1])
+    assert fitted[4:] == [1, 1]
+
 
 def test_equal_results_are_ranked_by_their_settings_descending(spark):
     rows = [(0.7, 5, 1.0, 1.0), (0.5, 30, 1.0, 40.0), (0.5, 30, 1.0, 1.0), (0.5, 30, 0.1, 40.0)]
