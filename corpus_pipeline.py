@@ -16,7 +16,7 @@ from earshot.plans.scratch import materialize, working_data
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
     return toxicity.remove_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
