@@ -70,7 +70,7 @@ def encode(
     ``round_trip`` decodes them again in the same pass, into the binary column ``decoded``.
     ``compiled`` has ``tiktoken`` make the merges, which gives the same ids in half the time.
     """
-    if id_bytes is not None and (id_bytes not in (2, 4) or vocabulary.first_free_id > 256**id_bytes):
+    if id_bytes not in (None, 2, 4) or vocabulary.first_free_id > 256 ** (id_bytes or 4):
         raise ValueError(f"the vocabulary's ids can't be packed in {id_bytes} bytes")
     tables = vocabulary.broadcast(docs.sparkSession)
 

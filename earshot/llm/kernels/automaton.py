@@ -84,7 +84,7 @@ def _split(automaton: Automaton, source: int, symbol: int) -> int:
 
 
 def search(automaton: Automaton, texts: list[bytes]) -> dict:
-    """Per text: ``n_words``, the ``longest_match`` with a window, the hit ``spans`` and their items."""
+    """Per text: ``n_words``, the ``longest_match`` that counts, hit ``spans`` and their items."""
     words = Words(texts, NOT_ALPHANUMERIC)
     known = [automaton.symbols.get(word, -1) for word in words.vocabulary]
     symbols, owners = np.array(known, np.int32)[words.ids], words.owners()
@@ -114,7 +114,7 @@ def search(automaton: Automaton, texts: list[bytes]) -> dict:
 
 
 def _stream(automaton: Automaton, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Each occurrence of a window: its end, the longest match ending there, its state and length."""
+    """Each occurrence of a window: its end, the longest match there, its state and its length."""
     _, moves, longest, link, windows, next_window = automaton
     places = np.flatnonzero(symbols >= 0)
     state = matched = end = 0

@@ -83,7 +83,8 @@ class Coder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of each text, slice by slice. Each distinct word is merged only once."""
-        parts = [pretokens.split(part.to_pylist(), self._classes) for part in bounded_slices([texts])]
+        slices = bounded_slices([texts])
+        parts = [pretokens.split(part.to_pylist(), self._classes) for part in slices]
         text_bounds = [bounds for _, bounds in parts]
         words = pa.chunked_array([part for part, _ in parts]).dictionary_encode().combine_chunks()
         del parts

@@ -57,7 +57,8 @@ def link_tile(tile: pa.Table, min_matches: int, percent: int) -> pa.Table:
 
     postings, n_postings = flatten(tile["prefix"])
     meet = _shared_counts(postings, n_postings) > 0
-    one, other = (side.astype(np.int32) for side in np.nonzero(meet & (components[:, None] < components)))
+    meet &= components[:, None] < components
+    one, other = (side.astype(np.int32) for side in np.nonzero(meet))
     signatures = flatten(tile["signature"])[0].astype(np.int32).reshape(len(tile), -1)
     retained = _has_matches(signatures, one, other, min_matches)
     one, other = one[retained], other[retained]
@@ -71,8 +72,10 @@ def link_tile(tile: pa.Table, min_matches: int, percent: int) -> pa.Table:
     return pa.table({"high": ids[roots != ids], "low": roots[roots != ids]})
 
 
-def _has_matches(signatures: np.ndarray, one: np.ndarray, other: np.ndarray, least: int) -> np.ndarray:
-    """Count each pair's collisions, skipping the rest of its coordinates once it can't get there."""
+def _has_matches(
+    signatures: np.ndarray, one: np.ndarray, other: np.ndarray, least: int
+) -> np.ndarray:
+    """Count each pair's collisions, skipping its other coordinates once it can't have enough."""
     misses, allowed = np.zeros(len(one), np.int16), N_COORDINATES - least
     for start in range(0, N_COORDINATES, _COORDINATES_PER_PROBE):
         part = np.ascontiguousarray(signatures[:, start : start + _COORDINATES_PER_PROBE])
@@ -93,14 +96,16 @@ def _shared_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     places = place_in_run(values[by_value]) * np.repeat(is_short, lengths)
     for distance in range(1, _LONGEST_MERGED_LIST):
         later = np.flatnonzero(places >= distance)
-        np.add.at(counts.ravel(), owners[later] * len(sizes) + owners[later - distance], np.int32(1))
+        pairs = owners[later] * len(sizes) + owners[later - distance]
+        np.add.at(counts.ravel(), pairs, np.int32(1))
     counts = counts + counts.T
 
     # Long lists are multiplied as 0/1 columns. Those that start alike mostly hold the same sets.
     long_lists = np.flatnonzero(~is_short)
     long_lists = long_lists[np.argsort(owners[starts[long_lists]], stable=True)]
     for lists in np.array_split(long_lists, 1 + len(long_lists) // _LISTS_PER_PRODUCT):
-        touched, rows = np.unique(owners[ranges(starts[lists], lengths[lists])], return_inverse=True)
+        entries = owners[ranges(starts[lists], lengths[lists])]
+        touched, rows = np.unique(entries, return_inverse=True)
         columns = np.zeros((len(touched), len(lists)), np.float32)
         columns[rows, np.repeat(np.arange(len(lists)), lengths[lists])] = 1
         counts[np.ix_(touched, touched)] += (columns @ columns.T).astype(np.int32)

@@ -52,7 +52,7 @@ def join_totals(blocks: pa.Table) -> pa.Table:
 def score(
     segment: pa.Table, answers: pa.Table, order: int, key_bits: int, backoff: float
 ) -> pa.Table:
-    """Sum each text's log scores. Those of single words still lack the division by the corpus size."""
+    """Sum each text's log scores. Single words are not yet divided by the size of the corpus."""
     hashes, owners, places = _words(segment)
     is_counted = segment["is_counted"].to_numpy()
     totals = [_unpack(block) for block in answers.sort_by("partition")["totals"].to_pylist()]
@@ -118,7 +118,7 @@ def _ngrams(hashes: np.ndarray, places: np.ndarray, order: int, key_bits: int) -
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Small numbers compress well once their first bytes, their second bytes and so on are apart."""
+    """Small numbers compress well once their first bytes, second bytes and so on are apart."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 

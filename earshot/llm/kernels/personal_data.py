@@ -40,7 +40,7 @@ KINDS = {
 
 
 def find_entities(texts: list[bytes], protected: str | None, reach: int) -> dict:
-    """Each text's matches, with hashes of the entity, its context and the terms within ``reach``."""
+    """Each text's matches, with hashes of the entity, its context and the terms in ``reach``."""
     matches = [list(_matches(text, protected)) for text in texts]
     words = Words([text if found else b"" for text, found in zip(texts, matches)], NOT_ALPHANUMERIC)
     terms, spans = _term_hashes(words)[words.ids], words.spans(np.arange(len(words.ids)))
@@ -81,7 +81,8 @@ def locate_terms(texts: list[bytes], wanted: np.ndarray) -> dict:
 
 def _matches(text: bytes, protected: str | None) -> Iterator[tuple[str, int, int, str]]:
     has_numbers = len(text.translate(None, _NOT_DIGITS)) >= 4
-    kinds = {k: rule for k, rule in KINDS.items() if (b"@" in text if k == "email" else has_numbers)}
+    is_possible = dict.fromkeys(KINDS, has_numbers) | {"email": b"@" in text}
+    kinds = {kind: rule for kind, rule in KINDS.items() if is_possible[kind]}
     kinds |= {"protected": (protected, bool)} if protected else {}
     for kind, (pattern, is_valid) in kinds.items():
         for match in regex.finditer(pattern, text.decode()):

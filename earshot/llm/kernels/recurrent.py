@@ -13,12 +13,13 @@ _DIRECTIONS = (("forward", 1), ("backward", -1))
 
 def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Weights:
     """Random weights for inputs whose last feature is the constant 1."""
-    shapes = {"attention": (n_hidden, 2 * n_hidden), "query": (n_hidden,), "output": (2 * n_hidden,)}
+    n_both = 2 * n_hidden
+    shapes = {"attention": (n_hidden, n_both), "query": (n_hidden,), "output": (n_both,)}
     for name, _ in _DIRECTIONS:
         shapes[f"{name}_input"] = (3 * n_hidden, n_inputs)
         shapes[f"{name}_state"] = (3 * n_hidden, n_hidden)
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-    return {name: value.astype(np.float32) for name, value in (weights | {"bias": np.zeros(1)}).items()}
+    return {name: np.float32(value) for name, value in (weights | {"bias": [0]}).items()}
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ class Spellings:
 
 
 class Windows:
-    """All windows of a batch of texts. Every word is in one or two; a text without words has none."""
+    """All windows of a batch of texts. Every word is in one or two of them."""
 
     def __init__(self, texts: list[bytes]) -> None:
         lowered = [text.decode().lower().encode() for text in texts]
@@ -82,7 +82,8 @@ class Windows:
         for start in range(0, len(logits), _WINDOWS_PER_PASS):
             chosen = slice(start, start + _WINDOWS_PER_PASS)
             ids, present = self.word_ids(chosen)
-            logits[chosen] = recurrent.forward(model, inputs.take(ids, axis=0).mT, np.float32(present))
+            steps = inputs.take(ids, axis=0).mT
+            logits[chosen] = recurrent.forward(model, steps, np.float32(present))
         return logits
 
     def worst(self, values: np.ndarray) -> np.ndarray:
@@ -147,14 +148,16 @@ def _evidence(windows: Windows, labels: np.ndarray) -> Iterator[Weights]:
     counted = is_new & np.roll(is_new, 1)
     ids, is_toxic = words.ids[counted], labels[words.owners()[counted]]
 
-    prefixes, sizes = map(np.concatenate, zip(*((s.prefixes, s.sizes) for s in windows.spellings())))
+    parts = ((part.prefixes, part.sizes) for part in windows.spellings())
+    prefixes, sizes = map(np.concatenate, zip(*parts))
     encoded = pa.array(prefixes).dictionary_encode()
     toxic, harmless = (
         np.bincount(encoded.indices, np.repeat(np.bincount(ids[side], minlength=len(sizes)), sizes))
         for side in (is_toxic, ~is_toxic)
     )
     odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
-    prefixes, toxic, harmless = (a[toxic > 2] for a in (encoded.dictionary.to_numpy(), toxic, harmless))
+    columns = (encoded.dictionary.to_numpy(), toxic, harmless)
+    prefixes, toxic, harmless = (column[toxic > 2] for column in columns)
     for n_toxic, n_harmless in ((toxic, harmless), (toxic - 1, harmless), (toxic, harmless - 1)):
         ratios = (n_toxic - 1.5 * np.sqrt(n_toxic)) / (n_harmless.clip(0) * odds + 0.3)
         telling = np.argsort(ratios, stable=True)[(ratios <= 1).sum() :]

@@ -66,7 +66,8 @@ def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
     def try_rule(state: Column, number: Column) -> Column:
         rest = F.regexp_replace(state["rest"], patterns[number], F.lit("<used>"))
-        matched = F.struct(rest.alias("rest"), F.array_append(state["rules"], number).alias("rules"))
+        numbers = F.array_append(state["rules"], number)
+        matched = F.struct(rest.alias("rest"), numbers.alias("rules"))
         return F.when(F.regexp_like(state["rest"], patterns[number]), matched).otherwise(state)
 
     def report(numbers: Column) -> Column:

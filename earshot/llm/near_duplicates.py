@@ -171,7 +171,7 @@ def _open_seats(members: DataFrame) -> DataFrame:
     entries = members.select("doc_id", "component", "met_in", F.explode("prefix").alias("posting"))
     open_lists = (
         entries.groupBy("posting")
-        .agg(F.expr("min(component) < max(component) AND min(met_in) < max(met_in)").alias("is_open"))
+        .agg(F.expr("min(component) < max(component) AND min(met_in) < max(met_in) AS is_open"))
         .where("is_open")
     )
     entries = materialize(lookup(entries, open_lists, "posting", "left_semi"))

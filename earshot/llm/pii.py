@@ -71,7 +71,7 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Return every row with its spans replaced. A text without any, also a null one, is unchanged."""
+    """Every row with its spans replaced. A text without any, also a null one, is unchanged."""
     marked, spans = _with_spans(docs, disclosure)
     return marked.withColumn("text", rewritten_text(F.col(spans))).drop(spans)
 
@@ -84,7 +84,8 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str
 
     key, spans = unused_name(), unused_name()
     kind_order = F.array_position(F.lit(list(ALL_KINDS)), F.col("kind")).alias("kind_order")
-    ordered = F.sort_array(F.collect_set(F.struct("start", kind_order, "end", "kind", "replacement")))
+    entry = F.struct("start", kind_order, "end", "kind", "replacement")
+    ordered = F.sort_array(F.collect_set(entry))
     by_row, n_spans = measure(
         found.groupBy(F.col("row").alias(key)).agg(
             F.transform(ordered, lambda span: span.dropFields("kind_order")).alias(spans)

@@ -1,6 +1,6 @@
 """Ready-made corpus reports, each a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, and for some reports ``labels`` or ``benchmark``. A ``*_SQL`` constant
+The folder holds ``documents``, and for some ``labels`` or ``benchmark``. A ``*_SQL`` constant
 states a report's main columns plainly, in DuckDB's dialect; the tests hold the report to it.
 """
 
@@ -55,7 +55,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(VOCABULARY_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     return bpe.encode(docs, vocabulary, id_bytes=4, round_trip=True).select(
         "doc_id",
         "n_tokens",
@@ -71,7 +72,8 @@ def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as shards in training order, and list every record as it reads back."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(VOCABULARY_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     layout, folder = training_order.Layout(vocabulary.first_free_id), folder or new_folder(spark)
     encoded = bpe.encode(docs, vocabulary, layout.id_bytes, compiled=True)
     training_order.write_shards(encoded, folder, layout)
@@ -140,7 +142,7 @@ QUALITY_VERDICTS_SQL = rf"""
 WITH cut AS (
     SELECT doc_id, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF line ~ '(?s).*[^\x20\x09-\x0D].*'] AS lines
+           [l FOR l IN string_split(whole, chr(10)) IF l ~ '(?s).*[^\x20\x09-\x0D].*'] AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(len(words) - 2)) AS start,
@@ -157,9 +159,11 @@ measured AS (
            coalesce(n_covered, 0) AS n_repeat_words, len(lines) AS n_lines,
            len(regexp_extract_all(whole, '\p{{Lu}}')) AS n_capitals,
            len(regexp_extract_all(whole, '[0-9]')) AS n_digits,
-           len([1 FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•◦][\s\v]')]) AS n_bullet_lines,
-           len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_cut_off_lines,
-           len(regexp_extract_all(whole, '[\x00-\x08\x0E-\x1F�]')) AS n_broken
+           len([1 FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•◦][\s\v]+[^\s\v]')])
+               AS n_bullet_lines,
+           len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')])
+               AS n_cut_off_lines,
+           len(regexp_extract_all(whole, '[\x00-\x08\x0E-\x1F\x{{FFFD}}]')) AS n_broken
     FROM cut LEFT JOIN repeats USING (doc_id)),
 judged AS (
     SELECT *, [{", ".join(quality.RULES.values())}] AS fails,

@@ -32,14 +32,15 @@ SECRET_WORDS = "apikey auth bearer credential key passwd password private pwd se
 HARMLESS_WORDS = "checksum commit digest etag hash id md5 revision sha1 sha256 trace uuid".split()
 
 # Words near a candidate, or in a path, that mark it as made up; and those of paths with real keys.
-EXAMPLE_WORDS = "doc docs dummy example examples fake fixtures mock readme sample test tests".split()
+EXAMPLE_WORDS = "docs dummy example examples fake fixtures mock readme sample test tests".split()
 CONFIG_WORDS = "conf config credentials deploy env ini prod production properties settings".split()
 
 # A long token with letters and digits, or any value that is assigned to a name for a credential.
 _TOKEN = "[A-Za-z0-9+/_-]"
 _CANDIDATE = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){_TOKEN}++=*+"
-    r"""|(?<=[:="' ])(?<=[:=] ?["']?)(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?)"""
+    r"""|(?<=[:="' ])(?<=[:=] ?["']?)"""
+    r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?)"""
     r"""[^\s"',;]{6,}+"""
 )
 _CONTEXT_CHARACTERS = 40
@@ -56,7 +57,7 @@ class Forest:
 
 
 def candidates(docs: DataFrame, path: Column | str | None = None) -> DataFrame:
-    """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after``, ``path``.
+    """Rows of ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after`` and ``path``.
 
     Positions are in code points and the end is exclusive. A null or empty text has no candidates,
     and a repeated row has its candidates listed once. Label these rows to train a forest.
@@ -105,7 +106,7 @@ def fit(
     """Train on rows of ``value``, ``before``, ``after``, ``path`` and the label ``is_secret``.
 
     Rows without a label or a value are ignored, and a null context or path is an empty one. At most
-    ``max_findings`` distinct rows are used, chosen by hash. Without any, every candidate is a secret.
+    ``max_findings`` distinct rows are used, chosen by hash. Without any, everything is a secret.
     """
     columns = ["value", "before", "after", "path", F.col("is_secret").cast("double")]
     labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()

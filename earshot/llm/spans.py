@@ -8,7 +8,7 @@ from earshot.llm.documents import whole_text
 
 
 def rewritten_text(edits: Column) -> Column:
-    """The column ``text`` after an array of edits, each with ``start``, ``end`` and ``replacement``.
+    """The column ``text`` after an array of edits with ``start``, ``end`` and ``replacement``.
 
     Positions are in code points and the end is exclusive. Edits that overlap become one, with the
     replacement of the first. A text without edits, also a null one, stays as it is and stays in

@@ -36,7 +36,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     example, as for empty tables, the model finds every text harmless.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
-    known = labels.groupBy("doc_id").agg(is_toxic).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = labels.groupBy("doc_id").agg(is_toxic).join(docs.select("doc_id"), "doc_id", "semi")
     turn = F.xxhash64(F.lit(training.seed), "doc_id")
     toxic, harmless = (
         known.where(F.col("toxic") == side).orderBy(turn).limit(training.max_texts)
@@ -60,7 +60,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
 
 def score(docs: DataFrame, model: Weights) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``n_windows``. A null text, or one without words, scores 0."""
+    """Add ``score``, from 0 to 1, and ``n_windows``. A null or wordless text scores 0."""
     return with_fields(docs, _scores(docs, model))
 
 

@@ -74,7 +74,8 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> None:
         n_sequences = -(-n_bytes // layout.sequence_bytes)
         manifest = asdict(layout) | {"n_sequences": n_sequences, "fingerprint": fingerprint}
         values = [F.lit(value).alias(name) for name, value in manifest.items()]
-        PublishedTable(spark, f"{folder}/manifest").create(spark.range(1, numPartitions=1).select(values))
+        one_row = spark.range(1, numPartitions=1).select(values)
+        PublishedTable(spark, f"{folder}/manifest").create(one_row)
         if _manifest(spark, folder) != manifest:
             raise ValueError(f"{folder} holds shards of other documents or in another layout")
 
@@ -101,7 +102,7 @@ def read_sequences(spark: SparkSession, folder: str, start_slot: int = 0) -> Dat
     n_sequences, _ = manifest.pop("n_sequences"), manifest.pop("fingerprint")
     layout, waves = Layout(**manifest), _finished_waves(spark, folder)
     if len(waves) < layout.n_waves:
-        raise FileNotFoundError(f"the shards in {folder} are incomplete; write them again to resume")
+        raise FileNotFoundError(f"the shards in {folder} are incomplete; write again to resume")
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     shard = F.regexp_extract("_metadata.file_path", r"shard=(\d+)/[^/]+$", 1).cast("long")
@@ -127,7 +128,7 @@ def read_sequences(spark: SparkSession, folder: str, start_slot: int = 0) -> Dat
 
 
 def _string_together(encoded: DataFrame, layout: Layout) -> tuple[DataFrame, int, str]:
-    """Each document's ``data`` and ``start`` in the stream, the stream's size, and a fingerprint."""
+    """Each document's ``data`` and ``start`` in the stream, the stream's size and fingerprint."""
     n_blocks = shuffle_width(encoded.sparkSession)
     turn = F.shiftrightunsigned(F.xxhash64(F.lit(layout.seed), "doc_id", "token_ids"), 1)
     keyed = encoded.where(F.octet_length("token_ids") > 0).select(
@@ -149,7 +150,8 @@ def _string_together(encoded: DataFrame, layout: Layout) -> tuple[DataFrame, int
     before = F.sum(F.max("end")).over(Window.orderBy("block")) - F.max("end")
     origins = materialize(blocks.groupBy("block").agg(before.alias("origin")))
     start = (F.col("origin") + F.col("end") - size).alias("start")
-    return blocks.join(F.broadcast(origins), "block").select("data", start), n_bytes, str(fingerprint)
+    strung = blocks.join(F.broadcast(origins), "block").select("data", start)
+    return strung, n_bytes, str(fingerprint)
 
 
 def _pieces(strung: DataFrame, n_sequences: int, layout: Layout) -> DataFrame:

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two Words",
-    "ÉCOLE école Straße 東京 🙂 no break line",
-    "nul\x00byte � it's 'quoted' <|endoftext|>",
+    "ÉCOLE école Straße 東京 🙂 no\u00A0break\u2028line",
+    "nul\x00byte \uFFFD it's 'quoted' <|endoftext|>",
     "again and again and again and again and again",
     "same line\nsame line\n\n \n \nsame line\r\nSame line",
 ]

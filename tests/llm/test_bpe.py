@@ -15,6 +15,7 @@ from earshot.llm.kernels import pretokens
 from earshot.llm.kernels.byte_pairs import Coder, merge_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_extras
 
+ALPHABET = "''strevmld  \n\t\x1c\u00A0\u30001²é東🙂."
 CLASSES = pretokens.character_classes()
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -31,7 +32,7 @@ def library_encoder(ranks: dict):
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.lists(st.text("''strevmld  \n\t\x1c 　1²é東🙂.", max_size=14), min_size=1, max_size=4))
+@given(st.lists(st.text(ALPHABET, max_size=14), min_size=1, max_size=4))
 def test_batches_are_split_as_the_pattern_splits_each_text(texts):
     words, bounds = pretokens.split([text.encode() for text in texts], CLASSES)
     words = [word.decode() for word in words.to_pylist()]

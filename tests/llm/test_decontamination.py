@@ -31,7 +31,8 @@ def plain_overlap(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None}))
 
 
-TEXTS = st.lists(st.lists(st.sampled_from("aabc"), max_size=14).map(" ".join), min_size=1, max_size=5)
+TEXT = st.lists(st.sampled_from("aabc"), max_size=14).map(" ".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=5)
 
 
 @settings(max_examples=600, deadline=None)
@@ -53,7 +54,8 @@ def test_any_number_of_shards_gives_the_same_overlaps(spark, configure, shard_by
     texts = ["x a b c d e f g h x", "a b c", "x " * 200_000 + "b c d e", *ODD_TEXTS]
     docs = with_extras(documents(spark, texts), "spans", "n_hit", "item_id")
     rows = by_id(decontamination.find_overlaps(docs, spark.createDataFrame(items, ITEMS), window=4))
-    assert [(r.n_words, r.n_hit, r.item_ids) for r in rows] == [plain_overlap(t, items, 4) for t in texts]
+    expected = [plain_overlap(text, items, 4) for text in texts]
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == expected
     assert (rows[0].longest_match, rows[0].item_ids) == (6, ["10", "9"])
 
 

@@ -53,7 +53,8 @@ def test_each_text_is_scored_by_all_other_rows(spark, configure, order, segment_
 def test_another_corpus_can_supply_the_counts(spark):
     texts, counted = [*skewed_texts(2, 10), "never seen", None], skewed_texts(3, 30)
     rows = by_id(language_model.score(documents(spark, texts), documents(spark, counted)))
-    assert [row.log_score for row in rows] == pytest.approx([plain_score(t, counted, 3) for t in texts])
+    expected = [plain_score(text, counted, 3) for text in texts]
+    assert [row.log_score for row in rows] == pytest.approx(expected)
     assert (rows[-2].n_unseen, rows[-2].n_full_order, rows[-1].perplexity) == (2, 0, None)
 
 

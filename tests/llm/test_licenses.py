@@ -30,7 +30,7 @@ CASES = [
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     (GPL.replace("GNU", "GNU Lesser"), ["LGPL-2.1-or-later"], "weak_copyleft"),
     (MIT, ["MIT"], "permissive"),
-    ("words without a stop\nLICENCED UNDER THE APACHE LICENCE, v. 2.0", ["Apache-2.0"], "permissive"),
+    ("no full stop\nLICENCED UNDER THE APACHE LICENCE, v. 2.0", ["Apache-2.0"], "permissive"),
     ("// SPDX-License-Identifier: MIT OR GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
     ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA"], "non_commercial"),
     ("Photo under CC BY 4.0. Map under CC BY 4.0.", ["CC-BY"], "permissive"),
@@ -48,13 +48,14 @@ def test_sentences_in_order_make_licences(spark):
     assert not runs_python(found)
     rows = by_id(found)
     assert [(row.licenses, row.license_category) for row in rows] == [case[1:] for case in CASES]
-    assert rows[0].sentence_ids == ["copyright", "reserved", "bsd_grant", "bsd_source", "bsd_binary"]
+    assert rows[0].sentence_ids == "copyright reserved bsd_grant bsd_source bsd_binary".split()
 
 
 def test_repeated_rows_null_ids_and_extra_columns_stay(spark):
     docs = with_extras(documents(spark, [MIT] * 3, [1, 1, None]), "licenses", "rest")
     rows = by_id(licenses.scan(docs))
-    assert [(r.doc_id, r.licenses, r.rest) for r in rows] == [(i, ["MIT"], "extra") for i in (1, 1, None)]
+    expected = [(doc_id, ["MIT"], "extra") for doc_id in (1, 1, None)]
+    assert [(row.doc_id, row.licenses, row.rest) for row in rows] == expected
     assert licenses.scan(docs.limit(0)).isEmpty()
 
 

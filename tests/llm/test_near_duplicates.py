@@ -43,7 +43,9 @@ def borderline_corpus() -> list:
 
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 85, 2_000), (5, 80, 200_000)])
-def test_classes_equal_those_of_comparing_all_pairs(spark, configure, as_if_huge, width, percent, block):
+def test_classes_equal_those_of_comparing_all_pairs(
+    spark, configure, as_if_huge, width, percent, block
+):
     configure({near_duplicates.BLOCK_SHINGLES.setting: block})
     texts = borderline_corpus()
     docs = with_extras(documents(spark, texts), "signature", "component", "found")
@@ -73,7 +75,8 @@ def test_one_row_of_each_class_stays(spark):
     docs = with_extras(documents(spark, texts, ids), "kept", "count")
     kept = deduplicate(docs)
     assert kept.columns == docs.columns
-    assert [row[:2] for row in by_id(kept)] == [(1, "a b"), (3, "d"), (5, None), (6, None), (None, "a b")]
+    expected = [(1, "a b"), (3, "d"), (5, None), (6, None), (None, "a b")]
+    assert [row[:2] for row in by_id(kept)] == expected
     assert deduplicate(documents(spark, [])).isEmpty()
 
 

@@ -9,7 +9,7 @@ from tests.made_up import write_tables
 
 
 def planted_tables() -> tuple[dict, dict]:
-    """Made-up documents with invented insults, copies, a leak and an address; and what must stay."""
+    """Made-up documents with invented insults, copies, a leak and an address; and what stays."""
     rng = random.Random(1)
     item, clean = prose(rng, 20), [prose(rng, 120) for _ in range(120)]
     toxic = [f"{prose(rng, 50)} grkba {prose(rng, 50)} grkde" for _ in range(40)]

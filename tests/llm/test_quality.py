@@ -19,7 +19,7 @@ SPOILT = {
     "- " + GOOD: "mostly_bullets",
     f"- {GOOD}...": "mostly_bullets,cut_off_lines",
     GOOD.replace(" ", "123 "): "many_digits",
-    GOOD + "�": "broken_characters",
+    GOOD + "\uFFFD": "broken_characters",
     GOOD[:100]: "too_short",
 }
 
@@ -39,12 +39,13 @@ def test_measurements_worked_by_hand(spark):
 
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
-    entries = materialize(quality.ledger(documents(spark, [*SPOILT, GOOD], [*range(len(SPOILT)), 0])))
+    docs = documents(spark, [*SPOILT, GOOD], [*range(len(SPOILT)), 0])
+    entries = materialize(quality.ledger(docs))
     rows = by_id(quality.apply_policy(entries))[1:]
     assert [row.failed_rules for row in rows] == list(SPOILT.values())
     assert [row.doc_id for row in rows if row.kept] == [0, 4, 6, 7]
 
-    effects = {(row.policy_version, row.rule): row[2:] for row in quality.ablations(entries).collect()}
+    effects = {row[:2]: row[2:] for row in quality.ablations(entries).collect()}
     assert effects[1, "shouting"] == (8, 1, 0, 0, "")
     assert effects[2, "shouting"] == (5, 1, 1, 80, "")
     assert effects[2, "cut_off_lines"] == (5, 1, 1, 81, "mostly_bullets")
@@ -62,5 +63,6 @@ def test_the_report_matches_its_sql(spark, medium_dir, tmp_path):
 
 def test_the_standard_policy_agrees_with_the_sample_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    rows = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = queries.quality_verdicts(spark, medium_dir)
+    rows = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert rows.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98

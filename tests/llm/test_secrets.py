@@ -59,7 +59,8 @@ def test_a_scan_judges_by_context_and_path_without_showing_the_value(spark, fore
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, file STRING")
     report = secrets.scan(docs, forest, path="file")
     found = report.orderBy("doc_id").collect()
-    assert [(r.doc_id, r.is_secret) for r in found] == [(None, True), (1, True), (2, False), (3, False)]
+    expected = [(None, True), (1, True), (2, False), (3, False)]
+    assert [(row.doc_id, row.is_secret) for row in found] == expected
     assert KEY not in str(found) and not runs_python(report)
 
 

@@ -21,7 +21,8 @@ def made_up_texts(seed: int, count: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(at, int(at % 4 == 0)) for at in range(200)] + [(0, 0), (1, None), (None, 1), (999, 1)]
+    labels = [(at, int(at % 4 == 0)) for at in range(200)]
+    labels += [(0, 0), (1, None), (None, 1), (999, 1)]
     docs = with_extras(documents(spark, [*made_up_texts(1, 199), None]), "toxic", "turn")
     return toxicity.fit(docs, spark.createDataFrame(labels, LABELS))
 
@@ -54,7 +55,8 @@ def test_every_window_of_a_long_text_counts(spark, model):
     rows = by_id(toxicity.score(docs, model))
     assert [row.score >= 0.5 for row in rows] == [False, True, True, True] + [False] * 6
     assert (rows[0].n_windows, rows[4].n_windows, rows[4].score) == (2_083, 0, 0)
-    assert by_id(toxicity.remove_toxic(docs, model)) == [r for r in by_id(docs) if r.doc_id not in (1, 2, 3)]
+    harmless = [row for row in by_id(docs) if row.doc_id not in (1, 2, 3)]
+    assert by_id(toxicity.remove_toxic(docs, model)) == harmless
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatch):
@@ -76,6 +78,7 @@ def test_without_labels_everything_is_harmless(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.toxicity_scores(spark, medium_dir)
+    rows = scores.where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.toxic == label]) >= 0.8
