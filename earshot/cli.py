@@ -122,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
         named = names.add_parser(name, help=purpose, parents=[common, data])
         named.set_defaults(function=function, folder=None)
         if "folder" in inspect.signature(function).parameters:
-            named.add_argument("--folder", required=True, help="where its tables and state are kept")
+            named.add_argument("--folder", required=True, help="keeps its tables and state")
     return parser
 
 

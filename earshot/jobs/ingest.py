@@ -66,7 +66,7 @@ def in_sequence(rows: DataFrame, start: int = 1) -> DataFrame:
 def load_dataset(spark: SparkSession, folder: str, output: str, strict: bool = True) -> DataFrame:
     """Ingest all three files and return one row per file that accounts for every line.
 
-    Each file is read once, and all are read before any table is replaced, so a strict run that fails
+    Each file is read once, and all before any table is replaced, so a strict run that fails
     changes nothing.
     """
 
@@ -75,7 +75,8 @@ def load_dataset(spark: SparkSession, folder: str, output: str, strict: bool = T
 
     def publish(parsed: tuple[DumpFile, DataFrame]) -> DataFrame:
         file, lines = parsed
-        is_loaded, is_malformed = F.col("reason").isNull(), F.col("reason").isin(*file.fatal_reasons)
+        is_loaded = F.col("reason").isNull()
+        is_malformed = F.col("reason").isin(*file.fatal_reasons)
         if file.fatal_reasons and not strict:
             quarantine = PublishedTable(spark, f"{output}/quarantine/{file.source}")
             quarantine.replace(lines.where(is_malformed).drop("record"))

@@ -39,7 +39,7 @@ def apply_alias_update(
     stored = aliases.read()
     last_seq = stored.agg(F.zeroifnull(F.max("seq"))).first()[0]
     added, n_added = measure(in_sequence(ALIASES.load(lines), start=last_seq + 1), F.count("*"))
-    latest = stored.where(F.col("seq") > last_seq - n_added).withColumn("seq", F.col("seq") + n_added)
+    latest = stored.withColumn("seq", F.col("seq") + n_added).where(F.col("seq") > last_seq)
     if not added.subtract(latest.select(*added.columns)).isEmpty():
         aliases.append(added)
 
@@ -48,7 +48,8 @@ def apply_alias_update(
     remapped = map_artists(as_tagged, resolve_for_lookup(aliases.read()))
     moved = materialize(remapped.where("artist_id != old_id"))
     canonical.upsert(moved.select(*plays.columns), ["tagged_id"])
-    report = moved.groupBy("tagged_id", "old_id", "artist_id").agg(F.count("*"), F.sum("play_count"))
+    by_id = moved.groupBy("tagged_id", "old_id", "artist_id")
+    report = by_id.agg(F.count("*"), F.sum("play_count"))
     return report.toDF("artist_id", "old_id", "new_id", "n_rows", "total_plays")
 
 

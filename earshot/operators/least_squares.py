@@ -8,7 +8,6 @@ rows and Σ⁺ over the n of them with a count above zero. Without such a row x
 Both sides of the equation are sums, so a heavy id's rows can be spread over blocks.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import bucket_of
 from earshot.functions.vectors import zeros
 from earshot.kernels.normal_equations import solve_block, solve_pieces
-from earshot.operators.model import ARTIST, USER, FactorModel, Settings, gram
+from earshot.operators.model import USER, FactorModel, Settings, gram
 from earshot.plans.blocks import block_count, by_block
 from earshot.plans.joins import lookup
 from earshot.plans.limits import TRAINING_BLOCK_ROWS

@@ -66,7 +66,8 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     in_range = F.lit(True)
     for field, *pair in zip(keys.schema, ends[::2], ends[1::2]):
         in_range &= F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in pair])
-    return lambda rows: lookup(rows.where(in_range), hint_if_small(keys, n_keys), names, "left_semi")
+    keys = hint_if_small(keys, n_keys)
+    return lambda rows: lookup(rows.where(in_range), keys, names, "left_semi")
 
 
 def hint_if_small(table: DataFrame, n_rows: int) -> DataFrame:

@@ -76,7 +76,7 @@ def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFram
 
 @contextmanager
 def shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, free each action's shuffle files as it ends, not at a garbage collection."""
+    """Inside the block, free each action's shuffle files as it ends, not at garbage collection."""
     was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:

@@ -64,7 +64,10 @@ class DumpFile:
             fields = {"record": self._record(line), "rejected": rejected, "reason": reason}
             return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-        parsed = strict_records(lines, outcomes, self._fault) if strict else flat_records(lines, outcomes)
+        if strict:
+            parsed = strict_records(lines, outcomes, self._fault)
+        else:
+            parsed = flat_records(lines, outcomes)
         return parsed.withColumnRenamed("rejected", "line")
 
     def classify(self, lines: DataFrame) -> DataFrame:

@@ -136,8 +136,9 @@ class PublishedTable:
             raise ValueError(f"{self.path} is changed by {beneath[0].kind}, not by {kind}")
 
         stamp = F.lit(version).cast("long").alias("_version", metadata={"key": list(key)})
-        rows, generation, n_others = rows.select("*", stamp) if key else rows, 0, WRITES_PER_MERGE - 1
-        while [(w.kind, w.generation) for w in beneath[:n_others]] == [(kind, generation)] * n_others:
+        rows = rows.select("*", stamp) if key else rows
+        generation, n_others = 0, WRITES_PER_MERGE - 1
+        while sum((w.kind, w.generation) == (kind, generation) for w in beneath) >= n_others:
             rows = rows.unionByName(self._rows_of(beneath[:n_others]))
             beneath, generation = beneath[n_others:], generation + 1
         if kind == "add":
@@ -155,7 +156,10 @@ class PublishedTable:
 
     def _all_writes(self) -> list[_Write]:
         names = filter(None, map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path).names()))
-        return [_Write(int(n[1]), n[2], int(n[3]), n[4], n[5], f"{self.path}/{n[0]}") for n in names]
+        return [
+            _Write(int(name[1]), name[2], int(name[3]), name[4], name[5], f"{self.path}/{name[0]}")
+            for name in names
+        ]
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The newest finished write and those that it builds on, newest first."""

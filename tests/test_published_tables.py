@@ -63,7 +63,9 @@ def test_upserts_replace_and_delete_whole_keys_also_across_compaction(table, fra
 
 
 @pytest.mark.parametrize("kind", ["append", "upsert", "add"])
-def test_many_changes_never_rewrite_the_table_or_check_more_markers(spark, table, monkeypatch, kind):
+def test_many_changes_never_rewrite_the_table_or_check_more_markers(
+    spark, table, monkeypatch, kind
+):
     monkeypatch.setattr(published, "WRITES_PER_MERGE", 2)
     checked, has = [], Folder.has
     monkeypatch.setattr(Folder, "has", lambda *args: checked.append(args) or has(*args))
@@ -135,7 +137,7 @@ def test_an_alias_update_equals_a_rebuild_however_often_it_runs(spark, awkward_d
 def test_any_alias_update_finishes_a_stopped_one(spark, tmp_path, monkeypatch):
     aliases, canonical, quarantine = (PublishedTable(spark, f"{tmp_path}/{n}") for n in "acq")
     aliases.create("seq BIGINT, bad_id BIGINT, good_id BIGINT")
-    raw = spark.createDataFrame([(7, 1, 5), (7, 3, 5)], "user_id LONG, artist_id LONG, play_count INT")
+    raw = spark.createDataFrame([(7, 1, 5), (7, 3, 5)], PLAY)
     maintenance.publish_canonical_plays(raw, aliases.read(), canonical)
 
     def update(line: str):

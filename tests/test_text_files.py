@@ -126,7 +126,7 @@ def test_a_repaired_dump_loads_strictly_and_every_line_is_accounted_for(spark, t
         ("repaired", "artists", True, 2, 0, None, 1, 5),
         ("repaired", "plays", True, 3, 0, None, 3, 15),
     ]
-    tables = [PublishedTable(spark, f"{tmp_path}/{name}") for name in ("aliases", "quarantine/plays")]
+    tables = [PublishedTable(spark, f"{tmp_path}/{n}") for n in ("aliases", "quarantine/plays")]
     assert rows_of(tables[0].read()) == [(1, 9, 8), (2, 7, 6)] and tables[0].version() == 0
     assert rows_of(tables[1].read()) == [("one bad line", "not_integer")]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

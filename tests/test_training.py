@@ -66,7 +66,8 @@ def test_trained_vectors_solve_their_equations_and_reload(
 
     next_artists = solve_side(plays, "artist", users)
     next_loss = brute_force.loss(plays, solve_side(plays, "user", next_artists), next_artists)
-    zero_loss = brute_force.loss(plays, *({key: 0 * v for key, v in s.items()} for s in (users, artists)))
+    zeros = [dict.fromkeys(side, np.zeros(10)) for side in (users, artists)]
+    zero_loss = brute_force.loss(plays, *zeros)
     assert brute_force.loss(plays, users, artists) < min(next_loss / 0.98, zero_loss)
 
     reloaded, settings = training.load_model(PublishedTable(spark, f"{tmp_path}/model"))
@@ -89,7 +90,9 @@ def test_blocks_partitions_and_heavy_ids_do_not_change_the_fit(spark, awkward_di
 def test_no_block_holds_a_user_or_an_artist_with_a_third_of_all_rows(spark, configure):
     configure({TRAINING_BLOCK_ROWS.setting: 9_000})
     plays = spark.range(30_000).selectExpr(
-        "IF(id % 3 = 0, -1, id DIV 3) user_id", "IF(id % 3 = 1, -1, id DIV 2) artist_id", "1 play_count"
+        "IF(id % 3 = 0, -1, id DIV 3) AS user_id",
+        "IF(id % 3 = 1, -1, id DIV 2) AS artist_id",
+        "1 AS play_count",
     )
     for blocks in als.TrainingSet(plays)._blocks.values():
         sizes = [len(row.payload) for row in blocks.collect()]
