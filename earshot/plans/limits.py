@@ -22,10 +22,10 @@ class Limit:
 # Most rows of a table of ids, such as the alias map, that are broadcast rather than shuffled.
 BROADCAST_ROWS = Limit("spark.earshot.broadcastRows", 2_000_000)
 
-# Play rows in one training block. A user or artist with more is split over several blocks.
+# Play rows in one training block. The rows of a heavy user or artist are spread over many blocks.
 TRAINING_BLOCK_ROWS = Limit("spark.earshot.trainingBlockRows", 4_000_000)
 
-# Vectors on either side of one tile of the best-match search.
+# Vectors on either side of one tile of a best-match search.
 TILE_VECTORS = Limit("spark.earshot.tileVectors", 100_000)
 
 # Multiply-adds in one block of the sparse product that counts shared listeners.
