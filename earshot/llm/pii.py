@@ -24,9 +24,8 @@ from earshot.llm.documents import over_texts, row_key, unused_name, whole_text
 from earshot.llm.kernels.personal_data import KINDS, count_terms, find_entities, locate_terms
 from earshot.llm.kernels.words import bounded_slices
 from earshot.llm.spans import rewritten_text
-from earshot.plans.joins import lookup
-from earshot.plans.limits import BROADCAST_ROWS
-from earshot.plans.scratch import materialize, measure
+from earshot.plans.joins import hint_if_small, lookup
+from earshot.plans.scratch import materialize, working_data
 
 BASE_KINDS = tuple(KINDS)
 ALL_KINDS = (*BASE_KINDS, "protected", "generalised", "removed")
@@ -77,23 +76,20 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str]:
-    entities = materialize(_entities(docs, disclosure))
-    tag = F.concat(F.lit("<"), F.upper("kind"), F.lit(">"))
-    found = entities.select("row", "start", "end", "kind", tag.alias("replacement"))
-    found = found.unionByName(_term_spans(docs, _disclosing_terms(docs, entities, disclosure)))
-
+    """``docs`` with an array of spans, and the name of that column."""
     key, spans = unused_name(), unused_name()
+    tag = F.concat(F.lit("<"), F.upper("kind"), F.lit(">"))
     kind_order = F.array_position(F.lit(list(ALL_KINDS)), F.col("kind")).alias("kind_order")
-    entry = F.struct("start", kind_order, "end", "kind", "replacement")
-    ordered = F.sort_array(F.collect_set(entry))
-    by_row, n_spans = measure(
-        found.groupBy(F.col("row").alias(key)).agg(
-            F.transform(ordered, lambda span: span.dropFields("kind_order")).alias(spans)
-        ),
-        F.zeroifnull(F.sum(F.size(spans))),
-    )
-    if n_spans * _SPAN_WEIGHT <= BROADCAST_ROWS.of(docs.sparkSession):
-        by_row = F.broadcast(by_row)
+    entries = F.collect_set(F.struct("start", kind_order, "end", "kind", "replacement"))
+    ordered = F.transform(F.sort_array(entries), lambda span: span.dropFields("kind_order"))
+    with working_data(docs.sparkSession) as keep:
+        entities = materialize(_entities(docs, disclosure))
+        terms = _term_spans(docs, _disclosing_terms(docs, entities, disclosure))
+        found = terms.union(entities.select("row", "start", "end", "kind", tag))
+        by_row = keep(found.groupBy(F.col("row").alias(key)).agg(ordered.alias(spans)))
+
+    n_spans = by_row.agg(F.zeroifnull(F.sum(F.size(spans)))).first()[0]
+    by_row = hint_if_small(by_row, n_spans * _SPAN_WEIGHT)
     marked = lookup(docs.withColumn(key, row_key()), by_row, key, "left").drop(key)
     return marked.withColumn(spans, F.coalesce(spans, F.array())), spans
 
