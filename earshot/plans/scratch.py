@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
+_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 _run_folders_lock = threading.Lock()
 _open_scope: ContextVar[str | None] = ContextVar("working_data_folder", default=None)
 
@@ -38,6 +40,26 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession), rows_per_file)
 
 
+def materialize_as_planned(rows: DataFrame) -> DataFrame:
+    """Materialize a long chain of shuffles whose partitioning is fixed, and free their files.
+
+    Adaptive execution could improve nothing there, but would plan the whole chain again after each
+    stage. It is turned off in a twin session, so that the caller's other jobs keep it.
+    """
+    spark, view = rows.sparkSession, f"chain_{uuid.uuid4().hex}"
+    if spark not in _twins:
+        twin = spark.newSession()
+        twin.conf.set("spark.sql.adaptive.enabled", False)
+        twin.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+        _twins[spark] = twin
+    rows.createGlobalTempView(view)
+    try:
+        _twins[spark].table(f"global_temp.{view}").write.parquet(path := new_folder(spark))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """Materialize ``rows`` and return the table and each aggregate's value, taken while writing."""
     figures = Observation()

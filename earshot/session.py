@@ -11,10 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
-    # Recording each column's Python call site and isolating each session's class loader add a
-    # fixed cost to every step, and the iterative jobs take hundreds of steps.
+    # Recording Python call sites, isolating each session's class loader and formatting each plan
+    # in full add a fixed cost to every step, and the iterative jobs take hundreds of steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Iterations, grid points and batches repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The ids that a stream has seen outgrow the heap; RocksDB keeps them on disk.
