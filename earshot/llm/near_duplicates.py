@@ -163,11 +163,14 @@ def _blocks(members: DataFrame, neighbourhood: list[str]) -> DataFrame:
     )
     placed = running_sums(weights, [], [*neighbourhood, "doc_id"], {"end": F.col("weight")})
     border = f"(end - greatest(weight, {limit // 16})) DIV {limit} AS border"
-    return materialize(placed.selectExpr("doc_id", f"end DIV {limit} AS block", border))
+    return materialize(placed.selectExpr("doc_id", "hub", f"end DIV {limit} AS block", border))
 
 
 def _open_seats(members: DataFrame) -> DataFrame:
-    """Seats in tiles such that any two texts of one list and two components share a tile."""
+    """Seats in tiles such that any two texts of one list and two components share a tile.
+
+    A block's texts with one hub share most lists, so they are invited as a party, not list by list.
+    """
     entries = members.select("doc_id", "component", "met_in", F.explode("prefix").alias("posting"))
     open_lists = (
         entries.groupBy("posting")
@@ -176,10 +179,12 @@ def _open_seats(members: DataFrame) -> DataFrame:
     )
     entries = materialize(lookup(entries, open_lists, "posting", "left_semi"))
     involved = members.join(entries.select("doc_id"), "doc_id", "left_semi")
-    entries = entries.join(_blocks(involved, ["hub", "component"]), "doc_id")
+    blocks = _blocks(involved, ["hub", "component"]).withColumn("party", F.struct("block", "hub"))
     stretches = materialize(
-        entries.groupBy("posting", "block").agg(
-            F.collect_list("doc_id").alias("doc_ids"),
+        entries.join(blocks, "doc_id")
+        .groupBy("posting", "block")
+        .agg(
+            F.collect_set("party").alias("parties"),
             F.expr("IF(min(component) = max(component), min(component), NULL)").alias("only"),
         )
     )
@@ -188,13 +193,14 @@ def _open_seats(members: DataFrame) -> DataFrame:
     counted = stretches.dropna(subset="only").groupBy("posting", "only").count()
     largest = counted.groupBy("posting").agg(F.max(F.struct("count", "only"))["only"].alias("only"))
     mixed = stretches.join(largest, ["posting", "only"], "left_anti")
-    mixed = mixed.selectExpr("posting", "block AS visitor", "doc_ids AS guests", "only AS theirs")
+    mixed = mixed.selectExpr("posting", "block AS visitor", "parties AS guests", "only AS theirs")
     meetings = lookup(stretches, mixed, "posting").where("coalesce(only != theirs, true)")
-    return meetings.select(
+    invitations = meetings.select(
         F.least("block", "visitor").alias("one"),
         F.greatest("block", "visitor").alias("other"),
-        F.explode(F.array_union("doc_ids", "guests")).alias("doc_id"),
-    ).distinct()
+        F.explode(F.concat("parties", "guests")).alias("party"),
+    )
+    return lookup(invitations.distinct(), blocks, "party").select("one", "other", "doc_id")
 
 
 def _compare(seats: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
