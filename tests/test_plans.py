@@ -63,6 +63,18 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     assert not is_split(rows.join(table, "k", "left"))
 
 
+def test_a_hot_key_that_compresses_well_is_split_in_a_plain_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = plain.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, hash(id)) k", "hash(-id) v")
+    joined = lookup(rows, plain.range(3_000).selectExpr("int(id) AS k", "id AS w"), "k", "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < 60_000 / 8
+
+
 def test_the_alias_map_is_broadcast_only_below_its_limit(spark, small_dir, configure):
     statements, plays = (read_table(spark, small_dir, t) for t in ("artist_aliases", "plays"))
 
