@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training.
 
-Operators take a table of documents with a ``doc_id`` and a ``text``. Unless one says otherwise:
+Operators take documents with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - a null text is an empty text, and texts of any length are processed whole;
 - every input row gives one output row, also a repeated row or one with a null ``doc_id``;

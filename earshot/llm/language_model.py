@@ -50,20 +50,20 @@ class Backoff:
 
 
 def score(
-    docs: DataFrame, reference: DataFrame | None = None, model: Backoff = Backoff()
+    docs: DataFrame, corpus: DataFrame | None = None, model: Backoff = Backoff()
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``log_score`` (natural) and ``perplexity``.
 
-    The counts come from the texts of ``reference`` or, without it, from all other rows of ``docs``:
+    The counts come from the texts of ``corpus`` or, without it, from all other rows of ``docs``:
     a text never vouches for itself, though its copies do. Words are runs of letters and digits with
     A-Z in lower case, and n-grams stay within a text. With N words counted, a word alone scores
     count / (N + 1), and one of the ``n_unseen`` words takes one more step back to 1 / (N + 1).
     ``n_full_order`` words needed no backoff. A text without words scores 0, with null perplexity.
     """
     spark = docs.sparkSession
-    texts = _texts(docs, F.col("doc_id"), is_counted=reference is None)
-    if reference is not None:
-        texts = texts.union(_texts(reference, F.lit(None), is_counted=True))
+    texts = _texts(docs, F.col("doc_id"), is_counted=corpus is None)
+    if corpus is not None:
+        texts = texts.union(_texts(corpus, F.lit(None), is_counted=True))
     size = over_texts(lambda batch: {"n": count_words(batch, NOT_ALPHANUMERIC)}, "n BIGINT")["n"]
     work, n_counted = (
         texts.select("is_counted", size.alias("n"), F.octet_length("text").alias("n_bytes"))
@@ -86,9 +86,9 @@ def score(
         lambda segment, totals: ngrams.score(segment, totals, order, key_bits, factor), _SUMS
     )
 
-    n_others = F.lit(n_counted) - (F.col("n_words") if reference is None else 0)
+    n_others = F.lit(n_counted) - (F.col("n_words") if corpus is None else 0)
     log_score = F.col("partial_score") - F.col("n_single") * F.log(n_others + 1)
-    return sums.where(F.col("is_counted") == (reference is None)).select(
+    return sums.where(F.col("is_counted") == (corpus is None)).select(
         "doc_id",
         "n_words",
         "n_unseen",

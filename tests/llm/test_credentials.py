@@ -3,7 +3,7 @@ import string
 
 import pytest
 
-from earshot.llm import secrets
+from earshot.llm import credentials
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_extras
 
 FINDING = "value STRING, before STRING, after STRING, path STRING, is_secret BOOLEAN"
@@ -16,7 +16,7 @@ def made_up_findings(seed: int, count: int) -> list[tuple]:
     rng, rows = random.Random(seed), []
     for _ in range(count):
         key = "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40)))
-        phrase = "_".join(rng.choices(secrets.DICTIONARY, k=4)) + "_v2"
+        phrase = "_".join(rng.choices(credentials.DICTIONARY, k=4)) + "_v2"
         value, setting, path, is_secret = rng.choice(
             [
                 (key, ' token = "', "src/app.py", True),
@@ -34,19 +34,19 @@ def made_up_findings(seed: int, count: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def forest(spark):
     unusable = [(None, None, None, None, True), (KEY, None, None, None, None)]
-    return secrets.fit(spark.createDataFrame(made_up_findings(1, 600) + unusable, FINDING))
+    return credentials.fit(spark.createDataFrame(made_up_findings(1, 600) + unusable, FINDING))
 
 
 def test_the_forest_removes_false_positives_that_it_has_not_seen(spark, forest):
     held_out = spark.createDataFrame(made_up_findings(2, 300), FINDING)
-    judged = secrets.classify(held_out.withColumnRenamed("is_secret", "label"), forest)
+    judged = credentials.classify(held_out.withColumnRenamed("is_secret", "label"), forest)
     assert judged.where("is_secret = label").count() >= 0.98 * 300
 
 
 def test_candidates_are_located_in_code_points_in_whole_texts(spark):
     texts = [f"é🙂 {KEY} and pwd='hunter22', {KEY}==", "x" * 300_000 + f"\nkey: {KEY}", *ODD_TEXTS]
     docs = with_extras(documents(spark, texts), "value", "row", "path", "gaps")
-    rows = secrets.candidates(docs).orderBy("doc_id", "start").collect()
+    rows = credentials.candidates(docs).orderBy("doc_id", "start").collect()
     assert [row.value for row in rows] == [KEY, "hunter22", f"{KEY}==", KEY]
     assert all(texts[row.doc_id][row.start : row.end] == row.value for row in rows)
     assert (rows[1].before, rows[1].after) == (" and pwd='", "', ")
@@ -57,7 +57,7 @@ def test_a_scan_judges_by_context_and_path_without_showing_the_value(spark, fore
     rows = [(1, leak, "src/a.py")] * 2 + [(2, leak, "tests/a.py"), (None, leak, None)]
     rows.append((3, f'checksum = "{KEY}"', "src/a.py"))
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, file STRING")
-    report = secrets.scan(docs, forest, path="file")
+    report = credentials.scan(docs, forest, path="file")
     found = report.orderBy("doc_id").collect()
     expected = [(None, True), (1, True), (2, False), (3, False)]
     assert [(row.doc_id, row.is_secret) for row in found] == expected
@@ -65,6 +65,6 @@ def test_a_scan_judges_by_context_and_path_without_showing_the_value(spark, fore
 
 
 def test_without_labels_nothing_is_removed(spark):
-    untrained = secrets.fit(spark.createDataFrame([], FINDING))
-    assert secrets.scan(documents(spark, [KEY]), untrained).first().is_secret
-    assert secrets.scan(documents(spark, []), untrained).isEmpty()
+    untrained = credentials.fit(spark.createDataFrame([], FINDING))
+    assert credentials.scan(documents(spark, [KEY]), untrained).first().is_secret
+    assert credentials.scan(documents(spark, []), untrained).isEmpty()
