@@ -46,8 +46,9 @@ GROUP BY text_no
 
 # The query takes one step per merge, so its work grows with the square of a word's length.
 _LONGEST_QUERY_WORD = 256
-_BYTES_PER_MERGE = 500_000
-_TOKENS_PER_DECODE = 500_000
+_BYTES_PER_SPLIT = 700_000
+_BYTES_PER_MERGE = 250_000
+_TOKENS_PER_DECODE = 400_000
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -73,7 +74,7 @@ class Coder:
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, classes: np.ndarray) -> None:
         self._ranks, self._classes = ranks, classes
-        self._tokens = pa.array(list(ranks), pa.large_binary())
+        self._tokens = pa.array(list(ranks), pa.binary())
         self._ids = pa.array(ranks.values(), pa.int32())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -83,12 +84,14 @@ class Coder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of each text, slice by slice. Each distinct word is merged only once."""
-        slices = bounded_slices([texts])
+        slices = bounded_slices([texts], _BYTES_PER_SPLIT)
         parts = [pretokens.split(part.to_pylist(), self._classes) for part in slices]
         text_bounds = [bounds for _, bounds in parts]
         words = pa.chunked_array([part for part, _ in parts]).dictionary_encode().combine_chunks()
         del parts
+        pa.default_memory_pool().release_unused()
         word_ids, done = self._encode_words(words.dictionary), 0
+        pa.default_memory_pool().release_unused()
         for bounds in text_bounds:
             ids = word_ids.take(words.indices.slice(done, bounds[-1]))
             done += bounds[-1]
@@ -149,7 +152,7 @@ class CompiledCoder(Coder):
         )
 
     def _merge(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.large_string()).to_numpy(False)
+        texts = words.cast(pa.string()).to_numpy(False)
         return pa.array(list(map(self._encoding.encode_ordinary, texts)), pa.list_(pa.int32()))
 
 

@@ -51,4 +51,4 @@ def split(texts: list[bytes], classes: np.ndarray) -> tuple[pa.Array, np.ndarray
         starts[found + 1], starts[found + len(contraction)] = False, True
 
     bounds = np.flatnonzero(starts)
-    return cut(joined, byte_offsets[bounds]), np.searchsorted(bounds, text_bounds)
+    return cut(joined, byte_offsets[bounds]).cast("binary"), np.searchsorted(bounds, text_bounds)
