@@ -5,8 +5,9 @@ changing it, or asking what each rule contributes, never reads a text again. Eve
 built-in expression, and only the reports shuffle: one row per distinct bit pattern and task.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ RULES = {
     "too_long": "n_words > 100000",
 }
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACES = "\t\n\x0b\x0c\r"
 _WINDOW_WORDS = 3
 
 
@@ -44,7 +45,7 @@ def fails_any(rules: Iterable[str]) -> Column:
 
 @dataclass(frozen=True)
 class Policy:
-    """Keeps a document that fails no ``hard`` rule and at most ``tolerated`` of the ``soft`` ones."""
+    """Keeps a document that fails no ``hard`` rule and at most ``tolerated`` ``soft`` ones."""
 
     version: int
     hard: tuple[str, ...]
@@ -81,12 +82,13 @@ def ledger(docs: DataFrame) -> DataFrame:
     counted. ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a three-word window
     that the text has more than once. A null or empty text measures 0 everywhere and is too short.
     """
-    text = whole_text()
-    cut = docs.select(
+    blanked = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _SPACES, "text")
+    cut = docs.select("doc_id", whole_text().alias("text")).select(
         "doc_id",
-        text.alias("text"),
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.array_remove(F.split(blanked, " "), "").alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^ {_SPACES}]")).alias("lines"),
+        # No rule counts these characters, and they are most of any text.
+        F.regexp_replace("text", "[a-z .,]++", "").alias("unusual"),
     )
     measurements = {
         "n_words": F.size("words"),
@@ -97,9 +99,9 @@ def ledger(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": _count_characters(r"\p{Lu}"),
         "n_digits": _count_characters("[0-9]"),
-        "n_bullet_lines": _count_lines(r"^\s*+[-*•◦]\s"),
-        "n_cut_off_lines": _count_lines(r"(?:\.\.\.|…)\s*+$"),
-        "n_broken": _count_characters(r"[\x00-\x08\x0E-\x1F�]"),
+        "n_bullet_lines": _count_lines(lambda line: line.substr(1, 2).rlike(r"[-*•◦]\s")),
+        "n_cut_off_lines": _count_lines(lambda line: line.endswith("...") | line.endswith("…")),
+        "n_broken": _count_characters(r"[\x00-\x08\x0E-\x1F\uFFFD]"),
     }
     measured = cut.select("doc_id", *[m.cast("long").alias(n) for n, m in measurements.items()])
     bits = [f"IF({fails}, {mask_of([rule])}L, 0L)" for rule, fails in RULES.items()]
@@ -107,7 +109,7 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(entries: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the policy's verdict ``kept``, its ``policy_version`` and the ``failed_rules`` by name."""
+    """Add the policy's verdict ``kept``, its ``policy_version`` and the named ``failed_rules``."""
     return entries.withColumns(
         {
             "kept": policy.keeps(F.col("failed_bits")),
@@ -163,30 +165,43 @@ def _rule_names(bits: Column) -> Column:
 
 
 def _count_characters(character_class: str) -> Column:
-    return F.length("text") - F.length(F.regexp_replace("text", f"{character_class}+", ""))
+    return F.length("unusual") - F.length(F.regexp_replace("unusual", f"{character_class}+", ""))
 
 
-def _count_lines(pattern: str) -> Column:
-    return F.size(F.filter("lines", lambda line: line.rlike(pattern)))
+def _count_lines(test: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter("lines", lambda line: test(F.btrim(line, F.lit(f" {_SPACES}")))))
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the places that they cover."""
-
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[words[start + step] for step in range(_WINDOW_WORDS)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
-
-    def covered(windows: Column) -> Column:
-        later = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(later, lambda i: windows[i]["phrase"] == windows[i - 1]["phrase"])
-        starts = F.transform(repeats, lambda i: F.array(windows[i - 1], windows[i])["start"])
-        places = F.transform(
-            F.array_distinct(F.flatten(starts)),
-            lambda start: F.array(*[start + step for step in range(_WINDOW_WORDS)]),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    """Sorting makes equal windows neighbours: first by hash, which is fast, then by their text."""
+
+    def phrase(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW_WORDS)]
+
+    def by_hash(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*phrase(start)), 32) + start
+
+    def by_text(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(start)).alias("phrase"), start.alias("start"))
+
+    def places(window: Column) -> Column:
+        return F.array(*[window["start"] + step for step in range(_WINDOW_WORDS)])
 
-    all_starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    n_covered = let(F.sort_array(F.transform(all_starts, window_at)), covered)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), by_hash)
+    suspects = _repeated(hashed, lambda value: F.shiftright(value, 32))
+    windows = _repeated(F.transform(suspects, by_text), lambda window: window["phrase"])
+    n_covered = F.size(F.array_distinct(F.flatten(F.transform(windows, places))))
     return F.when(F.size(words) > _WINDOW_WORDS, n_covered).otherwise(0)
+
+
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, which must lead their sort order, occurs more than once."""
+
+    def with_equal_neighbours(ordered: Column) -> Column:
+        def has_one(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_one)
+
+    return let(F.sort_array(values), with_equal_neighbours)
