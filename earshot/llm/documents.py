@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earshot.llm.kernels.memory import return_free_memory
 from earshot.llm.kernels.words import bounded_slices
 
 # Result columns by name, each with one value per text of a batch.
 Columns = dict[str, Any]
 
+# A batch is copied several times on its way to Python, outside the heap. Spark allows 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16_800_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
@@ -61,7 +65,13 @@ def over_texts(work: Callable[[list[bytes]], Columns], schema: str) -> Column:
 def over_partition(
     work: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str, column: Column
 ) -> Column:
-    """A struct that ``work`` computes from a partition's stream of one column, in row order."""
+    """A struct that ``work`` computes from a partition's stream of one column, in row order.
+
+    A session that doesn't bound the bytes of an Arrow batch itself is given a bound.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -69,6 +79,7 @@ def over_partition(
         for result in work(batches):
             arrays = [pa.array(result[field.name], field.type) for field in fields]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        return_free_memory()
 
     # Otherwise a filter on the result would get a copy of the call, doubling the work.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)

@@ -10,7 +10,7 @@ from earshot.llm.kernels.words import WHITE_SPACE, Words, offsets_of, scramble
 N_COORDINATES = 128
 
 _COORDINATES_PER_PROBE = 32
-_PAIRS_PER_PROBE = 200_000
+_PAIRS_PER_PROBE = 50_000
 _LONGEST_MERGED_LIST = 8
 _LISTS_PER_PRODUCT = 1_000
 

@@ -8,10 +8,10 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from earshot.kernels.arrays import ranges
 from earshot.llm.kernels import recurrent
+from earshot.llm.kernels.memory import return_free_memory
 from earshot.llm.kernels.recurrent import Weights
 from earshot.llm.kernels.words import NOT_ALPHANUMERIC, Words, offsets_of, scramble
 
@@ -109,6 +109,7 @@ def train(texts: list[bytes], labels: list[bool], n_steps: int, seed: int) -> We
         "character_embedding": np.zeros((2**_EMBEDDING_BITS, _N_EMBEDDED), np.float32),
     }
     windows, labels = Windows(texts), np.array(labels, np.bool_)
+    return_free_memory()
     evidence, for_toxic, for_harmless = _evidence(windows, labels)
     is_toxic = labels[windows.owners]
     if not is_toxic.any():
@@ -143,21 +144,19 @@ def _evidence(windows: Windows, labels: np.ndarray) -> Iterator[Weights]:
     occurrence at hand, or the network would trust the evidence too much.
     """
     words = windows.words
-    hashes, is_new = words.hashes(), np.zeros(len(words.ids), np.bool_)
-    is_new[np.unique(scramble(hashes) + np.roll(hashes, -1), return_index=True)[1]] = True
-    counted = is_new & np.roll(is_new, 1)
+    counted = _has_new_neighbours(words.hashes())
     ids, is_toxic = words.ids[counted], labels[words.owners()[counted]]
-
-    parts = ((part.prefixes, part.sizes) for part in windows.spellings())
-    prefixes, sizes = map(np.concatenate, zip(*parts))
-    encoded = pa.array(prefixes).dictionary_encode()
-    toxic, harmless = (
-        np.bincount(encoded.indices, np.repeat(np.bincount(ids[side], minlength=len(sizes)), sizes))
-        for side in (is_toxic, ~is_toxic)
-    )
     odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
-    columns = (encoded.dictionary.to_numpy(), toxic, harmless)
-    prefixes, toxic, harmless = (column[toxic > 2] for column in columns)
+
+    found, counts = map(np.concatenate, zip(*_prefix_counts(words.vocabulary, ids[is_toxic])))
+    prefixes, numbers = np.unique(found, return_inverse=True)
+    toxic = np.bincount(numbers, counts)
+    prefixes, toxic = prefixes[toxic > 2], toxic[toxic > 2]
+    harmless = np.zeros(len(prefixes))
+    for found, counts in _prefix_counts(words.vocabulary, ids[~is_toxic]):
+        _, ours, theirs = np.intersect1d(prefixes, found, assume_unique=True, return_indices=True)
+        harmless[ours] += counts[theirs]
+
     for n_toxic, n_harmless in ((toxic, harmless), (toxic - 1, harmless), (toxic, harmless - 1)):
         ratios = (n_toxic - 1.5 * np.sqrt(n_toxic)) / (n_harmless.clip(0) * odds + 0.3)
         telling = np.argsort(ratios, stable=True)[(ratios <= 1).sum() :]
@@ -167,6 +166,21 @@ def _evidence(windows: Windows, labels: np.ndarray) -> Iterator[Weights]:
         yield {"evidence_keys": keys, "evidence": values}
 
 
+def _has_new_neighbours(hashes: np.ndarray) -> np.ndarray:
+    is_new = np.zeros(len(hashes), np.bool_)
+    is_new[np.unique(scramble(hashes) + np.roll(hashes, -1), return_index=True)[1]] = True
+    return is_new & np.roll(is_new, 1)
+
+
+def _prefix_counts(vocabulary: list[bytes], ids: np.ndarray) -> Iterator[tuple]:
+    """Part by part, the distinct prefixes of these occurrences of words, and how many have each."""
+    counts = np.bincount(ids)
+    for part in np.array_split(np.flatnonzero(counts), 1 + len(counts) // _WORDS_PER_PASS):
+        spellings = Spellings([vocabulary[number] for number in part])
+        prefixes, numbers = np.unique(spellings.prefixes, return_inverse=True)
+        yield prefixes, np.bincount(numbers, np.repeat(counts[part], spellings.sizes))
+
+
 def _rows(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes >> (64 - n_bits)).astype(np.intp)
 

@@ -1,32 +1,35 @@
 """Rewriting the stretches of a text that an operator has marked."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.llm.documents import whole_text
+from earshot.llm.documents import let, whole_text
+
+# In this encoding any position is found at once. Its decoder expects, and drops, a leading mark.
+_FIXED_WIDTH, _WIDTH, _MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
 
 
 def rewritten_text(edits: Column) -> Column:
-    """The column ``text`` after an array of edits with ``start``, ``end`` and ``replacement``.
+    """The column ``text`` after edits with ``start``, ``end`` and ``replacement``, sorted by start.
 
     Positions are in code points and the end is exclusive. Edits that overlap become one, with the
-    replacement of the first. A text without edits, also a null one, stays as it is and stays in
-    the JVM.
+    replacement of the first. A text without edits, also a null one, stays as it is.
     """
 
-    def rewrite(text: str | None, changes: list[dict]) -> str | None:
-        if text is None:
-            return None
-        parts, done = [], 0
-        for edit in sorted(changes, key=lambda edit: edit["start"]):
-            if edit["start"] >= done:
-                parts += [text[done : edit["start"]], edit["replacement"]]
-            done = max(done, edit["end"])
-        return "".join([*parts, text[done:]])
-
-    @F.arrow_udf("string")
-    def rewrite_all(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        return pa.array(map(rewrite, texts.to_pylist(), changes.to_pylist()), pa.string())
-
-    return F.coalesce(rewrite_all(F.when(F.size(edits) > 0, whole_text()), edits), F.col("text"))
+    def rewrite(characters: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(characters, _WIDTH * start + 1, _WIDTH * (end - start))
+            return F.decode(F.concat(F.lit(_MARK), piece), _FIXED_WIDTH)
+
+        # With the ends sorted on their own, an edit starts in the clear if as many have ended.
+        def up_to(edit: Column, number: Column) -> Column:
+            part = F.concat(between(ends[number], edit["start"]), edit["replacement"])
+            return F.when(edit["start"] >= ends[number], part)
+
+        rest = between(F.array_max(ends), F.length(whole_text()))
+        return F.concat_ws("", F.transform(edits, up_to), rest)
+
+    characters = F.encode(whole_text(), _FIXED_WIDTH)
+    ends = F.sort_array(F.array_append(edits["end"], 0))
+    rewritten = let(characters, lambda bound: let(ends, lambda ordered: rewrite(bound, ordered)))
+    return F.when(F.size(edits) > 0, rewritten).otherwise(F.col("text"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.documents import over_texts, unused_name, whole_text, with_fields
 from earshot.llm.kernels import window_classifier
+from earshot.llm.kernels.memory import return_free_memory
 from earshot.llm.kernels.recurrent import Weights
 
 THRESHOLD = 0.5
@@ -56,7 +57,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         .sort_by([("turn", "ascending"), ("text", "ascending")])
     )
     texts, verdicts = sample["text"].to_pylist(), sample["toxic"].to_pylist()
-    return window_classifier.train(texts, verdicts, training.n_steps, training.seed)
+    model = window_classifier.train(texts, verdicts, training.n_steps, training.seed)
+    return_free_memory()
+    return model
 
 
 def score(docs: DataFrame, model: Weights) -> DataFrame:

@@ -17,12 +17,15 @@ def planted_tables() -> tuple[dict, dict]:
     host, letter = prose(rng, 100), prose(rng, 60)
     texts = [*clean, *toxic, *copies, item, f"{host} {item}", f"{letter} eve@mail.example", None]
     labelled = [*range(90), *range(120, 150)]
+    ids, texts = [*range(len(texts)), 5, None], [*texts, clean[5], host]
+    extras = dict.fromkeys(("n_chars", "score", "kept", "spans", "token_ids"), [0] * len(ids))
     tables = {
-        "documents": {"doc_id": range(len(texts)), "text": texts, "n_chars": [0] * len(texts)},
+        "documents": {"doc_id": ids, "text": texts} | extras,
         "labels": {"doc_id": labelled, "toxic": [int(doc_id >= 120) for doc_id in labelled]},
         "benchmark": {"item_id": [1], "text": [item]},
     }
     survivors = dict(enumerate(clean)) | {164: f"{host} \n", 165: f"{letter} <EMAIL>", 166: ""}
+    survivors[None] = host
     return {name: pa.table(columns) for name, columns in tables.items()}, survivors
 
 
@@ -31,7 +34,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, tables))
     rows = bpe.decode(result, bpe.Vocabulary.load(queries.VOCABULARY_FILE)).collect()
     assert {row.doc_id: row.decoded.decode() for row in rows} == survivors
-    assert all(row.round_trips for row in rows)
+    assert len(rows) == len(survivors) and all(row.round_trips for row in rows)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
