@@ -15,6 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.hashing import uniform
 from earshot.llm.documents import let, row_key, whole_text
 
 # Words that are common in identifiers and placeholders, and rare in random strings.
@@ -110,8 +111,10 @@ def fit(
     """
     columns = ["value", "before", "after", "path", F.col("is_secret").cast("double")]
     labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
-    turn = F.xxhash64(F.lit(seed), *labelled.columns)
-    sample = labelled.orderBy(turn).limit(max_findings)
+    # Only about twice as many rows as are needed reach the task that picks the sample.
+    turn = uniform(F.lit(seed), *labelled.columns)
+    early = labelled.where(turn * labelled.count() < 2 * max_findings + 100)
+    sample = early.orderBy(turn).limit(max_findings)
     described = sample.withColumns(features := _features())
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
     vectors = vectors.select("features", "is_secret").persist()
