@@ -3,23 +3,33 @@
 The items' words are indexed in a generalised suffix automaton, and every text streams through it
 once, tracking the longest match that ends at each word. Texts are never shuffled, so a passage that
 many documents share costs nothing extra. A benchmark too large for one broadcast automaton is cut
-into shards, which take one pass each and give the same result.
+into shards, with the same result. A filter of all their windows then clears most texts at once, so
+the corpus is read twice however many shards there are; only the other texts go through them all.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.llm.bit_filters import broadcast_filter
 from earshot.llm.documents import over_texts, unused_name, whole_text, with_fields
 from earshot.llm.kernels.automaton import Automaton, build, search
+from earshot.llm.kernels.screening import item_windows, screen
+from earshot.llm.kernels.words import bounded_slices
 from earshot.llm.spans import rewritten_text
 from earshot.plans.limits import Limit
 from earshot.plans.ordering import running_sums
-from earshot.plans.scratch import materialize
+from earshot.plans.scratch import materialize, measure, working_data
 
 # Bytes of test items in one automaton, which takes about 150 times as much memory in each worker.
 SHARD_BYTES = Limit("spark.earshot.benchmarkShardBytes", 2_000_000)
 _ITEM_OVERHEAD = 8
 
+# At most 128 MB, which is a slot for each window of about 100 MB of test items.
+_MOST_FILTER_SLOTS = 2**24
+
 _SPANS = "ARRAY<STRUCT<first_word: INT, end_word: INT, start: INT, end: INT>>"
 _FINDINGS = f"n_words BIGINT, longest_match BIGINT, spans {_SPANS}, item_ids ARRAY<STRING>"
 
@@ -57,16 +67,51 @@ def _search_shards(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[
     """``docs`` with a struct of what all shards found, and the name of that column."""
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
-    findings, latest = unused_name(), unused_name()
-    first, *others = _shards(benchmark)
-    marked = docs.withColumn(findings, _search(first, window))
-    for shard in others:
-        marked = materialize(marked).withColumn(latest, _search(shard, window))
-        marked = marked.withColumn(findings, _combined(F.col(findings), F.col(latest))).drop(latest)
+    findings, shards = unused_name(), _shards(benchmark)
+    if len(shards) == 1:
+        marked = docs.withColumn(findings, _search(shards[0], window))
+    else:
+        screened = docs.withColumn(findings, _screen(benchmark, window))
+        marked = _search_suspects(screened, findings, shards, window)
     n_hit = _count_hit(F.col(findings)["spans"])
     return marked.withColumn(findings, F.col(findings).withField("n_hit", n_hit)), findings
 
 
+def _screen(benchmark: DataFrame, window: int) -> Column:
+    """A struct of ``n_words`` and ``is_suspect``, which is true for every text with a hit."""
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in bounded_slices(batch.column(0) for batch in batches):
+            yield pa.record_batch(item_windows(items.to_pylist(), window))
+
+    items = benchmark.select(whole_text().cast("binary").alias("text"))
+    windows = items.mapInArrow(windows_of, "length BIGINT, slot BIGINT, bits BIGINT")
+    with working_data(benchmark.sparkSession):
+        windows, lengths = measure(windows, F.array_join(F.collect_set("length"), " "))
+        slots = broadcast_filter(windows, F.col("slot"), F.col("bits"), _MOST_FILTER_SLOTS)
+    lengths = list(map(int, lengths.split()))
+    return over_texts(
+        lambda texts: screen(slots.value, lengths, texts), "n_words BIGINT, is_suspect BOOLEAN"
+    )
+
+
+def _search_suspects(
+    screened: DataFrame, findings: str, shards: list[DataFrame], window: int
+) -> DataFrame:
+    """Replace the screen's verdict in the column ``findings`` by what the shards find."""
+    found, latest = F.col(findings), unused_name()
+    nothing = F.struct(found["n_words"], F.lit(0), F.array(), F.array())
+    cleared, suspects = (
+        screened.where(side).withColumn(findings, nothing.cast(f"STRUCT<{_FINDINGS}>"))
+        for side in (~found["is_suspect"], found["is_suspect"])
+    )
+    with working_data(screened.sparkSession) as keep:
+        for shard in shards:
+            suspects = materialize(suspects).withColumn(latest, _search(shard, window))
+            suspects = suspects.withColumn(findings, _combined(found, F.col(latest))).drop(latest)
+        return cleared.union(keep(suspects))
+
+
 def _shards(benchmark: DataFrame) -> list[DataFrame]:
     """The items in parts, none of which exceeds the limit by more than one item."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))

@@ -13,13 +13,13 @@ bounded size and are then joined exactly, so no result depends on a filter.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.llm.bit_filters import broadcast_filter
 from earshot.llm.documents import over_texts, row_key, unused_name, whole_text
 from earshot.llm.kernels.personal_data import KINDS, count_terms, find_entities, locate_terms
 from earshot.llm.kernels.words import bounded_slices
@@ -37,7 +37,7 @@ _ENTITIES = (
 _OCCURRENCES = (
     "occurrences ARRAY<STRUCT<term: BIGINT, stem_term: BIGINT, stem: STRING, start: INT, end: INT>>"
 )
-_MOST_FILTER_WORDS = 2**22
+_MOST_FILTER_SLOTS = 2**22
 
 # A span takes about as much memory as this many rows of ids.
 _SPAN_WEIGHT = 10
@@ -147,12 +147,5 @@ def _one_row_each(docs: DataFrame, findings: Column) -> DataFrame:
 
 def _term_filter(table: DataFrame) -> Broadcast:
     """A bit set of at most 32 MB in which every ``term`` of ``table`` has its bit on."""
-    n_words = min(max(table.count(), 1), _MOST_FILTER_WORDS)
-    words = (
-        table.groupBy(F.pmod(F.shiftright("term", 6), F.lit(n_words)).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(term & 63)))").alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(n_words, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table.sparkSession.sparkContext.broadcast(bits)
+    bit = F.expr("shiftleft(1L, int(term & 63))")
+    return broadcast_filter(table, F.shiftright("term", 6), bit, _MOST_FILTER_SLOTS)

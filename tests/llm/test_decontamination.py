@@ -1,12 +1,13 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.llm import decontamination, queries
-from earshot.llm.kernels import automaton
+from earshot.llm.kernels import automaton, screening
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_extras
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -46,6 +47,27 @@ def test_the_automaton_finds_every_window(texts, items, window):
     assert list(zip(found["n_words"], n_hit, found["item_ids"])) == expected
 
 
+def suspects_among(texts: list[str], items: list[str], window: int) -> np.ndarray:
+    windows = screening.item_windows(list(map(str.encode, items)), window)
+    slots = np.zeros(max(len(windows["slot"]), 1), np.int64)
+    np.bitwise_or.at(slots, windows["slot"] % len(slots), windows["bits"])
+    lengths = np.unique(windows["length"]).tolist()
+    return screening.screen(slots, lengths, list(map(str.encode, texts)))["is_suspect"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(TEXTS, TEXTS, st.integers(1, 6))
+def test_the_screen_clears_no_text_with_a_hit(texts, items, window):
+    for text, is_suspect in zip(texts, suspects_among(texts, items, window)):
+        assert is_suspect or not plain_overlap(text, list(enumerate(items)), window)[1]
+
+
+def test_the_screen_clears_most_texts_without_a_hit():
+    words = np.random.default_rng(1).integers(1_000, size=(1_200, 400))
+    texts = [" ".join(map(str, row)) for row in words]
+    assert suspects_among(texts[200:], texts[:200], 10).mean() < 0.04
+
+
 @pytest.mark.parametrize("shard_bytes", [45, 10**6])
 def test_any_number_of_shards_gives_the_same_overlaps(spark, configure, shard_bytes):
     configure({decontamination.SHARD_BYTES.setting: shard_bytes})
@@ -59,8 +81,10 @@ def test_any_number_of_shards_gives_the_same_overlaps(spark, configure, shard_by
     assert (rows[0].longest_match, rows[0].item_ids) == (6, ["10", "9"])
 
 
-def test_passages_are_cut_and_mostly_copied_texts_are_dropped(spark):
-    items = spark.createDataFrame([(1, "a b c d e")], ITEMS)
+@pytest.mark.parametrize("shard_bytes", [20, 10**6])
+def test_passages_are_cut_and_mostly_copied_texts_are_dropped(spark, configure, shard_bytes):
+    configure({decontamination.SHARD_BYTES.setting: shard_bytes})
+    items = spark.createDataFrame([(1, "a b c d e"), (2, "found nowhere")], ITEMS)
     texts = ["🙂 é ü ñ: B, c d. End", "so a b c d e", "a b x", None, "a b x"]
     docs = with_extras(documents(spark, texts, [0, 1, 2, None, 2]), "spans")
     cleaned = decontamination.decontaminate(docs, items, window=3)
