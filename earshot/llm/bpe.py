@@ -2,7 +2,8 @@
 
 Each partition runs its own DuckDB. A recursive query joins the token-position rows of its distinct
 words to the merge table and contracts each word's leftmost pair of lowest rank until none is left;
-an ordered aggregation decodes. Nothing is shuffled, and a task holds one bounded batch at a time.
+an ordered aggregation decodes. Nothing is shuffled. A task holds one bounded batch at a time, and
+a bounded memory of the words that it has merged before.
 """
 
 import base64
@@ -21,8 +22,8 @@ from earshot.llm.kernels.byte_pairs import Coder, CompiledCoder, merge_table, pa
 from earshot.llm.kernels.pretokens import character_classes
 from earshot.llm.kernels.words import bounded_slices
 
-# Text whose distinct words are merged together. More saves merges and costs memory.
-_BATCH_BYTES = 17_000_000
+# Text whose new words are merged together. More saves queries and costs memory.
+_BATCH_BYTES = 4_000_000
 
 # The vocabulary is broadcast; the largest public ones have a quarter of this many tokens.
 _MOST_TOKENS = 1_000_000

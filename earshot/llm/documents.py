@@ -17,7 +17,7 @@ from earshot.llm.kernels.words import bounded_slices
 Columns = dict[str, Any]
 
 # A batch is copied several times on its way to Python, outside the heap. Spark allows 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16_800_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_900_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -49,6 +49,7 @@ _LONGEST_QUERY_WORD = 256
 _BYTES_PER_SPLIT = 700_000
 _BYTES_PER_MERGE = 250_000
 _TOKENS_PER_DECODE = 400_000
+_REMEMBERED_BYTES = 8_000_000
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -74,12 +75,14 @@ class Coder:
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, classes: np.ndarray) -> None:
         self._ranks, self._classes = ranks, classes
-        self._tokens = pa.array(list(ranks), pa.binary())
-        self._ids = pa.array(ranks.values(), pa.int32())
+        ids = pa.array(ranks.values(), pa.int32())
+        # Words whose ids are known: first the tokens themselves, then words of earlier batches.
+        self._known = pa.array(list(ranks), pa.binary())
+        self._known_ids = pa.ListArray.from_arrays(np.arange(len(ids) + 1), ids)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
-        vocabulary = pa.table({"token": self._ids, "hex": [token.hex() for token in ranks]})
+        vocabulary = pa.table({"token": ids, "hex": [token.hex() for token in ranks]})
         self._database.from_arrow(vocabulary).create("vocabulary")
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
@@ -113,18 +116,20 @@ class Coder:
         return pa.array(list(map(b"".join, parts)), pa.binary(), mask=n_known != sizes)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        as_token = self._ids.take(pc.index_in(words, self._tokens))
-        is_token = as_token.is_valid().to_numpy(False)
-        is_long = (pc.binary_length(words).to_numpy() > _LONGEST_QUERY_WORD) & ~is_token
-        long_ids = [_merge_long(word, self._ranks) for word in words.filter(is_long).to_pylist()]
-        ordinary = bounded_slices([words.filter(~is_token & ~is_long)], _BYTES_PER_MERGE)
-        by_kind = [
-            *map(self._merge, ordinary),
-            pa.ListArray.from_arrays(np.arange(is_token.sum() + 1), as_token.drop_null()),
-            pa.array(long_ids, pa.list_(pa.int32())),
-        ]
-        order = np.argsort(is_token + 2 * is_long, stable=True)
-        return pa.concat_arrays(by_kind).take(np.argsort(order, stable=True))
+        """Merge the words that are new. A memory that grows too large starts again from these."""
+        new = words.filter(pc.invert(pc.is_in(words, self._known)))
+        is_long = pc.binary_length(new).to_numpy() > _LONGEST_QUERY_WORD
+        short, long = new.filter(~is_long), new.filter(is_long)
+        short_ids = map(self._merge, bounded_slices([short], _BYTES_PER_MERGE))
+        long_ids = [_merge_long(word, self._ranks) for word in long.to_pylist()]
+        long_ids = pa.array(long_ids, self._known_ids.type)
+        self._known = pa.concat_arrays([self._known, short, long])
+        self._known_ids = pa.concat_arrays([self._known_ids, *short_ids, long_ids])
+        word_ids = self._known_ids.take(pc.index_in(words, self._known))
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known[: len(self._ranks)], words])
+            self._known_ids = pa.concat_arrays([self._known_ids[: len(self._ranks)], word_ids])
+        return word_ids
 
     def _merge(self, words: pa.Array) -> pa.Array:
         sizes = pc.binary_length(words).to_numpy()

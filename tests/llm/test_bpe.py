@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.llm import bpe, queries
-from earshot.llm.kernels import pretokens
+from earshot.llm.kernels import byte_pairs, pretokens
 from earshot.llm.kernels.byte_pairs import Coder, merge_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_extras
 
@@ -40,6 +40,16 @@ def test_batches_are_split_as_the_pattern_splits_each_text(texts):
         assert words[start:end] == regex.findall(pretokens.SPLIT_PATTERN, text)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 10**9])
+def test_remembered_and_forgotten_words_get_the_same_ids(vocabulary, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", remembered_bytes)
+    coder = Coder(vocabulary.ranks, merge_table(vocabulary.ranks), CLASSES)
+    expected = library_encoder(vocabulary.ranks)
+    for text in ["qxzarn the " + "ab" * 200, "", "the vlorp", "qxzarn vlorp " + "ab" * 200] * 2:
+        (found,) = coder.encode(pa.array([text]).cast("binary"))
+        assert found.to_pylist() == [expected(text)]
+
+
 def test_characters_of_every_script_are_encoded_like_the_library(vocabulary):
     assigned = [c for c in map(chr, range(0x3400)) if unicodedata.category(c) != "Cn"]
     texts = [f"a{c}'s 1{c}{c}  {c}." for c in assigned]
