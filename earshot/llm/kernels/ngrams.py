@@ -1,4 +1,4 @@
-"""The three steps of n-gram scoring: explode a segment, total a partition, and score a segment.
+"""The steps of n-gram scoring: explode a segment, add up and join counts, and score a segment.
 
 Rows travel between the steps in blocks, one per segment and partition. A partition is a range of
 n-gram hashes and a block is sorted, so the totals can return without their keys.
@@ -23,30 +23,25 @@ def explode(segment: pa.Table, order: int, key_bits: int, n_partitions: int) ->
     keys = keys[runs(keys)[0]]
     counted = np.sort(np.concatenate([keys[is_counted[ends]] for ends, keys in grams]))
     counts = np.diff(np.searchsorted(counted, keys), append=len(counted))
+    return _blocks(segment["segment"][0].as_py(), keys, counts, key_bits, n_partitions)
 
-    partitions = ((keys >> (key_bits - 32)) * n_partitions >> 32).astype(np.int32)
-    starts, sizes = runs(partitions)
-    blocks = [slice(start, start + size) for start, size in zip(starts, sizes)]
-    columns = {
-        "segment": np.full(len(blocks), segment["segment"][0].as_py(), np.int32),
-        "partition": partitions[starts],
-        "gaps": pa.array([_pack(np.diff(keys[b], prepend=np.uint64(0))) for b in blocks], "binary"),
-        "counts": pa.array([_pack(counts[block]) for block in blocks], "binary"),
-    }
-    return pa.table(columns)
+
+def combine(blocks: pa.Table, group_size: int, key_bits: int, n_partitions: int) -> pa.Table:
+    """Sum the blocks of a group of segments, and send them on as one segment, in finer ranges."""
+    keys, counts, _ = _count_table(blocks)
+    return _blocks(blocks["segment"][0].as_py() // group_size, keys, counts, key_bits, n_partitions)
 
 
 def join_totals(blocks: pa.Table) -> pa.Table:
     """Sum one partition's blocks to its count table, and join that table back to each block."""
-    keys = [np.cumsum(_unpack(gaps)) for gaps in blocks["gaps"].to_pylist()]
-    ends = np.cumsum([len(block) for block in keys])
-    keys = np.concatenate(keys)
-    counts = np.concatenate([_unpack(block) for block in blocks["counts"].to_pylist()])
-    by_key = np.argsort(keys, stable=True)
-    starts, sizes = runs(keys[by_key])
-    counts[by_key] = np.repeat(np.add.reduceat(counts[by_key], starts), sizes)
-    totals = pa.array(map(_pack, np.split(counts, ends[:-1])), "binary")
-    return blocks.select(["segment", "partition"]).append_column("totals", totals)
+    _, totals, rows = _count_table(blocks)
+    return _answers(blocks, totals, rows)
+
+
+def pass_back(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """Join the totals that answer ``combine(blocks)`` back to each of the blocks."""
+    *_, rows = _count_table(blocks)
+    return _answers(blocks, _totals(answers), rows)
 
 
 def score(
@@ -55,8 +50,7 @@ def score(
     """Sum each text's log scores. Single words are not yet divided by the size of the corpus."""
     hashes, owners, places = _words(segment)
     is_counted = segment["is_counted"].to_numpy()
-    totals = [_unpack(block) for block in answers.sort_by("partition")["totals"].to_pylist()]
-    totals = np.concatenate([np.zeros(0, np.uint64), *totals])
+    totals = _totals(answers)
 
     # Each position's count at every length, not including the occurrences in its own text.
     lookups, distinct = [], []
@@ -96,6 +90,44 @@ def score(
     return pa.table(carried | columns | {"partial_score": per_text(log_scores)})
 
 
+def _blocks(
+    segment: int, keys: np.ndarray, counts: np.ndarray, key_bits: int, n_partitions: int
+) -> pa.Table:
+    partitions = ((keys >> (key_bits - 32)) * n_partitions >> 32).astype(np.int32)
+    starts, sizes = runs(partitions)
+    blocks = [slice(start, start + size) for start, size in zip(starts, sizes)]
+    columns = {
+        "segment": np.full(len(blocks), segment, np.int32),
+        "partition": partitions[starts],
+        "gaps": pa.array([_pack(np.diff(keys[b], prepend=np.uint64(0))) for b in blocks], "binary"),
+        "counts": pa.array([_pack(counts[block]) for block in blocks], "binary"),
+    }
+    return pa.table(columns)
+
+
+def _count_table(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The blocks' distinct keys in order, their summed counts, and each block's rows among them."""
+    keys = [np.cumsum(_unpack(gaps)) for gaps in blocks["gaps"].to_pylist()]
+    ends = np.cumsum([len(block) for block in keys])
+    keys = np.concatenate(keys)
+    counts = np.concatenate([_unpack(block) for block in blocks["counts"].to_pylist()])
+    by_key = np.argsort(keys, stable=True)
+    keys, rows = keys[by_key], np.empty(len(keys), np.int32)
+    starts, sizes = runs(keys)
+    rows[by_key] = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
+    return keys[starts], np.add.reduceat(counts[by_key], starts), np.split(rows, ends[:-1])
+
+
+def _answers(blocks: pa.Table, totals: np.ndarray, rows: list[np.ndarray]) -> pa.Table:
+    packed = pa.array([_pack(totals[asked]) for asked in rows], "binary")
+    return blocks.select(["segment", "partition"]).append_column("totals", packed)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    totals = map(_unpack, answers.sort_by("partition")["totals"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *totals])
+
+
 def _words(segment: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's hash, the number of its text and its place there."""
     hashes, sizes = [], []

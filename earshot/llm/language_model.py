@@ -8,12 +8,14 @@ for every word of context that had to be given up. The model is never in one pla
 2. Grouped by hash, these add up to partitions of the count table, which is joined to them there.
 3. The totals return to their segments, which sum the scores per document.
 
-A segment sends each n-gram once, however frequent it is, so no word or passage is a hot key.
+A segment sends each n-gram once, however frequent it is, so no word or passage is a hot key. It
+sends a bounded number of blocks, too: if the count table has more partitions than that, relays add
+up the blocks of many segments and cut them finer, so blocks stay large in a corpus of any size.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
@@ -26,6 +28,9 @@ from earshot.plans.limits import Limit
 # Words in one segment. A task needs about 200 bytes for each; larger segments shuffle less.
 SEGMENT_WORDS = Limit("spark.earshot.ngramSegmentWords", 1_000_000)
 
+# Most blocks that a segment or relay sends. One level of relays reaches its square of partitions.
+FAN_OUT = Limit("spark.earshot.ngramFanOut", 8_192)
+
 _BLOCKS = "segment INT, partition INT, gaps BINARY, counts BINARY"
 _ANSWERS = "segment INT, partition INT, totals BINARY"
 _SUMS = (
@@ -63,7 +68,9 @@ def score(
     spark = docs.sparkSession
     texts = _texts(docs, F.col("doc_id"), is_counted=corpus is None)
     if corpus is not None:
-        texts = texts.union(_texts(corpus, F.lit(None), is_counted=True))
+        # Ids spread the copies of one text over the segments.
+        salt = F.xxhash64("doc_id") if "doc_id" in corpus.columns else F.lit(None)
+        texts = texts.union(_texts(corpus, salt, is_counted=True))
     size = over_texts(lambda batch: {"n": count_words(batch, NOT_ALPHANUMERIC)}, "n BIGINT")["n"]
     work, n_counted = (
         texts.select("is_counted", size.alias("n"), F.octet_length("text").alias("n_bytes"))
@@ -75,13 +82,14 @@ def score(
     order, factor, key_bits = model.order, model.factor, model.key_bits
     n_segments = block_count(spark, work, SEGMENT_WORDS.of(spark), least=20_000)
     n_partitions = n_segments * max(1, order // 2)
+    n_ranges = min(n_partitions, max(FAN_OUT.of(spark), 2))
     segments = texts.withColumn("segment", bucket_of(n_segments, "doc_id", "text"))
     segments = by_block(segments, n_segments, "segment").groupBy("segment")
     blocks = segments.applyInArrow(
-        lambda segment: ngrams.explode(segment, order, key_bits, n_partitions), _BLOCKS
+        lambda segment: ngrams.explode(segment, order, key_bits, n_ranges), _BLOCKS
     )
-    answers = by_block(blocks, n_partitions, "partition").groupBy("partition")
-    answers = by_block(answers.applyInArrow(ngrams.join_totals, _ANSWERS), n_segments, "segment")
+    answers = _CountTable(n_partitions, n_ranges, key_bits).join(blocks, n_segments, n_ranges)
+    answers = by_block(answers, n_segments, "segment")
     sums = segments.cogroup(answers.groupBy("segment")).applyInArrow(
         lambda segment, totals: ngrams.score(segment, totals, order, key_bits, factor), _SUMS
     )
@@ -98,6 +106,36 @@ def score(
     )
 
 
+@dataclass(frozen=True)
+class _CountTable:
+    """The sum of all blocks, in at least ``n_partitions`` ranges of the n-grams' hashes."""
+
+    n_partitions: int
+    fan_out: int
+    key_bits: int
+
+    def join(self, blocks: DataFrame, n_segments: int, n_ranges: int) -> DataFrame:
+        """The totals of each block's n-grams, where each segment is cut into ``n_ranges``."""
+        if n_ranges >= self.n_partitions:
+            partitions = by_block(blocks, n_ranges, "partition").groupBy("partition")
+            return partitions.applyInArrow(ngrams.join_totals, _ANSWERS)
+
+        fan_out, key_bits = self.fan_out, self.key_bits
+        n_groups, split = -(-n_segments // fan_out), min(fan_out, -(-self.n_partitions // n_ranges))
+
+        def by_relay(rows: DataFrame, group: str, key_range: str) -> GroupedData:
+            rows = rows.withColumn("relay", F.expr(f"({group}) * {n_ranges} + ({key_range})"))
+            return by_block(rows, n_groups * n_ranges, "relay").groupBy("relay")
+
+        relays = by_relay(blocks, f"segment DIV {fan_out}", "partition")
+        combined = relays.applyInArrow(
+            lambda sent: ngrams.combine(sent, fan_out, key_bits, n_ranges * split), _BLOCKS
+        )
+        answers = self.join(combined, n_groups, n_ranges * split)
+        answers = by_relay(answers, "segment", f"partition DIV {split}")
+        return relays.cogroup(answers).applyInArrow(ngrams.pass_back, _ANSWERS)
+
+
 def _texts(docs: DataFrame, doc_id: Column, is_counted: bool) -> DataFrame:
     return docs.select(
         doc_id.cast("long").alias("doc_id"),

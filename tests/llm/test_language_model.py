@@ -50,6 +50,24 @@ def test_each_text_is_scored_by_all_other_rows(spark, configure, order, segment_
     assert found == pytest.approx([plain_score(*pair, order) for pair in zip(texts, others)])
 
 
+@pytest.mark.parametrize("fan_out", [3, 7])
+def test_relays_do_not_change_the_scores(spark, configure, fan_out):
+    configure({language_model.SEGMENT_WORDS.setting: 100, language_model.FAN_OUT.setting: fan_out})
+    texts = [*skewed_texts(4, 40), *ODD_TEXTS]
+    found = [row.log_score for row in by_id(language_model.score(documents(spark, texts)))]
+    others = [texts[:at] + texts[at + 1 :] for at in range(len(texts))]
+    assert found == pytest.approx([plain_score(*pair, 3) for pair in zip(texts, others)])
+
+
+def test_copies_in_another_corpus_are_spread_over_segments(spark, configure, monkeypatch):
+    configure({language_model.SEGMENT_WORDS.setting: 500})
+    dealt, deal = [], language_model.by_block
+    monkeypatch.setattr(language_model, "by_block", lambda *args: dealt.append(args) or deal(*args))
+    language_model.score(documents(spark, ["one"]), documents(spark, ["the same text"] * 1_000))
+    sizes = [row["count"] for row in dealt[0][0].groupBy("segment").count().collect()]
+    assert max(sizes) < 200
+
+
 def test_another_corpus_can_supply_the_counts(spark):
     texts, counted = [*skewed_texts(2, 10), "never seen", None], skewed_texts(3, 30)
     rows = by_id(language_model.score(documents(spark, texts), documents(spark, counted)))
