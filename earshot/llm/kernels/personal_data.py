@@ -1,4 +1,4 @@
-"""Finding personal data in a batch of texts, and the terms that occur near it or anywhere."""
+"""Finding personal data in a batch of texts, and the terms in the rest of each text."""
 
 from collections.abc import Iterator
 
@@ -39,33 +39,44 @@ KINDS = {
 }
 
 
-def find_entities(texts: list[bytes], protected: str | None, reach: int) -> dict:
-    """Each text's matches, with hashes of the entity, its context and the terms in ``reach``."""
-    matches = [list(_matches(text, protected)) for text in texts]
-    words = Words([text if found else b"" for text, found in zip(texts, matches)], NOT_ALPHANUMERIC)
-    terms, spans = _term_hashes(words)[words.ids], words.spans(np.arange(len(words.ids)))
-    bounds = zip(words.first, words.first + words.sizes)
+def find_entities(texts: list[bytes], protected: str | None) -> dict:
+    """Each text's matches: their kind, start and end, and a hash of the entity."""
+    return {"entities": [list(_matches(text, protected)) for text in texts]}
+
+
+def list_terms(
+    texts: pa.Array, text_hashes: np.ndarray, protected: str | None, wanted_texts: np.ndarray
+) -> dict:
+    """The distinct terms of each text whose hash passes the filter ``wanted_texts``."""
+    chosen = np.flatnonzero(_passes(text_hashes, wanted_texts))
+    terms, owners = _free_terms(texts.take(chosen).to_pylist(), protected)
+    return {"text_hash": text_hashes[chosen][owners], "term": terms}
+
+
+def count_terms(
+    texts: pa.Array,
+    text_hashes: np.ndarray,
+    protected: str | None,
+    wanted: np.ndarray,
+    repeated: np.ndarray,
+) -> dict:
+    """The terms that pass the filter ``wanted``, and how many of the texts have each.
+
+    A text that passes the filter ``repeated`` may have copies elsewhere, so its terms are listed
+    under its hash instead. The sums of all other texts have a null hash.
+    """
+    terms, owners = _free_terms(texts.to_pylist(), protected)
+    is_wanted, is_repeated = _passes(terms, wanted), _passes(text_hashes, repeated)[owners]
+    summed, n_texts = np.unique(terms[is_wanted & ~is_repeated], return_counts=True)
+    listed = np.flatnonzero(is_wanted & is_repeated)
+    hashes = [pa.nulls(len(summed), pa.int64()), pa.array(text_hashes[owners[listed]])]
     return {
-        "entities": [
-            list(_with_contexts(found, terms[first:end], spans[first:end], reach)) if found else []
-            for found, (first, end) in zip(matches, bounds)
-        ]
+        "text_hash": pa.concat_arrays(hashes),
+        "term": np.concatenate([summed, terms[listed]]),
+        "n_texts": np.concatenate([n_texts, np.ones_like(listed)]),
     }
 
 
-def count_terms(texts: list[bytes], wanted: np.ndarray) -> dict:
-    """The terms that pass the filter ``wanted``, and how many of the texts have each."""
-    words = Words(texts, NOT_ALPHANUMERIC)
-    counted = []
-    for hashes in _term_hashes(words).T:
-        terms, numbers = np.unique(hashes, return_inverse=True)
-        chosen = _passes(hashes, wanted)[words.ids]
-        pairs = np.sort(numbers[words.ids[chosen]] * len(texts) + words.owners()[chosen])
-        n_docs = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(texts))
-        counted.append((terms[np.flatnonzero(n_docs)], n_docs[n_docs > 0]))
-    return dict(zip(("term", "n_docs"), map(np.concatenate, zip(*counted))))
-
-
 def locate_terms(texts: list[bytes], wanted: np.ndarray) -> dict:
     """Every occurrence of a word that passes the filter ``wanted``."""
     words = Words(texts, NOT_ALPHANUMERIC)
@@ -79,7 +90,7 @@ def locate_terms(texts: list[bytes], wanted: np.ndarray) -> dict:
     return {"occurrences": pa.ListArray.from_arrays(offsets_of(per_text), rows)}
 
 
-def _matches(text: bytes, protected: str | None) -> Iterator[tuple[str, int, int, str]]:
+def _matches(text: bytes, protected: str | None) -> Iterator[tuple[str, int, int, int]]:
     has_numbers = len(text.translate(None, _NOT_DIGITS)) >= 4
     is_possible = dict.fromkeys(KINDS, has_numbers) | {"email": b"@" in text}
     kinds = {kind: rule for kind, rule in KINDS.items() if is_possible[kind]}
@@ -88,24 +99,24 @@ def _matches(text: bytes, protected: str | None) -> Iterator[tuple[str, int, int
         for match in regex.finditer(pattern, text.decode()):
             if is_valid(match[0]):
                 entity = _digits(match[0]) if kind in ("card", "phone") else match[0].lower()
-                yield kind, *match.span(), entity
-
-
-def _with_contexts(matches: list, terms: np.ndarray, spans: np.ndarray, reach: int) -> Iterator:
-    """A term is given once per text and entity, and never if it is itself part of a match."""
-    starts, ends = np.ascontiguousarray(spans.T)
-    covered = [(ends.searchsorted(m[1], "right"), starts.searchsorted(m[2])) for m in matches]
-    is_free = np.ones(len(terms), np.bool_)
-    for first, after in covered:
-        is_free[first:after] = False
-    given = {}
-    for (kind, start, end, entity), (first, after) in zip(matches, covered):
-        around = slice(max(0, first - reach), after + reach)
-        near = terms[around][is_free[around]]
-        new = set(near.ravel().tolist()) - given.setdefault(entity, set())
-        given[entity] |= new
-        hashes = [xxhash.xxh3_64_intdigest(part) >> 1 for part in (entity.encode(), near.tobytes())]
-        yield kind, start, end, *hashes, sorted(new)
+                yield kind, *match.span(), xxhash.xxh3_64_intdigest(entity.encode()) >> 1
+
+
+def _free_terms(texts: list[bytes], protected: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a term and the number of a text that has it outside all matches."""
+    words = Words(texts, NOT_ALPHANUMERIC)
+    is_free = np.ones(len(words.ids), np.bool_)
+    starts, ends = np.ascontiguousarray(words.spans(np.arange(len(words.ids))).T)
+    for text, first, size in zip(texts, words.first, words.sizes):
+        own = slice(first, first + size)
+        for _, start, end, _ in _matches(text, protected):
+            covered = slice(ends[own].searchsorted(start, "right"), starts[own].searchsorted(end))
+            is_free[own][covered] = False
+    terms, numbers = np.unique(_term_hashes(words).ravel(), return_inverse=True)
+    numbers, owners = numbers.reshape(-1, 2)[words.ids[is_free]], words.owners()[is_free]
+    pairs = np.sort(numbers * len(texts) + owners[:, None], axis=None)
+    numbers, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+    return terms[numbers], owners
 
 
 def _stem(word: bytes) -> bytes:

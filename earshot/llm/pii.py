@@ -1,16 +1,20 @@
 """Sanitising personal data, and the ordinary words that give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers, and any
-terms the caller names. Removing them is not enough if a nickname or a street always stands beside
+terms the caller names. Removing them is not enough if a nickname or a street always comes with
 one. Following Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization" (JASIST 2016), a term t discloses an entity c if their mutual information in the
 corpus comes close to all of the entity's information: IC(c) - PMI(c; t) = -log2 P(c | t) is small.
 
-Texts are scanned three times and never shuffled. Tables of terms reach the scans as bit filters of
-bounded size and are then joined exactly, so no result depends on a filter.
+P(c | t) is the share of the texts with t that also have c, however far apart the two are. On both
+sides of that fraction, equal texts count once and words inside an entity are not terms. Near copies
+are different texts: remove them first, or their rare words are taken to disclose their entities.
+
+Texts are scanned several times and not shuffled for counting. Tables reach the scans as bit filters
+of bounded size and are then joined exactly, so no result depends on a filter.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,7 +25,13 @@ from pyspark.sql import functions as F
 
 from earshot.llm.bit_filters import broadcast_filter
 from earshot.llm.documents import over_texts, row_key, unused_name, whole_text
-from earshot.llm.kernels.personal_data import KINDS, count_terms, find_entities, locate_terms
+from earshot.llm.kernels.personal_data import (
+    KINDS,
+    count_terms,
+    find_entities,
+    list_terms,
+    locate_terms,
+)
 from earshot.llm.kernels.words import bounded_slices
 from earshot.llm.spans import rewritten_text
 from earshot.plans.joins import hint_if_small, lookup
@@ -30,13 +40,12 @@ from earshot.plans.scratch import materialize, working_data
 BASE_KINDS = tuple(KINDS)
 ALL_KINDS = (*BASE_KINDS, "protected", "generalised", "removed")
 
-_ENTITIES = (
-    "entities ARRAY<STRUCT<kind: STRING, start: INT, end: INT, entity: BIGINT, context: BIGINT, "
-    "terms: ARRAY<BIGINT>>>"
-)
+_ENTITIES = "entities ARRAY<STRUCT<kind: STRING, start: INT, end: INT, entity: BIGINT>>"
 _OCCURRENCES = (
     "occurrences ARRAY<STRUCT<term: BIGINT, stem_term: BIGINT, stem: STRING, start: INT, end: INT>>"
 )
+_TERMS = "text_hash BIGINT, term BIGINT"
+_COUNTS = f"{_TERMS}, n_texts BIGINT"
 _MOST_FILTER_SLOTS = 2**22
 
 # A span takes about as much memory as this many rows of ids.
@@ -49,10 +58,8 @@ class Disclosure:
 
     # Most bits of doubt about the entity that may be left once the term is seen.
     max_doubt_bits: float = 0.25
-    # Different contexts in which the two must have met. Copies of one passage count once.
+    # Different texts in which the two must have met.
     min_contexts: int = 3
-    # Words on either side of an entity that make up its context.
-    reach: int = 8
     # Further entities to protect, such as names or diagnoses; whole words, in any case.
     protected: Sequence[str] = ()
 
@@ -94,40 +101,88 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, str
     return marked.withColumn(spans, F.coalesce(spans, F.array())), spans
 
 
-def _entities(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+def _protected_pattern(disclosure: Disclosure) -> str | None:
     names = "|".join(map(regex.escape, sorted(disclosure.protected, key=len, reverse=True)))
-    protected, reach = (rf"(?i)(?<!\w)(?:{names})(?!\w)" if names else None), disclosure.reach
-    found = over_texts(lambda texts: find_entities(texts, protected, reach), _ENTITIES)
+    return rf"(?i)(?<!\w)(?:{names})(?!\w)" if names else None
+
+
+def _entities(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
+    protected = _protected_pattern(disclosure)
+    found = over_texts(lambda texts: find_entities(texts, protected), _ENTITIES)
     return _one_row_each(docs, found["entities"])
 
 
 def _disclosing_terms(docs: DataFrame, entities: DataFrame, disclosure: Disclosure) -> DataFrame:
-    together = materialize(
-        entities.select("entity", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_together"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= disclosure.min_contexts)
+    def discloses(n_together: Column) -> Column:
+        doubt = F.log2(F.col("n_with_term") / n_together)
+        return (n_together >= disclosure.min_contexts) & (doubt <= disclosure.max_doubt_bits)
+
+    protected = _protected_pattern(disclosure)
+    recurring = materialize(_recurring_entities(entities, disclosure.min_contexts))
+    holders = _hash_filter(recurring, "text_hash")
+    terms = _scan(docs, lambda *batch: list_terms(*batch, protected, holders.value), _TERMS)
+    terms = materialize(terms.distinct())
+
+    # Two meet at most as often as either occurs, which rules out most pairs before they are made.
+    frequencies = _frequencies(docs, terms, protected).where(discloses(F.col("n_with_term")))
+    pairs = lookup(lookup(terms, frequencies, "term"), recurring, "text_hash")
+    together = (
+        pairs.where(discloses(F.col("n_with_entity")))
+        .groupBy("entity", "term", "n_with_term")
+        .agg(F.count("*").alias("n_together"))
     )
-    candidates = _term_filter(together)
+    return materialize(together.where(discloses(F.col("n_together"))).select("term").distinct())
 
-    def count_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in bounded_slices(batch.column(0) for batch in batches):
-            yield pa.record_batch(count_terms(texts.to_pylist(), candidates.value))
 
-    frequencies = (
-        docs.select(whole_text().cast("binary").alias("text"))
-        .mapInArrow(count_in, "term BIGINT, n_docs BIGINT")
+def _recurring_entities(entities: DataFrame, min_texts: int) -> DataFrame:
+    """The different texts of each entity that is in at least ``min_texts``, and their number.
+
+    Entities with the very same texts, as in a list of addresses, are disclosed by the same terms,
+    so one of them stands for all.
+    """
+    held = entities.select("entity", "row.text_hash").distinct()
+    recurring = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("n_with_entity"), F.bit_xor("text_hash").alias("texts_hash"))
+        .where(F.col("n_with_entity") >= min_texts)
+        .groupBy("n_with_entity", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup(held, recurring.drop("texts_hash"), "entity")
+
+
+def _frequencies(docs: DataFrame, terms: DataFrame, protected: str | None) -> DataFrame:
+    """How many different texts have each ``term``, for at least those of ``terms``."""
+    copies = docs.groupBy(row_key()["text_hash"].alias("text_hash")).count().where("count > 1")
+    wanted, repeated = _hash_filter(terms, "term"), _hash_filter(copies, "text_hash")
+    counts = _scan(
+        docs, lambda *batch: count_terms(*batch, protected, wanted.value, repeated.value), _COUNTS
+    )
+    n_different = F.when(F.col("text_hash").isNull(), F.sum("n_texts")).otherwise(1)
+    return (
+        counts.groupBy("term", "text_hash")
+        .agg(n_different.alias("n_texts"))
         .groupBy("term")
-        .agg(F.sum("n_docs").alias("n_docs"))
+        .agg(F.sum("n_texts").alias("n_with_term"))
     )
-    n_apart = F.col("n_docs") - F.col("n_together")
-    doubt = F.log2((F.col("n_contexts") + n_apart) / F.col("n_contexts"))
-    disclosing = lookup(together, frequencies, "term").where(doubt <= disclosure.max_doubt_bits)
-    return materialize(disclosing.select("term").distinct())
+
+
+def _scan(docs: DataFrame, work: Callable[..., dict], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each bounded batch of texts and their hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch["text_hash"].to_numpy()
+            for texts in bounded_slices([batch["text"]]):
+                yield pa.record_batch(work(texts, hashes[: len(texts)]))
+                hashes = hashes[len(texts) :]
+
+    text, text_hash = whole_text().cast("binary"), row_key()["text_hash"]
+    return docs.select(text.alias("text"), text_hash.alias("text_hash")).mapInArrow(run, schema)
 
 
 def _term_spans(docs: DataFrame, disclosing: DataFrame) -> DataFrame:
-    suspects = _term_filter(disclosing)
+    suspects = _hash_filter(disclosing, "term")
     located = over_texts(lambda texts: locate_terms(texts, suspects.value), _OCCURRENCES)
     confirmed = lookup(_one_row_each(docs, located["occurrences"]), disclosing, "term", "left_semi")
     stems = disclosing.select(F.col("term").alias("stem_term"), F.lit(True).alias("stem_discloses"))
@@ -145,7 +200,7 @@ def _one_row_each(docs: DataFrame, findings: Column) -> DataFrame:
     return keyed.select("row", F.inline("findings"))
 
 
-def _term_filter(table: DataFrame) -> Broadcast:
-    """A bit set of at most 32 MB in which every ``term`` of ``table`` has its bit on."""
-    bit = F.expr("shiftleft(1L, int(term & 63))")
-    return broadcast_filter(table, F.shiftright("term", 6), bit, _MOST_FILTER_SLOTS)
+def _hash_filter(table: DataFrame, column: str) -> Broadcast:
+    """A bit set of at most 32 MB in which every hash in ``column`` has its bit on."""
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    return broadcast_filter(table, F.shiftright(column, 6), bit, _MOST_FILTER_SLOTS)

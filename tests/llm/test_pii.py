@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -38,7 +39,7 @@ PARTS = "a é @ . + - ( ) 0 1 255 256 4111 1111 x.y 10.0.0.1 ٣".split() + [" ",
 @settings(max_examples=1_000, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=3))
 def test_the_patterns_match_their_plain_forms(texts):
-    found = find_entities([text.encode() for text in texts], None, 2)["entities"]
+    found = find_entities([text.encode() for text in texts], None)["entities"]
     assert [{row[:3] for row in rows} for rows in found] == [set(plain_spans(t)) for t in texts]
 
 
@@ -71,6 +72,52 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(zip(ids, expected), key=str)
 
 
+def marked_words(spark, texts: list[str]) -> list[set[str]]:
+    return [
+        {row.text[s.start : s.end] for s in row.spans if s.kind in ("generalised", "removed")}
+        for row in by_id(pii.find_spans(documents(spark, texts)))
+    ]
+
+
+def test_a_term_discloses_an_entity_at_any_distance(spark):
+    filler = "and so on " * 20
+    far = [f"Qxzarn {n} {filler} eve@mail.example" for n in range(3)]
+    mixed = [f"Wyxmoor {n} {filler * (n < 2)} bob@mail.example" for n in range(10)]
+    clean = [f"{n} {filler}" for n in range(10)]
+    expected = [{"Qxzarn"}] * 3 + [{"Wyxmoor"}] * 10 + [set()] * 10
+    assert marked_words(spark, far + mixed + clean) == expected
+
+
+def test_copies_count_once_for_and_against_disclosure(spark):
+    telling = [f"Qxzarn {n} eve@mail.example" for n in range(6)] + ["ask Qxzarn"] * 20
+    vague = [f"Wyxmoor {min(n, 2)} bob@mail.example" for n in range(30)] + ["ask Wyxmoor"]
+    assert marked_words(spark, telling + vague) == [{"Qxzarn"}] * 26 + [set()] * 31
+
+
+def test_a_name_inside_its_address_is_no_evidence_against_disclosure(spark):
+    texts = [f"{'Qxzarn' * (n < 3)} {n} qxzarn@mail.example" for n in range(8)]
+    cleaned = [row.text for row in by_id(pii.sanitise(documents(spark, texts)))]
+    assert cleaned == [f"{'<REMOVED>' * (n < 3)} {n} <EMAIL>" for n in range(8)]
+
+
+def test_pruning_loses_no_pair(spark, as_if_huge):
+    rng, parts = random.Random(2), {}
+    for _ in range(150):
+        people = rng.sample(range(40), rng.randint(0, 3))
+        words = [f"w{n}" for n in [*people, *rng.sample(range(300), 2)]]
+        entities = [f"{n}@{host}.example" for n in people for host in "ab" if rng.random() < 0.9]
+        parts[" ".join([*words, "so " * 10, *entities])] = set(words), set(entities)
+
+    def discloses(word: str) -> bool:
+        held = [entities for words, entities in parts.values() if word in words]
+        most = max((sum(e in other for other in held) for e in set().union(*held)), default=0)
+        return most >= 3 and math.log2(len(held) / most) <= 0.25
+
+    texts = [*parts, *rng.choices(list(parts), k=60)]
+    expected = [set(filter(discloses, parts[text][0])) for text in texts]
+    assert any(expected) and marked_words(spark, texts) == expected
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["at 192.0.2.7"] * 2, [5, 5])
     assert [row.text for row in pii.sanitise(docs).collect()] == ["at <IP>"] * 2
