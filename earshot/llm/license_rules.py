@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-# A sentence in which no word starts with one of these says nothing about licensing.
+# A text or unknown sentence in which no word starts with one of these is not about licensing.
 KEYWORDS = (
     "licens",
     "licenc",
@@ -22,9 +22,13 @@ KEYWORDS = (
     "acknowledgement",
     "misrepresented",
 )
+HAS_KEYWORD = rf"\b(?:{'|'.join(KEYWORDS)})"
 
 # How a sentence says that the licence it goes on to name applies to the work.
 _UNDER = r"(?:\bunder|^license|spdx license identifier|subject to|governed by)\b.{0,120}?\b"
+# A name that also occurs in ordinary prose must follow at once, unless the sentence has a keyword.
+_RIGHT_UNDER = r"\b(?:under|subject to|governed by) (?:the terms of |.{1,40}? or )?(?:the )?"
+_CLEARLY_UNDER = rf"(?:{_RIGHT_UNDER}|^(?=.*{HAS_KEYWORD}).*?{_UNDER})"
 _VERSION = r"(?: license)?(?: as published by the free software foundation)? ?(?:version |v ?)?"
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )(?:general public license|gpl)"
 _ATTRIBUTION = r"(?:cc by|creative commons attribution)"
@@ -51,8 +55,8 @@ SENTENCES = {
     "zlib_origin": "the origin of this software must not be misrepresented",
     "zlib_altered": "altered source versions must be plainly marked as such",
     "unencumbered": "free and unencumbered software released into the public domain",
-    "names_mit": rf"{_UNDER}mit\b",
-    "names_isc": rf"{_UNDER}isc\b",
+    "names_mit": rf"{_CLEARLY_UNDER}mit\b",
+    "names_isc": rf"{_CLEARLY_UNDER}isc\b",
     "names_bsd2": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "names_bsd3": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)\b",
     "names_apache2": rf"{_UNDER}apache{_VERSION}2\b",

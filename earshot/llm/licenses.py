@@ -1,9 +1,9 @@
 """Licence recognition by sentences and rules, in built-in expressions and without a shuffle.
 
 The method is that of German, Manabe and Inoue, "A sentence-matching method for automatic license
-identification of source code files" (ASE 2010): cut a text into sentences, keep those about
-licensing, map each to the identifiers of known sentences, and match the sequence of identifiers
-against ordered rules. Wording that is not known is reported as such and never guessed at.
+identification of source code files" (ASE 2010): cut a text into sentences, map each to the
+identifiers of known sentences, and match the sequence of identifiers against ordered rules. Wording
+about licensing that is not known is reported as such and never guessed at.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.documents import let, whole_text, with_fields
-from earshot.llm.license_rules import CATEGORIES, DENIAL, KEYWORDS, RULES, SENTENCES, Rule
+from earshot.llm.license_rules import (
+    CATEGORIES,
+    DENIAL,
+    HAS_KEYWORD,
+    KEYWORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 _COMMENT_MARK = r"(?m)^[ \t]*+(?:<!--|[/*#;%>-]++)?[ \t]*+"
 _SENTENCE_BREAK = "|".join(
@@ -31,13 +39,13 @@ def scan(
 
     Licences are listed once, in the order of the rules, and the category is that of the strictest.
     It is ``unknown`` if sentences speak of licensing but match no rule, and ``none`` if there are
-    no such sentences, as in a null or empty text. Only sentences with a keyword are looked at.
+    no such sentences, as in a null or empty text. If a text has a keyword anywhere, all of its
+    sentences are matched; one that is not known counts only if it has a keyword itself.
     """
     text = whole_text()
     parts = F.split(F.regexp_replace(text, _COMMENT_MARK, ""), _SENTENCE_BREAK)
-    has_keyword = rf"\b(?:{'|'.join(KEYWORDS)})"
-    relevant = F.filter(F.transform(parts, _normalised), lambda part: part.rlike(has_keyword))
-    identifiers = F.flatten(F.transform(relevant, lambda part: _identify(part, sentences)))
+    normalised = F.transform(parts, _normalised)
+    identifiers = F.flatten(F.transform(normalised, lambda part: _identify(part, sentences)))
 
     # Most texts have no keyword at all, and need not be cut into sentences.
     anywhere = "|".join(keyword.replace(" ", "[^a-z0-9]++") for keyword in KEYWORDS)
@@ -52,11 +60,17 @@ def _normalised(sentence: Column) -> Column:
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     matches = [F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()]
-    known = let(
-        F.array_compact(F.array(*matches)),
-        lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit(["unknown"])),
-    )
-    return F.when(sentence.rlike(DENIAL), F.lit(["denial"])).otherwise(known)
+
+    def judge(names: Column) -> Column:
+        is_known = F.size(names) > 0
+        return (
+            F.when(~is_known & ~sentence.rlike(HAS_KEYWORD), F.array())
+            .when(sentence.rlike(DENIAL), F.lit(["denial"]))
+            .when(is_known, names)
+            .otherwise(F.lit(["unknown"]))
+        )
+
+    return let(F.array_compact(F.array(*matches)), judge)
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

@@ -16,6 +16,9 @@ BSD = """/*
 ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or promote products
  *    derived from this software without specific prior written permission.
 """
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software must
+ *    display the following acknowledgment: This product includes software by Example.
+"""
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms
 # of the GNU General Public License as published by the Free Software Foundation; either
 # version 2 of the License, or (at your option) any later version."""
@@ -51,6 +54,21 @@ def test_sentences_in_order_make_licences(spark):
     assert rows[0].sentence_ids == "copyright reserved bsd_grant bsd_source bsd_binary".split()
 
 
+def test_known_sentences_need_no_keyword_of_their_own(spark):
+    cases = {
+        GPL.replace("2 of the License", "3"): ["GPL-3.0-or-later"],
+        BSD + ADVERTISING + ENDORSEMENT: ["BSD-4-Clause"],
+        "Copyright 2021 Somebody. Released under MIT.": ["MIT"],
+    }
+    rows = by_id(licenses.scan(documents(spark, list(cases))))
+    assert [row.licenses for row in rows] == list(cases.values())
+
+
+def test_prose_beside_a_notice_adds_nothing(spark):
+    text = "All rights reserved. It was not under the bed. They studied under a chemist at MIT."
+    assert licenses.scan(documents(spark, [text])).first().sentence_ids == ["reserved"]
+
+
 def test_repeated_rows_null_ids_and_extra_columns_stay(spark):
     docs = with_extras(documents(spark, [MIT] * 3, [1, 1, None]), "licenses", "rest")
     rows = by_id(licenses.scan(docs))
