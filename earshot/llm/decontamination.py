@@ -2,23 +2,28 @@
 
 The items' words are indexed in a generalised suffix automaton, and every text streams through it
 once, tracking the longest match that ends at each word. Texts are never shuffled, so a passage that
-many documents share costs nothing extra. A benchmark too large for one broadcast automaton is cut
-into shards, with the same result. A filter of all their windows then clears most texts at once, so
+many documents share costs nothing extra. A benchmark too large for one automaton is cut into
+shards, with the same result. A filter of all their windows then clears most texts at once, so
 the corpus is read twice however many shards there are; only the other texts go through them all.
+Each automaton is built by a task and stored in the shared folder, where the searches find it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.bit_filters import broadcast_filter
-from earshot.llm.documents import over_texts, unused_name, whole_text, with_fields
-from earshot.llm.kernels.automaton import Automaton, build, search
+from earshot.llm.documents import over_partition, over_texts, unused_name, whole_text, with_fields
+from earshot.llm.kernels.automaton import build_packed, search, unpack
 from earshot.llm.kernels.screening import item_windows, screen
 from earshot.llm.kernels.words import bounded_slices
 from earshot.llm.spans import rewritten_text
+from earshot.plans.blocks import by_block
 from earshot.plans.limits import Limit
 from earshot.plans.ordering import running_sums
 from earshot.plans.scratch import materialize, measure, working_data
@@ -67,12 +72,12 @@ def _search_shards(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[
     """``docs`` with a struct of what all shards found, and the name of that column."""
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
-    findings, shards = unused_name(), _shards(benchmark)
+    findings, shards = unused_name(), _build_shards(benchmark, window)
     if len(shards) == 1:
-        marked = docs.withColumn(findings, _search(shards[0], window))
+        marked = docs.withColumn(findings, _search(docs.sparkSession, shards[0]))
     else:
         screened = docs.withColumn(findings, _screen(benchmark, window))
-        marked = _search_suspects(screened, findings, shards, window)
+        marked = _search_suspects(screened, findings, shards)
     n_hit = _count_hit(F.col(findings)["spans"])
     return marked.withColumn(findings, F.col(findings).withField("n_hit", n_hit)), findings
 
@@ -95,41 +100,65 @@ def _screen(benchmark: DataFrame, window: int) -> Column:
     )
 
 
-def _search_suspects(
-    screened: DataFrame, findings: str, shards: list[DataFrame], window: int
-) -> DataFrame:
+def _search_suspects(screened: DataFrame, findings: str, shards: list[str]) -> DataFrame:
     """Replace the screen's verdict in the column ``findings`` by what the shards find."""
-    found, latest = F.col(findings), unused_name()
+    spark, found, latest = screened.sparkSession, F.col(findings), unused_name()
     nothing = F.struct(found["n_words"], F.lit(0), F.array(), F.array())
     cleared, suspects = (
         screened.where(side).withColumn(findings, nothing.cast(f"STRUCT<{_FINDINGS}>"))
         for side in (~found["is_suspect"], found["is_suspect"])
     )
-    with working_data(screened.sparkSession) as keep:
+    with working_data(spark) as keep:
         for shard in shards:
-            suspects = materialize(suspects).withColumn(latest, _search(shard, window))
+            suspects = materialize(suspects).withColumn(latest, _search(spark, shard))
             suspects = suspects.withColumn(findings, _combined(found, F.col(latest))).drop(latest)
         return cleared.union(keep(suspects))
 
 
-def _shards(benchmark: DataFrame) -> list[DataFrame]:
-    """The items in parts, none of which exceeds the limit by more than one item."""
+def _build_shards(benchmark: DataFrame, window: int) -> list[str]:
+    """The file of each shard's automaton. No shard exceeds the limit by more than one item."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    size, limit = F.octet_length("text") + _ITEM_OVERHEAD, SHARD_BYTES.of(benchmark.sparkSession)
+    size, limit = F.octet_length("text") + _ITEM_OVERHEAD, SHARD_BYTES.of(spark)
     total = items.agg(F.zeroifnull(F.sum(size))).first()[0]
+    if total == 0:
+        # The search also counts words, so it needs an automaton even if nothing can match.
+        items = spark.createDataFrame([("", "")], items.schema)
     if total <= limit:
-        return [items]
-    placed = running_sums(items.distinct(), [], ["item_id", "text"], {"end": size})
-    placed = materialize(placed.withColumn("shard", F.floor(F.col("end") / limit)))
-    numbers = sorted(row.shard for row in placed.select("shard").distinct().collect())
-    return [placed.where(F.col("shard") == number) for number in numbers]
-
-
-def _search(shard: DataFrame, window: int) -> Column:
-    items = shard.collect()
-    automaton = build([row.item_id for row in items], [row.text.encode() for row in items], window)
-    shared = shard.sparkSession.sparkContext.broadcast(tuple(automaton))
-    return over_texts(lambda texts: search(Automaton(*shared.value), texts), _FINDINGS)
+        placed = items.withColumn("shard", F.lit(0))
+    else:
+        placed = running_sums(items.distinct(), [], ["item_id", "text"], {"end": size})
+        placed = placed.withColumn("shard", F.floor(F.col("end") / limit))
+    placed = placed.select("shard", "item_id", F.col("text").cast("binary"))
+    shards = by_block(placed, total // limit + 1, "shard").groupBy("shard")
+    automata = shards.applyInArrow(lambda shard: build_packed(shard, window), "automaton BINARY")
+    files = materialize(automata, rows_per_file=1).select(F.input_file_name().alias("uri"))
+    return sorted(row.uri for row in files.collect())
+
+
+def _search(spark: SparkSession, shard: str) -> Column:
+    read = _reader(spark, shard)
+
+    def search_all(columns: Iterator[pa.Array]) -> Iterator[dict]:
+        automaton = unpack(read())
+        return (search(automaton, texts.to_pylist()) for texts in bounded_slices(columns))
+
+    return over_partition(search_all, _FINDINGS, whole_text().cast("binary"))
+
+
+def _reader(spark: SparkSession, uri: str) -> Callable[[], pa.Table]:
+    """How a task reads a Parquet file: itself or, where only Spark can open it, by broadcast."""
+
+    def open_file() -> pq.ParquetFile:
+        system, path = FileSystem.from_uri(uri)
+        return pq.ParquetFile(system.open_input_file(path))
+
+    try:
+        open_file().close(force=True)
+    except (OSError, pa.ArrowException):
+        shared = spark.sparkContext.broadcast(spark.read.parquet(unquote(uri)).toArrow())
+        return lambda: shared.value
+    return lambda: open_file().read(use_threads=False)
 
 
 def _combined(earlier: Column, latest: Column) -> Column:

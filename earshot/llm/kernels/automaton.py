@@ -1,9 +1,11 @@
 """A generalised suffix automaton over the words of test items, and streaming texts through it."""
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from earshot.kernels.arrays import runs
 from earshot.llm.kernels.words import NOT_ALPHANUMERIC, Words
@@ -50,6 +52,17 @@ def build(item_ids: list, texts: list[bytes], window: int) -> Automaton:
     return automaton
 
 
+def build_packed(items: pa.Table, window: int) -> pa.Table:
+    """One row with the ``automaton`` of the items (``item_id``, ``text``) as bytes."""
+    automaton = build(items["item_id"].to_pylist(), items["text"].to_pylist(), window)
+    return pa.table({"automaton": [pickle.dumps(tuple(automaton))]})
+
+
+def unpack(packed: pa.Table) -> Automaton:
+    """The automaton in a table from ``build_packed``."""
+    return Automaton(*pickle.loads(packed["automaton"][0].as_py()))
+
+
 def _extend(automaton: Automaton, last: int, symbol: int) -> int:
     _, moves, longest, link, *_ = automaton
     if symbol in moves[last]:

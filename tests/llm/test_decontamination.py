@@ -94,6 +94,30 @@ def test_passages_are_cut_and_mostly_copied_texts_are_dropped(spark, configure,
     assert decontamination.decontaminate(documents(spark, []), items).collect() == []
 
 
+@pytest.mark.parametrize("shard_bytes", [20, 10**6])
+def test_items_and_automata_are_never_collected(spark, configure, monkeypatch, shard_bytes):
+    configure({decontamination.SHARD_BYTES.setting: shard_bytes})
+    items = spark.createDataFrame([(1, "quokka b c"), (2, "quokka e f")], ITEMS)
+    collect = type(items).collect
+
+    def watched(frame):
+        rows = collect(frame)
+        assert "quokka" not in str(rows)
+        return rows
+
+    monkeypatch.setattr(type(items), "collect", watched)
+    found = decontamination.find_overlaps(documents(spark, ["quokka b c, quokka e f"]), items)
+    assert found.select("item_ids").first().item_ids == ["1", "2"]
+
+
+def test_a_shared_folder_that_only_spark_can_open(spark, monkeypatch, tmp_path):
+    mount = "fs.viewfs.mounttable.automata.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    monkeypatch.setattr("earshot.plans.scratch._run_folder", lambda _: "viewfs://automata/shared")
+    items = spark.createDataFrame([(1, "a b c")], ITEMS)
+    assert decontamination.find_overlaps(documents(spark, ["x a b c"]), items).first().n_hit == 3
+
+
 def test_the_report_on_the_sample(spark, medium_dir):
     items = spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()
     texts = spark.read.parquet(f"{medium_dir}/documents.parquet")
