@@ -11,7 +11,7 @@ from earshot.jobs import evaluation, promotion, training, tuning
 from earshot.operators import als
 from earshot.operators.model import FactorModel, Settings
 from earshot.operators.sampling import sides, split_by_pair
-from earshot.plans.limits import TRAINING_BLOCK_ROWS
+from earshot.plans.limits import TRAINING_BLOCK_ROWS, TRAINING_JOB_MEGABYTES
 from earshot.plans.scratch import SHARED_FOLDER_SETTING, materialize
 from earshot.queries import inputs, stored_model
 from earshot.queries import training as queries
@@ -110,6 +110,26 @@ def test_ids_without_a_positive_count_get_zero_vectors(spark, rows):
         assert {key: vector.any() for key, vector in vectors.items()} == expected
 
 
+def test_a_large_fit_frees_each_iteration_and_gives_the_same_vectors(spark, configure, monkeypatch):
+    plays = spark.range(40_000).selectExpr(
+        "id DIV 4 AS user_id", "pmod(hash(id), 9000) AS artist_id", "1 AS play_count"
+    )
+    prepared, settings = als.TrainingSet(plays), Settings(iterations=4)
+    in_one_job = both_sides(prepared.fit(settings))
+    before, tables, write = held_resources(spark)[1], [], als.materialize_as_planned
+
+    def counting(rows):
+        written = write(rows)
+        tables.append(len({file.parent for file in held_resources(spark)[1] - before}))
+        return written
+
+    monkeypatch.setattr(als, "materialize_as_planned", counting)
+    configure({TRAINING_JOB_MEGABYTES.setting: 1})
+    for found, expected in zip(both_sides(prepared.fit(settings)), in_one_job):
+        assert_same_vectors(found, expected, tolerance=1e-6)
+    assert tables == [1, 2, 2, 2]
+
+
 def test_the_seed_decides_the_fit(taste_groups):
     prepared = als.TrainingSet(taste_groups)
     first, again, other = (
