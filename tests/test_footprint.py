@@ -47,6 +47,23 @@ def shuffles_left(spark, plays, stored):
     return lambda: files() - before
 
 
+def test_overlaps_are_the_same_in_waves_that_each_hold_a_share(spark, configure, monkeypatch):
+    plays = spark.range(3_000).selectExpr(
+        "id DIV 30 AS user_id", "pmod(hash(id), 300) AS artist_id", "1 AS play_count"
+    )
+    at_once = rows_of(co_listening.co_listened(plays))
+    shuffled, by_block = [], co_listening.by_block
+
+    def counting(rows, n_blocks):
+        shuffled.append(rows.count())
+        return by_block(rows, n_blocks)
+
+    monkeypatch.setattr(co_listening, "by_block", counting)
+    configure({limits.OVERLAP_BLOCK_WORK.setting: 1_200})
+    assert rows_of(co_listening.co_listened(plays)) == at_once != []
+    assert max(shuffled) < sum(shuffled) / 3
+
+
 def test_promotion_frees_its_shuffles(spark, plays, stored, tmp_path, shuffles_left):
     promotion.promote_if_better(plays, plays, stored, PublishedTable(spark, str(tmp_path)), BRIEF)
     assert not shuffles_left()
