@@ -64,6 +64,13 @@ def test_overlaps_are_the_same_in_waves_that_each_hold_a_share(spark, configure,
     assert max(shuffled) < sum(shuffled) / 3
 
 
+def test_users_vote_in_waves_and_get_the_same_lists(plays, monkeypatch, shuffles_left):
+    at_once = rows_of(co_listening.recommend_co_listened(plays, n_partners=3))
+    monkeypatch.setattr(co_listening, "_LEAST_WAVE_VOTES", 1)
+    assert rows_of(co_listening.recommend_co_listened(plays, n_partners=3)) == at_once != []
+    assert not shuffles_left()
+
+
 def test_promotion_frees_its_shuffles(spark, plays, stored, tmp_path, shuffles_left):
     promotion.promote_if_better(plays, plays, stored, PublishedTable(spark, str(tmp_path)), BRIEF)
     assert not shuffles_left()
