@@ -74,3 +74,8 @@ def test_users_vote_in_waves_and_get_the_same_lists(plays, monkeypatch, shuffles
 def test_promotion_frees_its_shuffles(spark, plays, stored, tmp_path, shuffles_left):
     promotion.promote_if_better(plays, plays, stored, PublishedTable(spark, str(tmp_path)), BRIEF)
     assert not shuffles_left()
+
+
+def test_holdout_lists_free_their_shuffles(plays, shuffles_left):
+    evaluation.holdout_lists(split_by_pair(plays), BRIEF)
+    assert not shuffles_left()
