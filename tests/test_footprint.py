@@ -79,3 +79,8 @@ def test_promotion_frees_its_shuffles(spark, plays, stored, tmp_path, shuffles_l
 def test_holdout_lists_free_their_shuffles(plays, shuffles_left):
     evaluation.holdout_lists(split_by_pair(plays), BRIEF)
     assert not shuffles_left()
+
+
+def test_pair_scores_free_their_shuffles(plays, shuffles_left):
+    training.train_and_score(plays, plays.select("user_id", "artist_id").distinct(), BRIEF)
+    assert not shuffles_left()
