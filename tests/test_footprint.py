@@ -84,3 +84,9 @@ def test_holdout_lists_free_their_shuffles(plays, shuffles_left):
 def test_pair_scores_free_their_shuffles(plays, shuffles_left):
     training.train_and_score(plays, plays.select("user_id", "artist_id").distinct(), BRIEF)
     assert not shuffles_left()
+
+
+def test_published_lists_free_their_shuffles(spark, plays, tmp_path, shuffles_left):
+    names = spark.range(100).selectExpr("id AS artist_id", "string(id) AS name")
+    training.retrain_and_recommend(plays, names, PublishedTable(spark, str(tmp_path)), BRIEF)
+    assert not shuffles_left()
