@@ -90,3 +90,9 @@ def test_published_lists_free_their_shuffles(spark, plays, tmp_path, shuffles_le
     names = spark.range(100).selectExpr("id AS artist_id", "string(id) AS name")
     training.retrain_and_recommend(plays, names, PublishedTable(spark, str(tmp_path)), BRIEF)
     assert not shuffles_left()
+
+
+def test_discovery_frees_its_shuffles(plays, shuffles_left):
+    events = plays.selectExpr("*", "TIMESTAMP_NTZ'2024-03-06 12:00:00' AS played_at")
+    evaluation.discovery_auc(plays.where("(user_id + artist_id) % 7 > 0"), events, BRIEF)
+    assert not shuffles_left()
