@@ -96,3 +96,16 @@ def test_discovery_frees_its_shuffles(plays, shuffles_left):
     events = plays.selectExpr("*", "TIMESTAMP_NTZ'2024-03-06 12:00:00' AS played_at")
     evaluation.discovery_auc(plays.where("(user_id + artist_id) % 7 > 0"), events, BRIEF)
     assert not shuffles_left()
+
+
+def test_recommenders_that_fill_the_cluster_take_turns(plays, monkeypatch):
+    asked = []
+
+    def noting(spark, work, items, parallelism=None):
+        asked.append(parallelism)
+        return [plays]
+
+    monkeypatch.setattr(als, "_LEAST_BLOCK_ROWS", 1)
+    monkeypatch.setattr(evaluation, "map_concurrently", noting)
+    evaluation.compare_recommenders(split_by_pair(plays), BRIEF)
+    assert asked == [1]
