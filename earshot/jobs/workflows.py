@@ -21,7 +21,7 @@ from earshot.operators.listening import user_history
 from earshot.operators.model import Settings
 from earshot.operators.recommendations import DEFAULT_LENGTH, recommend_for_user
 from earshot.operators.sampling import DEFAULT_SEED, sides, split_at_random
-from earshot.plans.scratch import materialize, new_folder, working_data
+from earshot.plans.scratch import materialize, new_folder, shuffles_removed_after_use, working_data
 from earshot.sources.dump import ARTISTS, PLAYS
 
 # Light regularisation and low confidence: a first model, before any tuning.
@@ -101,7 +101,7 @@ def evaluate_models(
     All of them face the same split and the same negatives, drawn from the artists of both sides.
     """
     dump = Dump(spark, folder, strict, quarantine)
-    with working_data(spark) as keep:
+    with working_data(spark) as keep, shuffles_removed_after_use(spark):
         split = split_at_random(dump.canonical_plays(), seed=seed)
         train, validation = sides(split)
         pairs = labelled_pairs(validation, index_artists(split), seed)

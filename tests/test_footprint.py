@@ -109,3 +109,11 @@ def test_recommenders_that_fill_the_cluster_take_turns(plays, monkeypatch):
     monkeypatch.setattr(evaluation, "map_concurrently", noting)
     evaluation.compare_recommenders(split_by_pair(plays), BRIEF)
     assert asked == [1]
+
+
+def test_evaluating_a_dump_frees_its_shuffles(spark, plays, tmp_path, shuffles_left):
+    lines = [" ".join(map(str, row)) for row in plays.collect()]
+    (tmp_path / "user_artist_data.txt").write_text("\n".join(lines))
+    (tmp_path / "artist_alias.txt").write_text("1\t5\n")
+    workflows.evaluate_models(spark, str(tmp_path), grid=[BRIEF])
+    assert not shuffles_left()
