@@ -117,3 +117,8 @@ def test_evaluating_a_dump_frees_its_shuffles(spark, plays, tmp_path, shuffles_l
     (tmp_path / "artist_alias.txt").write_text("1\t5\n")
     workflows.evaluate_models(spark, str(tmp_path), grid=[BRIEF])
     assert not shuffles_left()
+
+
+def test_folds_free_their_shuffles(plays, shuffles_left):
+    evaluation.cross_validate(plays, BRIEF, n_folds=2)
+    assert not shuffles_left()
