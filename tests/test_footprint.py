@@ -122,3 +122,29 @@ def test_evaluating_a_dump_frees_its_shuffles(spark, plays, tmp_path, shuffles_l
 def test_folds_free_their_shuffles(plays, shuffles_left):
     evaluation.cross_validate(plays, BRIEF, n_folds=2)
     assert not shuffles_left()
+
+
+def test_a_side_is_solved_while_its_cells_still_arrive(monkeypatch):
+    monkeypatch.setattr(normal_equations, "SLICE_CELLS", 50)
+    sums = {"n_positive": 1, "positive_plays": 1, "absolute_plays": 1, "is_split": False}
+    rows = [{"id": key, "other_id": None, "features": [2.0]} | sums for key in (0, 2)]
+    rows += [{"id": at // 3, "other_id": at % 3, "features": []} | sums for at in range(900)]
+    batches = pa.Table.from_pylist(rows).to_batches(20)
+    arriving = (batches.pop(0) for _ in range(len(batches)))
+    solved = filter(len, normal_equations.solve_block(arriving, np.array([[8.0]]), 1.0, 1.0))
+    first = next(solved)
+    assert len(batches) > 40
+    found = pa.Table.from_batches([first, *solved]).to_pydict()
+    assert found["id"] == list(range(300))
+    assert np.ravel(found["values"]) == pytest.approx(8 / (8 + 8 + 3))
+
+
+def test_several_blocks_share_one_copy_of_the_other_side(plays, stored, configure):
+    cells = materialize(least_squares.confidence_cells(plays))
+    configure({limits.TRAINING_BLOCK_ROWS.setting: 3})
+    solver = least_squares.SideSolver(cells, "user", BRIEF)
+    assert 64 < solver._n_blocks < cells.count() / 20
+    artists = brute_force.vectors_of(stored.artists.collect())
+    found = brute_force.vectors_of(solver.solve(stored.artists).collect())
+    expected = brute_force.solve_side(plays.toPandas(), "user", artists)
+    brute_force.assert_same_vectors(found, expected)
