@@ -92,8 +92,12 @@ class FactorModel:
         weight = settings.alpha * F.abs(F.col("play_count").cast("double"))
         error = F.when(is_played, (1 + weight) * (1 - score) ** 2 - score**2)
         sizes = sum(dot(name, name, self.rank) for name in ("user_vector", "artist_vector"))
+        # Only the artist's vector crosses a shuffle: it repeats far more, and so compresses better.
+        # These wide rows are then looked up in a hash table, as sorting them would spill.
+        users = self.users.selectExpr("user_id", "features AS user_vector").hint("shuffle_hash")
+        artists = self.artists.selectExpr("artist_id", "features AS artist_vector")
         terms = (
-            self.attach_vectors(plays, "inner")
+            lookup(lookup(plays, artists, "artist_id"), users, "user_id")
             .withColumn("score", dot("user_vector", "artist_vector", self.rank))
             .agg(
                 F.count("*").alias("n_rows"),

@@ -148,3 +148,9 @@ def test_several_blocks_share_one_copy_of_the_other_side(plays, stored, configur
     found = brute_force.vectors_of(solver.solve(stored.artists).collect())
     expected = brute_force.solve_side(plays.toPandas(), "user", artists)
     brute_force.assert_same_vectors(found, expected)
+
+
+def test_the_loss_sorts_no_play_that_carries_a_vector(plays, stored, as_if_huge):
+    plan = stored.loss(plays, BRIEF)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin [~user_id" in joins[0] and "artist_id" in joins[1]
