@@ -124,6 +124,12 @@ def test_folds_free_their_shuffles(plays, shuffles_left):
     assert not shuffles_left()
 
 
+def test_tuning_frees_its_shuffles(spark, plays, tmp_path, shuffles_left):
+    published = PublishedTable(spark, f"{tmp_path}/model")
+    tuning.tune_and_publish(plays, str(tmp_path), published, [BRIEF])
+    assert not shuffles_left()
+
+
 def test_a_side_is_solved_while_its_cells_still_arrive(monkeypatch):
     monkeypatch.setattr(normal_equations, "SLICE_CELLS", 50)
     sums = {"n_positive": 1, "positive_plays": 1, "absolute_plays": 1, "is_split": False}
