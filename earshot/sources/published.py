@@ -55,11 +55,14 @@ class PublishedTable:
         writes = self._live_writes()
         return writes[0].version if writes else None
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, keys: DataFrame | None = None, summed: bool = True
+    ) -> DataFrame:
         """The table as it is now, or as it was just before the version ``before``.
 
         With ``keys``, a table of some or all key columns, only the matching rows are read. They are
         picked before changes are applied, which spares shuffling the rest of the table.
+        Unless ``summed``, what ``add`` wrote stays in rows of its own, for the reader to add up.
         """
         writes = self._live_writes(before)
         if not writes:
@@ -70,7 +73,8 @@ class PublishedTable:
         base, changes = pick(self._rows_of(writes[-1:])), pick(self._rows_of(writes[:-1]))
         key = changes.schema["_version"].metadata["key"]
         if writes[0].kind == "add":
-            return _summed(base.unionByName(changes.drop("_version")), key).select(*base.columns)
+            rows = base.unionByName(changes.drop("_version"))
+            return _summed(rows, key).select(*base.columns) if summed else rows
         current = (_newest(changes, key) if len(writes) > 2 else changes).where("NOT _is_deleted")
         unchanged = lookup(base, changes.select(*key).distinct(), key, "left_anti")
         return unchanged.unionByName(current.select(*base.columns))

@@ -93,7 +93,8 @@ class OnlineTraining(StreamingJob):
 
     def _refresh(self, side: str, changed: DataFrame, others: DataFrame, version: int) -> None:
         key = f"{side}_id"
-        cells = materialize(self._cells.read(keys=changed.select(key)))
+        # An equation is a sum over cells, so a pair's increments need not be added up first.
+        cells = materialize(self._cells.read(keys=changed.select(key), summed=False))
         solved = SideSolver(cells, side, self._settings).solve(others)
         informed = solved.where(norm("features", self._settings.rank) > 0)
         self._vectors[side].upsert(_stamped(informed, side, version), [key], version)

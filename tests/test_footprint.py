@@ -156,6 +156,15 @@ def test_several_blocks_share_one_copy_of_the_other_side(plays, stored, configur
     brute_force.assert_same_vectors(found, expected)
 
 
+def test_increments_can_be_read_without_a_shuffle(spark, plays, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    table.create(plays)
+    table.add(plays, ["user_id", "artist_id"])
+    rows = table.read(summed=False)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(rows.groupBy("user_id", "artist_id").sum("play_count")) == rows_of(table.read())
+
+
 def test_the_loss_sorts_no_play_that_carries_a_vector(plays, stored, as_if_huge):
     plan = stored.loss(plays, BRIEF)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
