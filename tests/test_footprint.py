@@ -130,6 +130,24 @@ def test_tuning_frees_its_shuffles(spark, plays, tmp_path, shuffles_left):
     assert not shuffles_left()
 
 
+def test_packing_holds_only_a_slice_of_a_block_as_rows(monkeypatch):
+    held = []
+
+    def batches():
+        for at in np.split(np.arange(90_000), 180):
+            sums = dict.fromkeys(("n_positive", "positive_plays", "absolute_plays"), 1 + at % 3)
+            flags = dict.fromkeys(("is_heavy", "other_is_heavy"), at < 0)
+            homes = dict.fromkeys(("block", "other_block"), at * 0)
+            keys = {"side": ["user"] * len(at), "id": at // 7, "other_id": at % 999}
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch(keys | sums | flags | homes)
+
+    at_once = list(half_step.pack_cells(batches(), 1, 1))
+    monkeypatch.setattr(half_step, "SLICE_CELLS", 1_000)
+    assert list(half_step.pack_cells(batches(), 1, 1)) == at_once
+    assert np.ptp(held[180:]) < np.ptp(held[:180]) / 5
+
+
 def test_a_side_is_solved_while_its_cells_still_arrive(monkeypatch):
     monkeypatch.setattr(normal_equations, "SLICE_CELLS", 50)
     sums = {"n_positive": 1, "positive_plays": 1, "absolute_plays": 1, "is_split": False}
