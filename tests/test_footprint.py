@@ -1,5 +1,7 @@
 """What jobs hold on disk and in memory while they run. All rows are made up for the tests."""
 
+import pickle
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -187,3 +189,32 @@ def test_the_loss_sorts_no_play_that_carries_a_vector(plays, stored, as_if_huge)
     plan = stored.loss(plays, BRIEF)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert "ShuffledHashJoin [~user_id" in joins[0] and "artist_id" in joins[1]
+
+
+def test_a_half_step_holds_the_vectors_that_it_receives_only_once():
+    n_senders, n_each, rank = 100, 4_000, 40
+    at = np.arange(n_senders * n_each)
+    sums = dict.fromkeys(("n_positive", "positive_plays", "absolute_plays"), 1 + at * 0)
+    flags = dict.fromkeys(("is_heavy", "other_is_heavy"), at < 0)
+    keys = {"side": ["user"] * len(at), "id": at // 200, "other_id": at}
+    rows = pa.record_batch(keys | sums | flags | {"block": at * 0, "other_block": at // n_each})
+    cells = list(half_step.pack_cells(iter([rows]), n_senders, 1))
+
+    def messages():
+        vectors = np.ones((n_each, rank))
+        for sender in range(n_senders):
+            payloads = [pickle.dumps(part) for part in (vectors.T @ vectors, (sender, vectors))]
+            kinds = [half_step.GRAM, half_step.VECTORS]
+            yield pa.record_batch({"block": [0, 0], "kind": kinds, "payload": payloads})
+        yield from cells
+
+    step = half_step.Step(1, rank, 1.0, 1.0, half_step.USERS)
+    tracemalloc.start()
+    try:
+        (solved,) = half_step.unpack_model(half_step.solve_partition(messages(), step))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = 2 * 200 / (rank * (len(at) + 200) + 200)
+    np.testing.assert_allclose(solved["features"].flatten(), expected, rtol=1e-6)
+    assert peak < 1.5 * 8 * rank * len(at)
