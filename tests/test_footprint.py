@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +50,37 @@ def shuffles_left(spark, plays, stored):
     return lambda: files() - before
 
 
+@pytest.fixture
+def bytes_moved(spark):
+    """Counts the bytes that were shuffled, spilled and written since it was last called."""
+    context, seen = spark.sparkContext._jsc.sc(), []
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [job for job in tracker.getJobIdsForGroup(group) if job not in seen]
+        seen.extend(jobs)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        stages = map(context.statusStore().lastStageAttempt, stages)
+        return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    yield count
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def spread_plays(spark, monkeypatch):
+    """Plays for four tasks, with a heavy user and artist, common artists and rare ones."""
+    monkeypatch.setattr(als, "task_count", lambda *_, **__: 4)
+    rows = spark.range(0, 120_000, 1, 2).selectExpr(
+        "IF(id % 7 = 0, -1, id DIV 20) AS user_id",
+        "IF(id % 9 = 0, -1, IF(id % 40 = 1, id, pmod(hash(id), 4000))) AS artist_id",
+        "int(pmod(hash(id, 1), 9) - 1) AS play_count",
+    )
+    return materialize(rows)
+
+
 def test_overlaps_are_the_same_in_waves_that_each_hold_a_share(spark, configure, monkeypatch):
     plays = spark.range(3_000).selectExpr(
         "id DIV 30 AS user_id", "pmod(hash(id), 300) AS artist_id", "1 AS play_count"
@@ -218,3 +250,19 @@ def test_a_half_step_holds_the_vectors_that_it_receives_only_once():
     expected = 2 * 200 / (rank * (len(at) + 200) + 200)
     np.testing.assert_allclose(solved["features"].flatten(), expected, rtol=1e-6)
     assert peak < 1.5 * 8 * rank * len(at)
+
+
+def test_a_large_fit_writes_a_vector_once_per_iteration(spread_plays, configure, bytes_moved):
+    configure({limits.TRAINING_BLOCK_ROWS.setting: 45_000})
+    prepared, settings = als.TrainingSet(spread_plays), Settings(iterations=3)
+    shuffled = prepared.fit(settings)
+    configure({"spark.earshot.trainingShuffleMegabytes": 1})
+    bytes_moved()
+    shared = prepared.fit(settings)
+    for_three = bytes_moved()
+    prepared.fit(Settings(iterations=1))
+    per_iteration = (for_three - bytes_moved()) / 2
+    assert 0.5 < per_iteration / (8 * settings.rank * prepared.members.count()) < 1.3
+    for sides in ((shared.users, shuffled.users), (shared.artists, shuffled.artists)):
+        found, expected = (brute_force.vectors_of(side.collect()) for side in sides)
+        brute_force.assert_same_vectors(found, expected, tolerance=1e-6)
