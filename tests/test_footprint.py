@@ -266,3 +266,32 @@ def test_a_large_fit_writes_a_vector_once_per_iteration(spread_plays, configure,
     for sides in ((shared.users, shuffled.users), (shared.artists, shuffled.artists)):
         found, expected = (brute_force.vectors_of(side.collect()) for side in sides)
         brute_force.assert_same_vectors(found, expected, tolerance=1e-6)
+
+
+def test_a_large_warm_start_resumes_and_writes_few_copies_of_the_model(
+    spark, spread_plays, configure, bytes_moved, tmp_path, monkeypatch
+):
+    configure({"spark.earshot.trainingShuffleMegabytes": 1})
+    features = "transform(sequence(1, 10), i -> float(sin(id * i))) AS features"
+    start = materialize(spark.range(100, 7_000).selectExpr("id AS user_id", features))
+    table, save_model, moved = PublishedTable(spark, str(tmp_path)), training.save_model, []
+
+    def stop_after_the_first(model, settings, progress, version):
+        save_model(model, settings, progress, version)
+        moved.append(bytes_moved())
+        if version == 1:
+            raise InterruptedError
+
+    monkeypatch.setattr(training, "save_model", stop_after_the_first)
+    with pytest.raises(InterruptedError):
+        training.warm_start(spread_plays, start, table)
+    model = training.warm_start(spread_plays, start, table)
+
+    plays, stored = spread_plays.toPandas(), brute_force.vectors_of(start.collect())
+    users = {user: stored.get(user, np.zeros(10)) for user in plays.user_id.unique()}
+    for _ in range(3):
+        artists = brute_force.solve_side(plays, "artist", users)
+        users = brute_force.solve_side(plays, "user", artists)
+    for found, expected in ((model.users, users), (model.artists, artists)):
+        brute_force.assert_same_vectors(brute_force.vectors_of(found.collect()), expected)
+    assert len(moved) == 3 and moved[-1] < 3.6 * 80 * (len(users) + len(artists))
