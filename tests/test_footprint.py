@@ -295,3 +295,14 @@ def test_a_large_warm_start_resumes_and_writes_few_copies_of_the_model(
     for found, expected in ((model.users, users), (model.artists, artists)):
         brute_force.assert_same_vectors(brute_force.vectors_of(found.collect()), expected)
     assert len(moved) == 3 and moved[-1] < 3.6 * 80 * (len(users) + len(artists))
+
+
+def test_a_model_after_each_iteration_needs_no_second_copy(spread_plays, configure, bytes_moved):
+    configure({"spark.earshot.trainingShuffleMegabytes": 1})
+    features = "transform(sequence(1, 10), i -> sin(user_id * i)) AS features"
+    start = spread_plays.select("user_id").distinct().selectExpr("user_id", features)
+    prepared, moved = als.TrainingSet(spread_plays), []
+    model = prepared.improve(start, Settings(), 3, lambda _: moved.append(bytes_moved()))
+    members = rows_of(prepared.members.select("side", "id"))
+    assert rows_of(model.vectors().select("side", "id")) == members
+    assert 0.5 < moved[1] / (80 * len(members)) < 1.6
